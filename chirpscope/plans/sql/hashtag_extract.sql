@@ -1,0 +1,16 @@
+-- Every hashtag occurrence: split at space . , : newline tab, keep pieces starting with '#', delete '#'.
+WITH tagged AS (
+    SELECT post_id, ts, user_id, lang,
+           list_transform(
+               list_filter(string_split_regex(text, '[ .,:\n\t]'), lambda x: starts_with(x, '#')),
+               lambda x: replace(x, '#', '')) AS tags
+    FROM posts
+    WHERE text IS NOT NULL AND contains(text, '#')
+),
+occ AS (
+    SELECT post_id, ts, user_id, lang,
+           unnest(tags) AS hashtag,
+           CAST(unnest(range(1, len(tags) + 1)) AS INTEGER) AS ordinal
+    FROM tagged
+)
+SELECT post_id, ts, ordinal, hashtag FROM occ

@@ -1,0 +1,24 @@
+-- Occurrences per 5-minute window ending on each whole minute: ts in [end - 5 min, end).
+WITH tagged AS (
+    SELECT post_id, ts, user_id, lang,
+           list_transform(
+               list_filter(string_split_regex(text, '[ .,:\n\t]'), lambda x: starts_with(x, '#')),
+               lambda x: replace(x, '#', '')) AS tags
+    FROM posts
+    WHERE text IS NOT NULL AND contains(text, '#')
+),
+occ AS (
+    SELECT post_id, ts, user_id, lang,
+           unnest(tags) AS hashtag,
+           CAST(unnest(range(1, len(tags) + 1)) AS INTEGER) AS ordinal
+    FROM tagged
+),
+ends AS (
+    SELECT o.hashtag, o.ts, (epoch_us(o.ts) // 60000000) + k AS e
+    FROM occ o, range(1, 6) AS r(k)
+)
+SELECT to_timestamp((e - 5) * 60) AS window_start, to_timestamp(e * 60) AS window_end,
+       hashtag, count(*) AS n
+FROM ends
+WHERE ts >= to_timestamp((e - 5) * 60) AND ts < to_timestamp(e * 60)
+GROUP BY e, hashtag
