@@ -1,0 +1,24 @@
+-- Geotagged posts placed in regions by the even-odd ring test (smallest region_id wins).
+WITH edges AS (
+    SELECT region_id, ring[i].longitude AS x1, ring[i].latitude AS y1,
+           ring[(i % len(ring)) + 1].longitude AS x2, ring[(i % len(ring)) + 1].latitude AS y2
+    FROM (SELECT region_id, ring, unnest(range(1, len(ring) + 1)) AS i FROM regions)
+),
+region_names AS (SELECT DISTINCT region_id, state_name, country FROM regions),
+pts AS (
+    SELECT row_number() OVER () AS pid, post_id, ts, geo.latitude AS lat, geo.longitude AS lon
+    FROM posts WHERE geo.latitude IS NOT NULL AND geo.longitude IS NOT NULL
+),
+hits AS (
+    SELECT p.pid, e.region_id
+    FROM pts p JOIN edges e
+      ON ((e.y1 > p.lat) <> (e.y2 > p.lat))
+     AND p.lon < CASE WHEN e.y2 <> e.y1 THEN (e.x2 - e.x1) * (p.lat - e.y1) / (e.y2 - e.y1) + e.x1 END
+    GROUP BY p.pid, e.region_id HAVING count(*) % 2 = 1
+),
+placed AS (
+    SELECT h.pid, r.region_id, r.state_name, r.country
+    FROM (SELECT pid, min(region_id) AS region_id FROM hits GROUP BY pid) h JOIN region_names r USING (region_id)
+)
+SELECT p.post_id, p.ts, p.lat AS latitude, p.lon AS longitude, pl.region_id, pl.state_name, pl.country
+FROM pts p JOIN placed pl USING (pid)

@@ -1,0 +1,19 @@
+-- Every scored-point line parsed, with a reason when invalid.
+WITH parsed AS (
+    SELECT line,
+           CASE WHEN line = '' THEN 'empty'
+                WHEN len(string_split(line, ',')) <> 3 THEN 'field count'
+                WHEN len(list_filter(string_split(line, ','), lambda f: NOT regexp_full_match(f, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'))) > 0 THEN 'not a number'
+           END AS reason
+    FROM score_lines
+),
+valid AS (
+    SELECT CAST(split_part(line, ',', 1) AS DOUBLE) AS score, CAST(split_part(line, ',', 2) AS DOUBLE) AS latitude,
+           CAST(split_part(line, ',', 3) AS DOUBLE) AS longitude
+    FROM parsed WHERE reason IS NULL
+)
+SELECT line, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN CAST(split_part(line, ',', 1) AS DOUBLE) END AS score,
+       CASE WHEN reason IS NULL THEN CAST(split_part(line, ',', 2) AS DOUBLE) END AS latitude,
+       CASE WHEN reason IS NULL THEN CAST(split_part(line, ',', 3) AS DOUBLE) END AS longitude
+FROM parsed
