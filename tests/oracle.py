@@ -23,8 +23,10 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(value, digits: int):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict(), digits)
     if isinstance(value, float):
         if math.isnan(value):
             return None
