@@ -18,7 +18,11 @@ from chirpscope.operators.windows import (covered_window_ends, fan_out_to_window
 
 RETWEET_WINDOW_MINUTES = 300
 RETWEET_TOP_K = 3
-PAIR_ORDER = [F.desc("retweet_count"), F.asc("text")]
+
+
+def _pair_order() -> list:
+    """Largest retweet count first, ties by text (code points)."""
+    return [F.desc("retweet_count"), F.asc("text")]
 
 
 def observations(posts: DataFrame) -> DataFrame:
@@ -58,11 +62,11 @@ def top_pairs_per_window(obs: DataFrame, length_minutes: int = RETWEET_WINDOW_MI
     ``k * length`` candidate rows per minute then reach the final ranking,
     however many rows the feed holds.
     """
-    pane_top = top_k_per_group(_pair_minutes(obs), ["minute"], PAIR_ORDER, k)
+    pane_top = top_k_per_group(_pair_minutes(obs), ["minute"], _pair_order(), k)
     candidates = (fan_out_to_windows(pane_top.select("minute", "retweet_count", "text"), length_minutes)
                   .select("end_minute", "retweet_count", "text")
                   .distinct())
-    ranked = top_k_per_group(candidates, ["end_minute"], PAIR_ORDER, k)
+    ranked = top_k_per_group(candidates, ["end_minute"], _pair_order(), k)
     return (with_window_bounds(ranked, length_minutes)
             .select("window_start", "window_end", "rank", "retweet_count", "text"))
 

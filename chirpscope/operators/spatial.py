@@ -8,7 +8,8 @@ regions contain a point, the smallest region_id wins.
 
 Plan: the region table is turned into a grid index -- one row per
 one-degree cell listing the regions whose bounding box meets the cell,
-each with its bounding box and all of its edges, ordered by region_id.
+each with its bounding box and all of its edges, ordered by region_id
+(then name and country).
 The index depends only on the region geometry, so it is small and
 broadcast after its size is counted; every point then finds its region
 inside its own row (cell equi-join, box test, crossing count), with no
@@ -36,16 +37,19 @@ def _ring_edges(ring: Column) -> Column:
 
 
 def region_shapes(regions: DataFrame) -> DataFrame:
-    """One row per region: region_id, state_name, country, bounding box, edges of all rings."""
+    """One row per region: region_id, state_name, country, bounding box, edges of all rings.
+
+    A region is the set of rings sharing region_id, state_name and country,
+    so a ring filed under a known id with another name forms its own region.
+    """
     rings = (regions.where(F.size("ring") > 0)
              .select("region_id", "state_name", "country", _ring_edges(F.col("ring")).alias("edges"),
                      F.explode("ring").alias("v"))
              .groupBy("region_id", "state_name", "country", "edges")
              .agg(F.min("v.latitude").alias("min_lat"), F.max("v.latitude").alias("max_lat"),
                   F.min("v.longitude").alias("min_lon"), F.max("v.longitude").alias("max_lon")))
-    return (rings.groupBy("region_id")
-                 .agg(F.min("state_name").alias("state_name"), F.min("country").alias("country"),
-                      F.min("min_lat").alias("min_lat"), F.max("max_lat").alias("max_lat"),
+    return (rings.groupBy("region_id", "state_name", "country")
+                 .agg(F.min("min_lat").alias("min_lat"), F.max("max_lat").alias("max_lat"),
                       F.min("min_lon").alias("min_lon"), F.max("max_lon").alias("max_lon"),
                       F.flatten(F.collect_list("edges")).alias("edges")))
 
