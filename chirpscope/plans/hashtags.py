@@ -176,3 +176,26 @@ def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of posts rows in which two hashtags appear together."""
     return (hashtag_pairs(_row_tag_sets(spark, data_dir))
             .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def hashtag_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected topics: each hashtag with the smallest hashtag of its co-occurrence component."""
+    from chirpscope.operators.graph import connected_components
+
+    vertices = (_occurrences(spark, data_dir).where(F.col("hashtag") != "")
+                .select(F.col("hashtag").alias("v")).distinct())
+    edges = (hashtag_pairs(_row_tag_sets(spark, data_dir)).distinct()
+             .select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst")))
+    labels = connected_components(vertices, edges)
+    sizes = labels.groupBy("c").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "c").select(F.col("v").alias("hashtag"), F.col("c").alias("component"), "size")
+
+
+def hashtag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted PageRank of hashtags in the co-occurrence graph (weights = rows together)."""
+    from chirpscope.operators.graph import weighted_pagerank
+
+    pairs = hashtag_cooccurrence(spark, data_dir).select(
+        F.col("tag_a").alias("a"), F.col("tag_b").alias("b"), F.col("n_rows").cast("double").alias("w"))
+    ranks = weighted_pagerank(pairs)
+    return ranks.select(F.col("v").alias("hashtag"), "rank", F.col("degree").cast("long").alias("degree"))
