@@ -135,44 +135,55 @@ def address_to_state(spark: SparkSession, data_dir: str) -> DataFrame:
         "latitude", "longitude", "address", "state_name", "state_code")
 
 
-def _point_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_totals(lines: DataFrame) -> DataFrame:
     """Valid lines pre-aggregated per exact point: latitude, longitude, n_lines, total.
 
     A hot point (many lines at one location) becomes a single row before
     any join, so joins by point never see skew.
     """
-    return (P.valid_points(tables.score_lines(spark, data_dir))
+    return (P.valid_points(lines)
             .groupBy("latitude", "longitude")
             .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("score").alias("total")))
 
 
-def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
+def answered_points(geocodes: DataFrame) -> DataFrame:
     """One geocoder answer per point: the smallest non-null address."""
-    return (tables.geocodes(spark, data_dir).where(F.col("address").isNotNull())
+    return (geocodes.where(F.col("address").isNotNull())
             .groupBy("latitude", "longitude").agg(F.min("address").alias("address")))
 
 
+def _state_means(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("state_code")
+                .agg(F.sum("n_lines").alias("n_lines"), F.sum("total").alias("_total"))
+                .select("state_code", "n_lines", (F.col("_total") / F.col("n_lines")).alias("avg_score")))
+
+
+def state_means_via_geocoder(lines: DataFrame, geocodes: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Mean score per state: lines -> geocoder address -> address rule -> state code."""
+    joined = point_totals(lines).join(answered_points(geocodes), ["latitude", "longitude"])
+    return _state_means(resolve_addresses(joined, state_codes))
+
+
+def state_means_via_regions(lines: DataFrame, regions: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Mean score per state: lines -> offline region join -> state code."""
+    return _state_means(with_state_code(locate(point_totals(lines), regions), state_codes))
+
+
 def score_lines_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """State roll-up of the scored-point file through the geocoder's addresses."""
-    joined = _point_totals(spark, data_dir).join(_answered(spark, data_dir), ["latitude", "longitude"])
-    resolved = resolve_addresses(joined, tables.state_codes(spark, data_dir))
-    return (resolved.groupBy("state_code")
-                    .agg(F.sum("n_lines").alias("n_lines"), F.sum("total").alias("_total"))
-                    .select("state_code", "n_lines", (F.col("_total") / F.col("n_lines")).alias("avg_score")))
+    return state_means_via_geocoder(tables.score_lines(spark, data_dir), tables.geocodes(spark, data_dir),
+                                    tables.state_codes(spark, data_dir))
 
 
 def score_lines_by_region_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """State roll-up of the scored-point file with the offline region join."""
-    located = locate(_point_totals(spark, data_dir), tables.regions(spark, data_dir))
-    coded = with_state_code(located, tables.state_codes(spark, data_dir))
-    return (coded.groupBy("state_code")
-                 .agg(F.sum("n_lines").alias("n_lines"), F.sum("total").alias("_total"))
-                 .select("state_code", "n_lines", (F.col("_total") / F.col("n_lines")).alias("avg_score")))
+    return state_means_via_regions(tables.score_lines(spark, data_dir), tables.regions(spark, data_dir),
+                                   tables.state_codes(spark, data_dir))
 
 
 def geocode_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points of valid lines that the geocoder never answered, with their line counts."""
-    answered = _answered(spark, data_dir).select("latitude", "longitude")
-    return (_point_totals(spark, data_dir)
+    answered = answered_points(tables.geocodes(spark, data_dir)).select("latitude", "longitude")
+    return (point_totals(tables.score_lines(spark, data_dir))
             .join(answered, ["latitude", "longitude"], "left_anti")
             .select("latitude", "longitude", "n_lines"))
