@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chirpscope.functions.text import newline_to_space
 from chirpscope.functions.timecols import epoch_minute
 from chirpscope.operators.ranking import top_k_per_group
+from chirpscope.operators.sliding_topk import sliding_top_k
 from chirpscope.operators.windows import (covered_window_ends, fan_out_to_windows,
                                           with_window_bounds)
 
@@ -58,15 +59,27 @@ def top_pairs_per_window(obs: DataFrame, length_minutes: int = RETWEET_WINDOW_MI
 
     Every pane (minute) is first cut to its own top ``k`` pairs.  That is
     exact: a pair in a window's top k is in the top k of each pane holding
-    it, since the pane's better pairs are also in the window.  At most
-    ``k * length`` candidate rows per minute then reach the final ranking,
-    however many rows the feed holds.
+    it, since the pane's better pairs are also in the window.  The window
+    rankings are then merged from those short lists, so the work after the
+    first aggregation depends on the minutes of the capture, not on how
+    many rows the feed holds.
     """
     pane_top = top_k_per_group(_pair_minutes(obs), ["minute"], _pair_order(), k)
-    candidates = (fan_out_to_windows(pane_top.select("minute", "retweet_count", "text"), length_minutes)
-                  .select("end_minute", "retweet_count", "text")
-                  .distinct())
-    ranked = top_k_per_group(candidates, ["end_minute"], _pair_order(), k)
+    return top_pairs_from_pane_tops(pane_top, length_minutes, k)
+
+
+def top_pairs_from_pane_tops(pane_top: DataFrame, length_minutes: int, k: int) -> DataFrame:
+    """Window rankings from per-minute top-k pairs (``minute, retweet_count, text``).
+
+    Uses ``sliding_top_k``: log16(length) small aggregations over
+    per-minute lists instead of copying every candidate to every window.
+    """
+    item = F.struct((-F.col("retweet_count").cast("long")).alias("neg_count"), F.col("text").alias("text"))
+    lists = pane_top.groupBy("minute").agg(F.array_sort(F.collect_list(item)).alias("items"))
+    windows = sliding_top_k(lists, length_minutes, k)
+    ranked = windows.select("end_minute", F.posexplode("items").alias("_pos", "_item")).select(
+        "end_minute", (F.col("_pos") + 1).cast("int").alias("rank"),
+        (-F.col("_item.neg_count")).cast("int").alias("retweet_count"), F.col("_item.text").alias("text"))
     return (with_window_bounds(ranked, length_minutes)
             .select("window_start", "window_end", "rank", "retweet_count", "text"))
 

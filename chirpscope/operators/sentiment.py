@@ -43,8 +43,9 @@ def score_rows(rows: DataFrame, lexicon: DataFrame, *carry: str) -> DataFrame:
     """One row per input row with text: carry columns, n_tokens, score."""
     with_id = rows.where(F.col("text").isNotNull()).withColumn("_row", F.monotonically_increasing_id())
     scored = score_tokens(token_rows(with_id, "_row", *carry), lexicon)
-    return (scored.groupBy("_row")
-                  .agg(*[F.any_value(c).alias(c) for c in carry],
-                       F.count(F.lit(1)).cast("int").alias("n_tokens"),
+    # _row is unique, so carrying columns as extra grouping keys changes no
+    # group and keeps the aggregate hash-based
+    return (scored.groupBy("_row", *carry)
+                  .agg(F.count(F.lit(1)).cast("int").alias("n_tokens"),
                        F.sum("score").alias("_sum"))
                   .select(*carry, "n_tokens", (F.col("_sum") / F.col("n_tokens")).alias("score")))

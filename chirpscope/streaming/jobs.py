@@ -20,7 +20,7 @@ from chirpscope.operators import sentiment as S
 from chirpscope.operators.ranking import top_k_per_group
 from chirpscope.operators.spatial import locate
 from chirpscope.operators.states import with_state_code
-from chirpscope.operators.windows import fan_out_to_windows, with_window_bounds
+from chirpscope.operators.windows import with_window_bounds
 from chirpscope.plans import feed as feed_jobs
 from chirpscope.plans import reports
 from chirpscope.plans.sentiment import geo_scores, sentiment_panes, windows_from_sentiment_panes
@@ -106,14 +106,14 @@ def hashtag_trend_stream(spark: SparkSession, source: str, out_dir: str, checkpo
 # ---------------------------------------------------------------- retweets
 
 def _retweet_top_for_hours(stored: DataFrame, hours: list[int], length_minutes: int, k: int) -> DataFrame:
+    """``end_minute, rank, retweet_count, text`` for windows ending in ``hours``, from stored panes."""
     pairs = (stored.where(F.col("pane_hour").isin(_pane_hours_needed(hours, length_minutes)))
                    .select("minute", "retweet_count", "text").distinct())
-    order = [F.desc("retweet_count"), F.asc("text")]
-    pane_top = top_k_per_group(pairs, ["minute"], order, k)
-    candidates = (fan_out_to_windows(pane_top.select("minute", "retweet_count", "text"), length_minutes)
-                  .where(_hour(F.col("end_minute")).isin(hours))
-                  .select("end_minute", "retweet_count", "text").distinct())
-    return top_k_per_group(candidates, ["end_minute"], order, k)
+    pane_top = top_k_per_group(pairs, ["minute"], [F.desc("retweet_count"), F.asc("text")], k)
+    top = R.top_pairs_from_pane_tops(pane_top, length_minutes, k)
+    return (top.withColumn("end_minute", epoch_minute("window_end"))
+               .where(_hour(F.col("end_minute")).isin(hours))
+               .select("end_minute", "rank", "retweet_count", "text"))
 
 
 def _retweet_panes(batch: DataFrame, batch_id: int) -> DataFrame:
