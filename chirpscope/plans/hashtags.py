@@ -122,7 +122,10 @@ def approx_distinct_hashtags(spark: SparkSession, data_dir: str,
     occ = _occurrences(spark, data_dir)
     minute_sketches = (occ.groupBy(epoch_minute("ts").alias("minute"))
                           .agg(F.count(F.lit(1)).alias("n"),
-                               F.hll_sketch_agg("hashtag", DISTINCT_SKETCH_LG_K).alias("sketch")))
+                               # the sketch ignores empty strings; a fixed prefix keeps the
+                               # empty hashtag countable and the mapping one-to-one
+                               F.hll_sketch_agg(F.concat(F.lit("#"), "hashtag"), DISTINCT_SKETCH_LG_K)
+                                .alias("sketch")))
     windows = (fan_out_to_windows(minute_sketches, length_minutes)
                .groupBy("end_minute")
                .agg(F.sum("n").alias("n_occurrences"),
@@ -145,11 +148,12 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str,
     occ = _occurrences(spark, data_dir)
     summary = occ.agg(
         F.count(F.lit(1)).alias("total"),
-        F.expr(f"approx_top_k(hashtag, {max_reported}, {HEAVY_HITTER_ITEMS_TRACKED})").alias("items"))
+        # items carry a fixed prefix so the empty hashtag is tracked like any other
+        F.expr(f"approx_top_k(concat('#', hashtag), {max_reported}, {HEAVY_HITTER_ITEMS_TRACKED})").alias("items"))
     cut = F.col("total") * F.lit(0.75 * share)
     return (summary.select("total", F.explode("items").alias("item"))
                    .where(F.col("item.count") >= cut)
-                   .select(F.col("item.item").alias("hashtag"),
+                   .select(F.expr("substring(item.item, 2)").alias("hashtag"),
                            F.col("item.count").cast("long").alias("n_est")))
 
 
