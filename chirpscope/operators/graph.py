@@ -48,14 +48,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return labels
 
 
-def weighted_pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
+def weighted_pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
                       rounds_per_check: int = 10) -> DataFrame:
     """PageRank with teleport (1 - damping) / V on an undirected weighted graph.
 
     ``weighted_edges`` holds each undirected edge once as (a, b, w).  Rank
     flows from b to a in proportion w(b, a) / W(b), W(b) being b's total
-    weight.  Iterates from the uniform vector until the L1 change over a
-    round falls below ``tolerance``; returns (v, rank, degree).
+    weight.  Starting from a blend of the weight shares and the uniform
+    vector, iterates until the L1 change over a round falls below
+    ``tolerance``; returns (v, rank, degree).
     """
     spark = weighted_edges.sparkSession
     ensure_rdd_checkpoint_dir(spark)
@@ -64,9 +65,13 @@ def weighted_pagerank(weighted_edges: DataFrame, damping: float = 0.85, toleranc
     totals = both.groupBy("src").agg(F.sum("w").alias("w_total"), F.count(F.lit(1)).alias("degree"))
     flows = (both.join(totals, "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p"))
              .repartition("src").checkpoint())
-    n = totals.count()
+    stats = totals.agg(F.count(F.lit(1)).alias("n"), F.sum("w_total").alias("w")).first()
+    n = stats["n"]
     teleport = (1.0 - damping) / n
-    ranks = totals.select(F.col("src").alias("v"), F.lit(1.0 / n).alias("rank")).checkpoint()
+    # start from the walk's stationary distribution without teleport (weight share),
+    # which is much closer to the answer than the uniform vector
+    start = F.lit(damping) * F.col("w_total") / F.lit(stats["w"]) + F.lit((1.0 - damping) / n)
+    ranks = totals.select(F.col("src").alias("v"), start.alias("rank")).checkpoint()
     while True:
         previous = ranks
         for _ in range(rounds_per_check):
