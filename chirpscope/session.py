@@ -22,10 +22,24 @@ DEFAULT_CONF = {
 }
 
 
+def _configured(key: str) -> str | None:
+    """A setting from spark-defaults / spark-submit, read before any session exists."""
+    from pyspark import SparkConf, SparkContext
+
+    SparkContext._ensure_initialized()
+    conf = SparkConf()
+    return conf.get(key) if conf.contains(key) else None
+
+
 def build_session(master: str | None = None, app_name: str = "chirpscope",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package defaults applied."""
+                  extra: dict[str, str] | None = None,
+                  checkpoint_dir_if_unset: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the package defaults applied.
+
+    ``checkpoint_dir_if_unset`` names a checkpoint folder only when the
+    deployment has not set ``spark.checkpoint.dir`` (as in local tests).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -33,6 +47,8 @@ def build_session(master: str | None = None, app_name: str = "chirpscope",
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
+    if checkpoint_dir_if_unset and "spark.checkpoint.dir" not in conf and not _configured("spark.checkpoint.dir"):
+        conf["spark.checkpoint.dir"] = checkpoint_dir_if_unset
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -16,12 +16,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    # Tests run where no shared checkpoint folder may be configured; name one.
+    # Tests may run where no shared checkpoint folder is configured; name one then.
     scratch = tempfile.mkdtemp(prefix="chirpscope-tests-")
-    extra["spark.checkpoint.dir"] = os.environ.get("SPARK_CHECKPOINT_DIR", scratch + "/checkpoints")
-    session = build_session(master="local[8]", shuffle_partitions=8, extra=extra,
-                            app_name="chirpscope-tests")
+    session = build_session(master="local[8]", shuffle_partitions=8, app_name="chirpscope-tests",
+                            checkpoint_dir_if_unset=scratch + "/checkpoints")
     yield session
 
 
