@@ -41,3 +41,25 @@ def test_lexicon_jobs_fail_on_malformed_lines(spark, odd):
     assert job("lexicon_validate")(spark, odd).count() > 0
     with pytest.raises(Exception, match="malformed lexicon line"):
         job("lexicon_build")(spark, odd).collect()
+
+
+SCORING = ["text_clean", "token_scores", "post_sentiment", "geo_sentiment", "geo_grid_density", "word_counts",
+           "unknown_word_context_score", "lexicon_coverage", "hashtag_sentiment", "sentiment_per_window",
+           "sentiment_by_state", "region_sentiment", "hourly_state_sentiment", "state_top_hashtags"]
+
+
+@pytest.fixture(scope="module")
+def odd_posts_clean_lexicon(tmp_path_factory, odd, sf001):
+    """The odd posts, regions and geocoder tables with the well-formed lexicon."""
+    folder = tmp_path_factory.mktemp("odd-with-lexicon")
+    import os
+    for name in ("posts", "regions", "state_codes", "score_lines", "geocodes"):
+        os.symlink(os.path.join(odd, f"{name}.parquet"), folder / f"{name}.parquet")
+    os.symlink(os.path.join(sf001, "synsets.parquet"), folder / "synsets.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", SCORING)
+def test_scoring_jobs_on_odd_posts(spark, odd_posts_clean_lexicon, name):
+    df = job(name)(spark, odd_posts_clean_lexicon)
+    assert_matches(df, reference_sql(name), odd_posts_clean_lexicon)
