@@ -9,16 +9,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chirpscope.schemas import POSTS, SYNSETS
 
 
+TIME_COLUMNS = ("ts", "received_at")
+
+
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Landed posts (Parquet, or JSON lines when the path ends in .json/.jsonl) with the fixed schema."""
-    reader = spark.read.schema(POSTS)
+    """Landed posts (Parquet, or JSON lines when the path ends in .json/.jsonl) with the fixed schema.
+
+    JSON timestamps are ISO-8601 text with any fraction length (down to
+    microseconds) and an offset; a value that does not parse fails the read.
+    """
     if path.rstrip("/").endswith((".json", ".jsonl")):
-        return reader.option("mode", "FAILFAST").json(path)
-    return reader.parquet(path)
+        text_times = T.StructType([T.StructField(f.name, T.StringType()) if f.name in TIME_COLUMNS else f
+                                   for f in POSTS.fields])
+        raw = spark.read.schema(text_times).option("mode", "FAILFAST").json(path)
+        return raw.select(*[F.col(c).cast("timestamp").alias(c) if c in TIME_COLUMNS else F.col(c)
+                            for c in POSTS.fieldNames()])
+    return spark.read.schema(POSTS).parquet(path)
+
+
+def write_posts_json(posts: DataFrame, out_dir: str) -> None:
+    """Posts as JSON lines with microsecond ISO-8601 timestamps (readable by ``read_posts``)."""
+    posts.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(out_dir)
 
 
 def read_synset_file(spark: SparkSession, path: str) -> DataFrame:
