@@ -83,3 +83,20 @@ def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"), F.max("delay").alias("max_delay"))
                  .select("hour", "n_rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                          F.col("_q")[2].alias("p99"), "max_delay"))
+
+
+def prolific_authors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` accounts with the most rows, with their share of the feed and text repetition.
+
+    A high share with few distinct texts marks an automated account.  The
+    feed total comes from a scalar subquery, so no row is joined to it.
+    """
+    from chirpscope.operators.ranking import top_k_overall
+
+    posts = tables.posts(spark, data_dir)
+    total = posts.agg(F.count(F.lit(1))).scalar()
+    per_user = posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"),
+                                            F.countDistinct("text").alias("n_distinct_texts"))
+    top = top_k_overall(per_user, [F.desc("n_rows"), F.asc("user_id")], k)
+    return top.select("rank", "user_id", "n_rows", "n_distinct_texts",
+                      (F.col("n_rows") / total).alias("share"))

@@ -203,3 +203,31 @@ def hashtag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("tag_a").alias("a"), F.col("tag_b").alias("b"), F.col("n_rows").cast("double").alias("w"))
     ranks = weighted_pagerank(pairs)
     return ranks.select(F.col("v").alias("hashtag"), "rank", F.col("degree").cast("long").alias("degree"))
+
+
+# A burst: at least BURST_MIN_COUNT occurrences in an hour and at least
+# BURST_FACTOR times the tag's mean hourly count over the BURST_BASELINE_HOURS before.
+BURST_MIN_COUNT = 10
+BURST_FACTOR = 4.0
+BURST_BASELINE_HOURS = 6
+
+
+def hashtag_bursts(spark: SparkSession, data_dir: str, min_count: int = BURST_MIN_COUNT,
+                   factor: float = BURST_FACTOR, baseline_hours: int = BURST_BASELINE_HOURS) -> DataFrame:
+    """Hashtag-hours whose count jumps well above the tag's trailing hourly mean.
+
+    Hourly counts are fanned out to the next ``baseline_hours`` hours as
+    baseline contributions, so current and trailing sums come from one
+    aggregation with no join.
+    """
+    hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000))
+    hourly = _occurrences(spark, data_dir).groupBy(hour.alias("h"), "hashtag").agg(F.count(F.lit(1)).alias("n"))
+    fanned = hourly.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(baseline_hours))))
+    sums = (fanned.groupBy((F.col("h") + F.col("_k")).alias("h"), "hashtag")
+                  .agg(F.sum(F.when(F.col("_k") == 0, F.col("n")).otherwise(F.lit(0))).alias("n"),
+                       F.sum(F.when(F.col("_k") > 0, F.col("n")).otherwise(F.lit(0))).alias("_prev")))
+    baseline = F.col("_prev") / F.lit(float(baseline_hours))
+    return (sums.where((F.col("n") >= min_count) & (F.col("n") >= F.lit(factor) * baseline))
+                .select(F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "hashtag", "n",
+                        baseline.alias("baseline"),
+                        F.when(baseline > 0, F.col("n") / baseline).alias("ratio")))
