@@ -14,8 +14,7 @@ from chirpscope.functions.text import newline_to_space
 from chirpscope.functions.timecols import epoch_minute
 from chirpscope.operators.ranking import top_k_per_group
 from chirpscope.operators.sliding_topk import sliding_top_k
-from chirpscope.operators.windows import (covered_window_ends, fan_out_to_windows,
-                                          with_window_bounds)
+from chirpscope.operators.windows import covered_window_ends, with_window_bounds
 
 RETWEET_WINDOW_MINUTES = 300
 RETWEET_TOP_K = 3
@@ -88,22 +87,39 @@ def top_originals_per_window(obs: DataFrame, length_minutes: int = RETWEET_WINDO
                              k: int = RETWEET_TOP_K) -> DataFrame:
     """Top ``k`` originals per window by largest observed count, with their row counts.
 
-    Candidates come from per-minute top-k lists (exact for the same reason
-    as for pairs, since a window's maximum is some pane's maximum).  Row
-    counts are then summed exactly, only for originals that made a top list.
+    Per minute, originals are cut to the top ``k`` by their largest count
+    (exact, since a window's maximum is the maximum of some minute it
+    holds), and window rankings are merged from those lists with
+    ``sliding_top_k``.  Row counts of the winners are then exact sums over
+    each window: every winning (window, original) adds a zero-count probe
+    row at the window's last minute to that original's minute series, and a
+    range frame of ``length`` minutes sums the series at the probes.  The
+    work is linear in panes plus winners; a hot original costs at most two
+    rows per minute of the capture.
     """
-    order = [F.desc("max_count"), F.asc("original_id")]
+    from pyspark.sql import Window
+
     panes = (obs.where(F.col("original_id").isNotNull())
                 .groupBy(epoch_minute("ts").alias("minute"), "original_id")
                 .agg(F.max("retweet_count").alias("max_count"), F.count(F.lit(1)).alias("n_rows")))
-    pane_top = top_k_per_group(panes, ["minute"], order, k)
-    best = (fan_out_to_windows(pane_top.select("minute", "original_id", "max_count"), length_minutes)
-            .groupBy("end_minute", "original_id").agg(F.max("max_count").alias("max_count")))
-    winners = top_k_per_group(best, ["end_minute"], order, k)
-    counted = (fan_out_to_windows(
-                   panes.join(winners.select("original_id").distinct(), "original_id", "left_semi")
-                        .select("minute", "original_id", "n_rows"), length_minutes)
-               .groupBy("end_minute", "original_id").agg(F.sum("n_rows").alias("n_rows")))
+    pane_top = top_k_per_group(panes, ["minute"], [F.desc("max_count"), F.asc("original_id")], k)
+    item = F.struct((-F.col("max_count").cast("long")).alias("neg_max"), F.col("original_id").alias("original_id"))
+    lists = pane_top.groupBy("minute").agg(F.array_sort(F.collect_list(item)).alias("items"))
+    winners = (sliding_top_k(lists, length_minutes, k, dedupe_key="original_id")
+               .select("end_minute", F.posexplode("items").alias("_pos", "_item"))
+               .select("end_minute", (F.col("_pos") + 1).cast("int").alias("rank"),
+                       F.col("_item.original_id").alias("original_id"),
+                       (-F.col("_item.neg_max")).cast("int").alias("max_count")))
+    series = (panes.join(winners.select("original_id").distinct(), "original_id", "left_semi")
+                   .select("original_id", "minute", "n_rows",
+                           F.lit(None).cast("long").alias("end_minute")))
+    probes = winners.select("original_id", (F.col("end_minute") - 1).alias("minute"),
+                            F.lit(0).cast("long").alias("n_rows"), "end_minute")
+    frame = Window.partitionBy("original_id").orderBy("minute").rangeBetween(-(length_minutes - 1), 0)
+    counted = (series.unionByName(probes)
+               .withColumn("_sum", F.sum("n_rows").over(frame))
+               .where(F.col("end_minute").isNotNull())
+               .select("end_minute", "original_id", F.col("_sum").alias("n_rows")))
     out = winners.join(counted, ["end_minute", "original_id"])
     return (with_window_bounds(out, length_minutes)
             .select("window_start", "window_end", "rank", "original_id", "max_count", "n_rows"))
