@@ -135,26 +135,40 @@ def approx_distinct_hashtags(spark: SparkSession, data_dir: str,
                     F.col("approx_distinct").cast("long").alias("approx_distinct")))
 
 
-# Heavy hitters: every hashtag with at least REPORT_SHARE of all occurrences is
-# reported, none below HALF that share, counts within HALF of the total.
+# Heavy hitters: every hashtag with at least ``share`` of all occurrences is
+# reported, none below half that share, and counts are within half the share
+# of the total.
 HEAVY_HITTER_SHARE = 0.001
 HEAVY_HITTER_ITEMS_TRACKED = 100_000
+HEAVY_HITTER_BUCKETS = 64
 
 
-def approx_top_hashtags(spark: SparkSession, data_dir: str,
-                        share: float = HEAVY_HITTER_SHARE) -> DataFrame:
-    """Heavy-hitter hashtags with approximate counts from a bounded-size frequent-items sketch."""
+def approx_top_hashtags(spark: SparkSession, data_dir: str, share: float = HEAVY_HITTER_SHARE,
+                        buckets: int = HEAVY_HITTER_BUCKETS) -> DataFrame:
+    """Heavy-hitter hashtags with approximate counts from bounded-size frequent-items sketches.
+
+    Hashtags are split by hash into ``buckets`` disjoint sets, each
+    summarised by its own sketch, so no single task merges every map
+    task's sketch.  A bucket's count error is bounded by a small fraction
+    of its own total, hence of the overall total; items are kept when their
+    estimate reaches 3/4 of ``share`` of the overall total, which meets
+    both reporting bounds.
+    """
+    from pyspark.sql import Window
+
     max_reported = int(2 / share)
     occ = _occurrences(spark, data_dir)
-    summary = occ.agg(
-        F.count(F.lit(1)).alias("total"),
+    per_bucket = occ.groupBy(F.pmod(F.xxhash64("hashtag"), F.lit(buckets)).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"),
         # items carry a fixed prefix so the empty hashtag is tracked like any other
         F.expr(f"approx_top_k(concat('#', hashtag), {max_reported}, {HEAVY_HITTER_ITEMS_TRACKED})").alias("items"))
+    # one row per bucket, so the overall total is a window over at most ``buckets`` rows
+    with_total = per_bucket.withColumn("total", F.sum("n").over(Window.partitionBy()))
     cut = F.col("total") * F.lit(0.75 * share)
-    return (summary.select("total", F.explode("items").alias("item"))
-                   .where(F.col("item.count") >= cut)
-                   .select(F.expr("substring(item.item, 2)").alias("hashtag"),
-                           F.col("item.count").cast("long").alias("n_est")))
+    return (with_total.select("total", F.explode("items").alias("item"))
+                      .where(F.col("item.count") >= cut)
+                      .select(F.expr("substring(item.item, 2)").alias("hashtag"),
+                              F.col("item.count").cast("long").alias("n_est")))
 
 
 def _row_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
