@@ -66,6 +66,23 @@ def cmd_region_rollup(spark, args):
     _write_rollup(means, lines, args.out)
 
 
+def cmd_state_sentiment(spark, args):
+    from chirpscope.operators import sentiment as S
+    from chirpscope.operators.spatial import locate
+    from chirpscope.operators.states import with_state_code
+    from chirpscope.plans.geo import chart_json, write_chart_json
+    from chirpscope.plans.sentiment import geo_filter
+    from pyspark.sql import functions as F
+
+    posts = files.read_posts(spark, args.posts)
+    located = with_state_code(locate(geo_filter(posts), spark.read.parquet(args.regions)),
+                              spark.read.parquet(args.state_codes))
+    scored = S.score_rows(located, S.lexicon_lookup(files.read_synsets(spark, args.synsets)), "state_code")
+    means = scored.groupBy("state_code").agg(F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_score"))
+    means.write.mode("overwrite").parquet(f"{args.out}/means")
+    write_chart_json(chart_json(spark.read.parquet(f"{args.out}/means")), f"{args.out}/chart")
+
+
 def cmd_ingest(spark, args):
     from chirpscope.streaming.jobs import ingest_posts
 
@@ -136,6 +153,12 @@ def build_parser() -> argparse.ArgumentParser:
         c.add_argument("--out", required=True)
         c.set_defaults(fn=fn)
 
+    c = sub.add_parser("state-sentiment", help="mean post sentiment per US state; chart JSON")
+    for opt in ("posts", "synsets", "regions", "out"):
+        c.add_argument(f"--{opt}", required=True)
+    c.add_argument("--state-codes", dest="state_codes", required=True)
+    c.set_defaults(fn=cmd_state_sentiment)
+
     c = sub.add_parser("ingest", help="land the feed into the posts table, quarantining unusable rows")
     for opt in ("source", "table", "quarantine", "checkpoint"):
         c.add_argument(f"--{opt}", required=True)

@@ -41,6 +41,9 @@ def test_sentiment_classifier_held_out_accuracy(spark, sf001, tmp_path):
     assert stats.n > 0 and stats.rest == 0
     assert stats.acc >= 0.75
     assert (tmp_path / "model" / "stages").exists()
+    from chirpscope.sources import tables
+    reused = learning.classify_posts(str(tmp_path / "model"), tables.posts(spark, sf001).limit(50))
+    assert reused.where(F.col("probability").between(0, 1)).count() == reused.count() > 0
 
 
 def test_kmeans_hotspots_cover_all_points(spark, sf001):
