@@ -12,12 +12,12 @@ from importlib import resources
 
 def reference_sql(name: str) -> str | None:
     """Reference SQL of a job, or None when the job has none."""
-    path = resources.files(__package__).joinpath(f"sql/{name}.sql")
+    path = resources.files(__package__).joinpath(f"{name}.sql")
     if not path.is_file():
         return None
     return path.read_text(encoding="utf-8")
 
 
 def reference_sql_names() -> list[str]:
-    folder = resources.files(__package__).joinpath("sql")
+    folder = resources.files(__package__)
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
