@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpscope.functions.text import hashtag_list, newline_to_space
 from chirpscope.functions.timecols import epoch_minute, local_label, minute_ts
 from chirpscope.operators import hashtags as H
 from chirpscope.operators import retweets as R
 from chirpscope.operators.ranking import top_k_per_group
+from chirpscope.session import ensure_rdd_checkpoint_dir
 from chirpscope.sources import tables
 
 REPORT_ZONE = "America/Los_Angeles"
@@ -69,12 +71,59 @@ def render(ends: DataFrame, hashtag_top: DataFrame, retweet_top: DataFrame,
                       "line")
 
 
+KIND_HASHTAG, KIND_RETWEET, KIND_MINUTE = "h", "r", "m"
+
+
+def report_panes(posts: DataFrame) -> DataFrame:
+    """One pass over the posts: per-minute panes of everything the report needs.
+
+    Every row with text emits tagged records -- one per hashtag occurrence,
+    one retweet (count, text) pair when it is a retweet, and one minute
+    marker -- that go through a single partial aggregation keyed by
+    (kind, minute, key, count).  The report's three consumers read this one
+    shuffle output, so the text column is scanned once.
+    """
+    rows = posts.where(F.col("text").isNotNull())
+    rs = F.col("retweeted_status")
+    is_pair = rs.isNotNull() & rs["retweet_count"].isNotNull()
+    record = "struct<kind:string,key:string,retweet_count:int>"
+    tags = F.transform(hashtag_list("text"),
+                       lambda t: F.struct(F.lit(KIND_HASHTAG).alias("kind"), t.alias("key"),
+                                          F.lit(None).cast("int").alias("retweet_count")))
+    pair = F.when(is_pair, F.array(F.struct(F.lit(KIND_RETWEET).alias("kind"),
+                                            newline_to_space("text").alias("key"),
+                                            rs["retweet_count"].alias("retweet_count"))))
+    marker = F.array(F.struct(F.lit(KIND_MINUTE).alias("kind"), F.lit(None).cast("string").alias("key"),
+                              F.lit(None).cast("int").alias("retweet_count")))
+    records = F.concat(F.when(F.col("text").contains("#"), tags).otherwise(F.array().cast(f"array<{record}>")),
+                       F.coalesce(pair, F.array().cast(f"array<{record}>")), marker)
+    return (rows.select(epoch_minute("ts").alias("minute"), F.explode(records).alias("r"))
+                .groupBy(F.col("r.kind").alias("kind"), "minute", F.col("r.key").alias("key"),
+                         F.col("r.retweet_count").alias("retweet_count"))
+                .agg(F.count(F.lit(1)).alias("n")))
+
+
 def trend_report_lines(posts: DataFrame, hashtag_window: int = H.TRENDING_WINDOW_MINUTES,
                        k_hashtags: int = H.TRENDING_TOP_K,
                        retweet_window: int = R.RETWEET_WINDOW_MINUTES,
                        k_retweets: int = R.RETWEET_TOP_K) -> DataFrame:
-    return render(window_ends(posts), hashtag_blocks(posts, hashtag_window, k_hashtags),
-                  retweet_blocks(posts, retweet_window, k_retweets), hashtag_window, k_hashtags, k_retweets)
+    # Materialise the panes once: each consumer filters on a grouping key,
+    # which the optimizer would otherwise push below the aggregation,
+    # turning one scan of the posts into three.
+    ensure_rdd_checkpoint_dir(posts.sparkSession)
+    panes = report_panes(posts).checkpoint()
+    minutes = panes.where(F.col("kind") == KIND_MINUTE)
+    bounds = minutes.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
+    ends = bounds.where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence(F.col("lo") + 1, F.col("hi") + 1)).alias("end_minute"))
+    tag_panes = panes.where(F.col("kind") == KIND_HASHTAG).select("minute", F.col("key").alias("hashtag"), "n")
+    tag_top = top_k_per_group(H.window_counts_from_panes(tag_panes, hashtag_window), ["end_minute"],
+                              [F.desc("n"), F.asc("hashtag")], k_hashtags)
+    pairs = panes.where(F.col("kind") == KIND_RETWEET).select("minute", "retweet_count", F.col("key").alias("text"))
+    pane_top = top_k_per_group(pairs, ["minute"], [F.desc("retweet_count"), F.asc("text")], k_retweets)
+    rt_top = (R.top_pairs_from_pane_tops(pane_top, retweet_window, k_retweets)
+              .withColumn("end_minute", epoch_minute("window_end")))
+    return render(ends, tag_top, rt_top, hashtag_window, k_hashtags, k_retweets)
 
 
 def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -266,6 +266,13 @@ def late_post_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
     late_t = PartitionedTable(f"{out_dir}/late", ["batch_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            split_late(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def split_late(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         bounds_t.replace(batch.agg(F.max("ts").alias("max_ts")).withColumn("batch_id", F.lit(batch_id)))
         stored = bounds_t.read(session)
@@ -304,6 +311,14 @@ def trend_report_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
     longest = max(hashtag_window, retweet_window)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # the batch feeds several writes; read its files once
+        batch = batch.persist()
+        try:
+            render_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def render_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         tags_t.replace(_with_pane_keys(H.minute_panes(H.extract_hashtags(batch)), batch_id))
         rts_t.replace(_retweet_panes(batch, batch_id))
