@@ -59,16 +59,35 @@ def _cell(value: Column, size: float) -> Column:
 
 
 def region_index(regions: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
-    """Grid index: cell_lat, cell_lon, candidates (regions meeting the cell, by region_id)."""
+    """Grid index: cell_lat, cell_lon, candidates (regions meeting the cell, by region_id).
+
+    A cell keeps, per region, only the edges an eastward ray from inside the
+    cell can cross: those whose latitude span meets the cell's band and
+    that reach the cell's west side.  Dropped edges can never be crossed by
+    the cell's points, so the parity test is unchanged while the index
+    holds each edge only in the cells of its band to its west.  Regions
+    left with no such edge cannot contain the cell's points and are dropped.
+    """
     shapes = region_shapes(regions)
     cells = shapes.select(
         F.explode(F.sequence(_cell(F.col("min_lat"), cell_degrees), _cell(F.col("max_lat"), cell_degrees))).alias("cell_lat"),
         "*").select(
         "cell_lat",
         F.explode(F.sequence(_cell(F.col("min_lon"), cell_degrees), _cell(F.col("max_lon"), cell_degrees))).alias("cell_lon"),
-        F.struct("region_id", "state_name", "country", "min_lat", "max_lat", "min_lon", "max_lon", "edges").alias("r"))
-    return (cells.groupBy("cell_lat", "cell_lon")
-                 .agg(F.array_sort(F.collect_list("r")).alias("candidates")))
+        "region_id", "state_name", "country", "min_lat", "max_lat", "min_lon", "max_lon", "edges")
+    band_lo = F.col("cell_lat") * F.lit(cell_degrees)
+    band_hi = band_lo + F.lit(cell_degrees)
+    west = F.col("cell_lon") * F.lit(cell_degrees)
+
+    def reachable(e: Column) -> Column:
+        return ((F.greatest(e["y1"], e["y2"]) >= band_lo) & (F.least(e["y1"], e["y2"]) <= band_hi)
+                & (F.greatest(e["x1"], e["x2"]) >= west))
+
+    trimmed = cells.withColumn("edges", F.filter("edges", reachable)).where(F.size("edges") > 0)
+    return (trimmed.groupBy("cell_lat", "cell_lon")
+                   .agg(F.array_sort(F.collect_list(F.struct(
+                       "region_id", "state_name", "country", "min_lat", "max_lat", "min_lon", "max_lon", "edges")))
+                       .alias("candidates")))
 
 
 def locate(points: DataFrame, regions: DataFrame, lat: str = "latitude", lon: str = "longitude",
