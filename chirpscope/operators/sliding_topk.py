@@ -23,13 +23,27 @@ from pyspark.sql import functions as F
 FANOUT = 16
 
 
-def _merge(lists: Column, k: int, dedupe_key: str | None) -> Column:
-    items = F.array_sort(F.array_distinct(F.flatten(lists)))
-    if dedupe_key:
-        # keep the first (best) entry of each key
-        keys = F.transform(items, lambda x: x[dedupe_key])
-        items = F.filter(items, lambda x, i: F.array_position(keys, x[dedupe_key]) == i + 1)
-    return F.slice(items, 1, k)
+def _merged(lists: Column) -> Column:
+    """All items of the collected lists, distinct, in ranking order."""
+    return F.array_sort(F.array_distinct(F.flatten(lists)))
+
+
+def _top(merged: Column, k: int, dedupe_key: str | None) -> Column:
+    """First ``k`` items; with ``dedupe_key`` only the first (best) item per key value.
+
+    ``merged`` must be a column reference: the key lookup reads it once per
+    kept item, which is cheap for a column and costly for an expression.
+    """
+    if not dedupe_key:
+        return F.slice(merged, 1, k)
+    keys = F.transform(merged, lambda x: x[dedupe_key])
+    best_keys = F.slice(F.array_distinct(keys), 1, k)
+    return F.transform(best_keys, lambda key: F.element_at(merged, F.array_position(keys, key).cast("int")))
+
+
+def _merge_level(df: DataFrame, group: Column, k: int, dedupe_key: str | None) -> DataFrame:
+    merged = df.groupBy(group).agg(_merged(F.collect_list("items")).alias("_merged"))
+    return merged.select(merged.columns[0], _top(F.col("_merged"), k, dedupe_key).alias("items"))
 
 
 def sliding_top_k(minute_lists: DataFrame, length_minutes: int, k: int,
@@ -42,14 +56,14 @@ def sliding_top_k(minute_lists: DataFrame, length_minutes: int, k: int,
     level, size = minute_lists.select(F.col("minute").alias("start"), "items"), 1
     while size * FANOUT <= length_minutes:
         offsets = F.array(*[F.lit(t * size) for t in range(FANOUT)])
-        level = (level.select(F.explode(offsets).alias("_o"), "start", "items")
-                      .groupBy((F.col("start") - F.col("_o")).alias("start"))
-                      .agg(_merge(F.collect_list("items"), k, dedupe_key).alias("items")))
+        fanned = (level.select(F.explode(offsets).alias("_o"), "start", "items")
+                       .select((F.col("start") - F.col("_o")).alias("start"), "items"))
+        level = _merge_level(fanned, F.col("start"), k, dedupe_key)
         size *= FANOUT
     blocks = -(-length_minutes // size)
     # block starting at x serves windows E with x = E - L + t*size (t < blocks-1) or x = E - size
     ends = [F.lit(length_minutes - t * size) for t in range(blocks - 1)] + [F.lit(size)]
-    windows = (level.select(F.explode(F.array_distinct(F.array(*ends))).alias("_d"), "start", "items")
-                    .groupBy((F.col("start") + F.col("_d")).alias("end_minute"))
-                    .agg(_merge(F.collect_list("items"), k, dedupe_key).alias("items")))
+    fanned = (level.select(F.explode(F.array_distinct(F.array(*ends))).alias("_d"), "start", "items")
+                   .select((F.col("start") + F.col("_d")).alias("end_minute"), "items"))
+    windows = _merge_level(fanned, F.col("end_minute"), k, dedupe_key)
     return windows.where(F.size("items") > 0)
