@@ -25,10 +25,15 @@ def lexicon_lookup(synsets: DataFrame, mode: str = "insert") -> DataFrame:
     return sized_broadcast(words)
 
 
-def token_rows(rows: DataFrame, *carry: str) -> DataFrame:
-    """One row per token of each row with text: carry columns, token_no (1-based), token."""
+def token_rows(rows: DataFrame, *carry: str, tokens_col: str | None = None) -> DataFrame:
+    """One row per token of each row with text: carry columns, token_no (1-based), token.
+
+    ``tokens_col`` names a column already holding the row's tokens, so text
+    that was tokenised before is not cleaned a second time.
+    """
+    words = F.col(tokens_col) if tokens_col else tokens("text")
     return (rows.where(F.col("text").isNotNull())
-                .select(*carry, F.posexplode(tokens("text")).alias("_pos", "token"))
+                .select(*carry, F.posexplode(words).alias("_pos", "token"))
                 .withColumn("token_no", (F.col("_pos") + 1).cast("int"))
                 .drop("_pos"))
 
@@ -39,10 +44,10 @@ def score_tokens(toks: DataFrame, lexicon: DataFrame) -> DataFrame:
     return joined.withColumn("score", F.coalesce(F.col("word_score"), F.lit(0.0))).drop("word", "word_score")
 
 
-def score_rows(rows: DataFrame, lexicon: DataFrame, *carry: str) -> DataFrame:
+def score_rows(rows: DataFrame, lexicon: DataFrame, *carry: str, tokens_col: str | None = None) -> DataFrame:
     """One row per input row with text: carry columns, n_tokens, score."""
     with_id = rows.where(F.col("text").isNotNull()).withColumn("_row", F.monotonically_increasing_id())
-    scored = score_tokens(token_rows(with_id, "_row", *carry), lexicon)
+    scored = score_tokens(token_rows(with_id, "_row", *carry, tokens_col=tokens_col), lexicon)
     # _row is unique, so carrying columns as extra grouping keys changes no
     # group and keeps the aggregate hash-based
     return (scored.groupBy("_row", *carry)

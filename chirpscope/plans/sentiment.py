@@ -107,7 +107,7 @@ def unknown_word_context_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word the lexicon lacks: English rows containing it and their mean score."""
     lex = _lexicon(spark, data_dir)
     rows = _english(_posts(spark, data_dir)).withColumn("_tokens", tokens("text"))
-    scored = S.score_rows(rows, lex, "_tokens")
+    scored = S.score_rows(rows, lex, "_tokens", tokens_col="_tokens")
     distinct_tokens = F.array_distinct(F.filter("_tokens", lambda t: t != ""))
     per_token = scored.select(F.explode(distinct_tokens).alias("token"), "score")
     unknown = per_token.join(lex, per_token["token"] == lex["word"], "left_anti")
