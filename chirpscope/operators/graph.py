@@ -63,8 +63,11 @@ def weighted_pagerank(weighted_edges: DataFrame, damping: float = 0.85, toleranc
     both = (weighted_edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w")
             .unionByName(weighted_edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")))
     totals = both.groupBy("src").agg(F.sum("w").alias("w_total"), F.count(F.lit(1)).alias("degree"))
+    # Each round joins flows to ranks with a shuffle join rather than keeping
+    # flows partitioned by source: a hashtag with a huge degree then gets its
+    # partition split by adaptive skew handling instead of being one task's work.
     flows = (both.join(totals, "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p"))
-             .repartition("src").checkpoint())
+             .checkpoint())
     stats = totals.agg(F.count(F.lit(1)).alias("n"), F.sum("w_total").alias("w")).first()
     n = stats["n"]
     teleport = (1.0 - damping) / n
