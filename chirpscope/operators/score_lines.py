@@ -23,12 +23,13 @@ REASON_NOT_A_NUMBER = "not a number"
 def parse(lines: DataFrame) -> DataFrame:
     """line, valid, reason, score, latitude, longitude (numbers null when invalid)."""
     line = F.col("line")
-    fields = F.split(line, ",", -1)
-    numeric = F.forall(fields, lambda f: f.rlike(NUMBER_PATTERN))
+    fields = lines.select("line", F.split(line, ",", -1).alias("_f"))
+    split = F.col("_f")
+    numeric = F.forall(split, lambda f: f.rlike(NUMBER_PATTERN))
     reason = (F.when(line == "", F.lit(REASON_EMPTY))
-               .when(F.size(fields) != 3, F.lit(REASON_FIELD_COUNT))
+               .when(F.size(split) != 3, F.lit(REASON_FIELD_COUNT))
                .when(~numeric, F.lit(REASON_NOT_A_NUMBER)))
-    parsed = lines.select("line", fields.alias("_f"), reason.alias("reason"))
+    parsed = fields.select("line", "_f", reason.alias("reason"))
     valid = F.col("reason").isNull()
 
     def number(i: int):
