@@ -106,10 +106,11 @@ def unknown_words_top(spark: SparkSession, data_dir: str, k: int = 100) -> DataF
 def unknown_word_context_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word the lexicon lacks: English rows containing it and their mean score."""
     lex = _lexicon(spark, data_dir)
-    rows = _english(_posts(spark, data_dir)).withColumn("_tokens", tokens("text"))
-    scored = S.score_rows(rows, lex, "_tokens", tokens_col="_tokens")
-    distinct_tokens = F.array_distinct(F.filter("_tokens", lambda t: t != ""))
-    per_token = scored.select(F.explode(distinct_tokens).alias("token"), "score")
+    rows = (_english(_posts(spark, data_dir)).withColumn("_tokens", tokens("text"))
+            .withColumn("_distinct", F.array_distinct(F.filter("_tokens", lambda t: t != ""))))
+    # only the row's distinct words travel with its score, not every token
+    scored = S.score_rows(rows, lex, "_distinct", tokens_col="_tokens")
+    per_token = scored.select(F.explode("_distinct").alias("token"), "score")
     unknown = per_token.join(lex, per_token["token"] == lex["word"], "left_anti")
     return unknown.groupBy("token").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("score").alias("avg_score"))
 
