@@ -36,14 +36,14 @@ def _located_geo_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate(geo_filter(tables.posts(spark, data_dir)), tables.regions(spark, data_dir))
 
 
-def _lexicon(spark, data_dir) -> DataFrame:
-    return S.lexicon_lookup(tables.synsets(spark, data_dir))
+def _lexicon(spark, data_dir, mode: str = "insert") -> DataFrame:
+    return S.lexicon_lookup(tables.synsets(spark, data_dir), mode)
 
 
-def _state_rows(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
+def _state_rows(spark: SparkSession, data_dir: str, *carry: str, mode: str = "insert") -> DataFrame:
     """Scored English posts of US states that have a state code: state_code, carry..., score."""
     located = with_state_code(_located_geo_rows(spark, data_dir), tables.state_codes(spark, data_dir))
-    return S.score_rows(located, _lexicon(spark, data_dir), "state_code", *carry)
+    return S.score_rows(located, _lexicon(spark, data_dir, mode), "state_code", *carry)
 
 
 def sentiment_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +52,12 @@ def sentiment_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("state_code").agg(F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_score")))
 
 
+def sentiment_by_state_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean post sentiment per US state with the corrected lexicon (each sense at its own rank)."""
+    return (_state_rows(spark, data_dir, mode="rank")
+            .groupBy("state_code").agg(F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_score")))
+
+
 def chart_json(state_means: DataFrame, value_col: str = "avg_score") -> DataFrame:
     """One row, one column ``json``: header pair then [state_code, mean] by state_code.
 

@@ -45,7 +45,8 @@ def test_lexicon_jobs_fail_on_malformed_lines(spark, odd):
 
 SCORING = ["text_clean", "token_scores", "post_sentiment", "geo_sentiment", "geo_grid_density", "word_counts",
            "unknown_word_context_score", "lexicon_coverage", "hashtag_sentiment", "sentiment_per_window",
-           "sentiment_by_state", "region_sentiment", "hourly_state_sentiment", "state_top_hashtags"]
+           "sentiment_by_state", "sentiment_by_state_ranked", "region_sentiment", "hourly_state_sentiment",
+           "state_top_hashtags"]
 
 
 @pytest.fixture(scope="module")
