@@ -44,6 +44,22 @@ class ToxicityModel:
         return sigmoid(self.slope * self.margins(of, term, n) + self.offset)
 
 
+def telling(sample: Sample, deviations: float) -> Sample:
+    """The sample with only those terms whose share among toxic texts differs from that among the others.
+
+    A long text holds thousands of terms; were the many that say nothing kept, their
+    chance weights would add up to more than one insult.
+    """
+    toxic = sample.labels > 0
+    count = lambda kind: np.bincount(np.concatenate([np.zeros(0, int), *(r for r, t in zip(sample.rows, toxic, strict=True) if t == kind)]),
+                                     minlength=len(sample.terms))
+    bad, good, n_bad, n_good = count(True), count(False), max(1, toxic.sum()), max(1, (~toxic).sum())
+    share = (bad + good + 1) / (n_bad + n_good + 2)
+    far = np.abs(bad / n_bad - good / n_good) >= deviations * np.sqrt(share * (1 - share) * (1 / n_bad + 1 / n_good))
+    number = np.where(far, np.cumsum(far) - 1, -1)
+    return Sample(sample.terms[far], [r[r >= 0] for r in (number[r] for r in sample.rows)], sample.labels)
+
+
 def fit(sample: Sample, factors: int = 4, passes: int = 8, rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
     """AdaGrad steps on the logistic loss; texts of the rarer kind weigh more.
 
@@ -80,11 +96,12 @@ def fit(sample: Sample, factors: int = 4, passes: int = 8, rate: float = 0.1, de
 
 
 def score_toxicity(docs: DataFrame, training: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id",
-                   text: str = "text", score: str = "score", max_rows: int = 8000, least_texts: int = 4) -> DataFrame:
+                   text: str = "text", score: str = "score", max_rows: int = 8000, least_texts: int = 4, deviations: float = 4.0) -> DataFrame:
     """Add the probability that a text is toxic, learned from ``labels`` of texts in ``training``.
 
     Null and empty texts get the score of a text without terms.  About ``max_rows``
-    labelled texts are drawn for the fit.
+    labelled texts are drawn for the fit; ``deviations`` (standard errors) tells
+    how sure a term's difference between the kinds must be.
     """
-    model = fit(sample_terms(training, labels, label, terms, max_rows, least_texts, key, text))
+    model = fit(telling(sample_terms(training, labels, label, terms, max_rows, least_texts, key, text), deviations))
     return score_texts(docs, model, terms, text, score)
