@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpscope.llm import (divergence, factorization, labelled, naive_bayes_svm, phrase_index, sentencepieces, sharding,
-                            token_counts)
+from chirpscope.llm import (divergence, factorization, labelled, language, naive_bayes_svm, order_minhash, phrase_index,
+                            sentencepieces, sharding, token_counts)
 from chirpscope.sources.tables import read_table
 
 
@@ -88,3 +88,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = factorization.score_toxicity(docs, docs, known)
     return scored.select("doc_id", F.coalesce(labelled.fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language from its text, its page's markup and address, and its host."""
+    docs = read_table(spark, data_dir, "documents")
+    return language.identify(docs, language.places_of_pages(read_table(spark, data_dir, "pages")))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near-duplicate texts, and which document of a class to keep."""
+    return order_minhash.near_duplicates(read_table(spark, data_dir, "documents"))

@@ -28,8 +28,8 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 # Everything in ASCII but digits and lower-case letters; upper case is lowered first.
 NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
 
 # The kind of each byte: small letters and characters beyond ASCII "a", capitals "A",
 # digits "0"; marks and white space stand for themselves.
@@ -113,7 +113,7 @@ def runs(texts: pa.Array, most_bytes: int = RUN_BYTES) -> Iterator[tuple[int, in
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
     """Words of every text; ``lower`` folds A-Z only."""
     raw, offsets = text_bytes(texts)
-    return split_bytes(_LOWER[raw] if lower else raw, offsets, separators)
+    return split_bytes(LOWER[raw] if lower else raw, offsets, separators)
 
 
 def split_bytes(raw: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE) -> Words:
