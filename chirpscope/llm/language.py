@@ -92,11 +92,11 @@ def text_evidence(docs: DataFrame, profiles: np.ndarray, text: str = "text") ->
 
 
 def identify(docs: DataFrame, places: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
-             site: str = "source", trust: float = 0.9, strength: float = 10.0, least: float = 0.5) -> DataFrame:
+             site: str = "source", place_key: str | None = None, trust: float = 0.9, strength: float = 10.0, least: float = 0.5) -> DataFrame:
     """``key``, ``language``, ``probability`` and ``kept`` of each document.
 
-    ``places`` has ``key``, ``declared``, ``host`` and ``suffix`` of documents found on
-    the web; one place of each key counts.  For the others the language column
+    ``places`` has ``place_key`` (``key`` unless named), ``declared``, ``host`` and ``suffix``
+    of documents found on the web; one place of each key counts.  For the others the language column
     stands for the declared one and ``site`` for the host.  A declaration is right
     with probability ``trust``.  ``strength`` is the number of documents that the
     wider level counts for in the smoothed shares.  ``kept`` asks for a known language
@@ -104,9 +104,10 @@ def identify(docs: DataFrame, places: DataFrame, key: str = "doc_id", text: str
     """
     ensure_rdd_checkpoint_dir(docs.sparkSession)
     names, profiles = fit_profiles(docs, language, text)
-    rows = docs.select(F.col(key).alias("key"), F.col(language).alias("lang"), F.col(site).cast("string").alias("site"), F.col(text).alias("text"))
-    found = places.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.min(F.struct("declared", "host", "suffix")).alias("place"))
-    seen = (text_evidence(rows, profiles).join(found, "key", "left")
+    place_key = place_key or key
+    rows = docs.select(F.col(key).alias("key"), F.col(place_key).alias("place_key"), F.col(language).alias("lang"), F.col(site).cast("string").alias("site"), F.col(text).alias("text"))
+    found = places.where(F.col(place_key).isNotNull()).groupBy(F.col(place_key).alias("place_key")).agg(F.min(F.struct("declared", "host", "suffix")).alias("place"))
+    seen = (text_evidence(rows, profiles).join(found, "place_key", "left")
             .select("key", "text_log", F.coalesce("place.declared", "lang").alias("declared"),
                     F.coalesce("place.host", "site", F.lit("")).alias("host"), F.coalesce("place.suffix", F.lit("")).alias("suffix"))
             .checkpoint())

@@ -154,7 +154,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     # one row of each text: that of its least key; a repeated row only repeats a comparison
     wanted = pairs.select("node").union(pairs.select("head")).distinct()
     one = small.join(wanted, "node").groupBy("node").agg(F.min("key").alias("key"))
-    texts = rows.join(one, ["node", "key"]).select("node", "text")
+    one = one.withColumnsRenamed({"node": "one_node", "key": "one_key"})
+    texts = rows.join(one, (F.col("node") == F.col("one_node")) & F.col("key").eqNullSafe(F.col("one_key"))).select("node", "text")
     compared = (pairs.join(texts, "node").join(texts.select(F.col("node").alias("head"), F.col("text").alias("head_text")), "head")
                 .select("node", "head", "text", "head_text"))
     links = compared.mapInArrow(_verify(least), "src binary, dst binary").distinct().checkpoint()

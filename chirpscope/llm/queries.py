@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpscope.llm import (divergence, factorization, labelled, language, naive_bayes_svm, order_minhash, phrase_index,
+from chirpscope.llm import (divergence, factorization, labelled, language, language_model, naive_bayes_svm, order_minhash, phrase_index,
                             sentencepieces, sharding, token_counts)
 from chirpscope.sources.tables import read_table
 
@@ -99,3 +99,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near-duplicate texts, and which document of a class to keep."""
     return order_minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each text under a model of six sevenths of the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(labelled.fold("doc_id", 7) == 2, F.lit(False))
+    scored = language_model.score_texts(docs, ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
