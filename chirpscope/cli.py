@@ -14,6 +14,7 @@ import sys
 
 from chirpscope.session import build_session
 from chirpscope.sources import files
+from chirpscope.streaming.feed import run_until_stopped
 
 
 def _session(args):
@@ -89,7 +90,7 @@ def cmd_ingest(spark, args):
     query = ingest_posts(spark, args.source, args.table, args.quarantine, args.checkpoint,
                          available_now=args.once)
     if not args.once:
-        query.awaitTermination()
+        run_until_stopped(query)
 
 
 STREAMS = {
@@ -115,12 +116,7 @@ def cmd_stream(spark, args):
     query = start(spark, args.source, *extra, args.out, args.checkpoint, available_now=args.once,
                   files_per_batch=args.files_per_batch)
     if not args.once:
-        try:
-            query.awaitTermination()
-        except KeyboardInterrupt:
-            from chirpscope.streaming.feed import stop_gracefully
-
-            stop_gracefully(query)
+        run_until_stopped(query)
 
 
 def build_parser() -> argparse.ArgumentParser:

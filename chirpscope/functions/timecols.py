@@ -50,10 +50,15 @@ def utc_wall_clock(ts) -> Column:
     return midnight + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), rest_seconds.cast("decimal(18,6)"))
 
 
-def local_label(ts, zone: str, fmt: str = "MM/dd/yyyy HH:mm:ss") -> Column:
-    """Format an instant as wall-clock text in ``zone`` (e.g. America/Los_Angeles)."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(ts))
-    return F.date_format(local, fmt)
+def local_label(ts, zone: str) -> Column:
+    """An instant as wall-clock text in ``zone`` (e.g. America/Los_Angeles), ``MM/dd/yyyy HH:mm:ss``.
+
+    The text is put together from the zoneless reading; formatting functions would
+    read it in the session zone, where that hour may not exist.
+    """
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(ts)).cast("string")
+    return F.concat(F.substring(local, 6, 2), F.lit("/"), F.substring(local, 9, 2), F.lit("/"), F.substring(local, 1, 4),
+                    F.substring(local, 11, 9))
 
 
 def delay_seconds(later, earlier) -> Column:

@@ -70,6 +70,8 @@ def weighted_pagerank(weighted_edges: DataFrame, damping: float = 0.85, toleranc
              .checkpoint())
     stats = totals.agg(F.count(F.lit(1)).alias("n"), F.sum("w_total").alias("w")).first()
     n = stats["n"]
+    if not n:
+        return totals.select(F.col("src").alias("v"), F.lit(0.0).alias("rank"), "degree")
     teleport = (1.0 - damping) / n
     # start from the walk's stationary distribution without teleport (weight share),
     # which is much closer to the answer than the uniform vector

@@ -36,7 +36,7 @@ def _bad_term(term: Column) -> Column:
     word = F.substring_index(term, "#", 1)
     rank_text = F.split_part(term, F.lit("#"), F.lit(2))
     rank = rank_text.try_cast("int")
-    whole = rank_text.rlike("^[0-9]+$") & rank.isNotNull() & (rank >= 1)
+    whole = rank_text.rlike(r"^[0-9]+\z") & rank.isNotNull() & (rank >= 1)
     return ~term.contains("#") | (word == "") | ~whole
 
 

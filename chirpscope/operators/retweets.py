@@ -36,6 +36,13 @@ def observations(posts: DataFrame) -> DataFrame:
                     newline_to_space("text").alias("text")))
 
 
+def original_observations(posts: DataFrame) -> DataFrame:
+    """ts, original_id, retweet_count per retweet row that names its original, whatever its text."""
+    rs = F.col("retweeted_status")
+    return (posts.where(rs["post_id"].isNotNull() & rs["retweet_count"].isNotNull())
+                 .select("ts", rs["post_id"].alias("original_id"), rs["retweet_count"].alias("retweet_count")))
+
+
 def _pair_minutes(obs: DataFrame) -> DataFrame:
     """Distinct (minute, retweet_count, text); a hot pair collapses map-side."""
     return obs.select(epoch_minute("ts").alias("minute"), "retweet_count", "text").distinct()
@@ -99,8 +106,7 @@ def top_originals_per_window(obs: DataFrame, length_minutes: int = RETWEET_WINDO
     """
     from pyspark.sql import Window
 
-    panes = (obs.where(F.col("original_id").isNotNull())
-                .groupBy(epoch_minute("ts").alias("minute"), "original_id")
+    panes = (obs.groupBy(epoch_minute("ts").alias("minute"), "original_id")
                 .agg(F.max("retweet_count").alias("max_count"), F.count(F.lit(1)).alias("n_rows")))
     pane_top = top_k_per_group(panes, ["minute"], [F.desc("max_count"), F.asc("original_id")], k)
     item = F.struct((-F.col("max_count").cast("long")).alias("neg_max"), F.col("original_id").alias("original_id"))

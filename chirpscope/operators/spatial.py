@@ -7,13 +7,12 @@ over all of its rings, so holes, islands and enclaves work.  When several
 regions contain a point, the smallest region_id wins.
 
 Plan: the region table is turned into a grid index -- one row per
-one-degree cell listing the regions whose bounding box meets the cell,
-each with its bounding box and all of its edges, ordered by region_id
-(then name and country).
-The index depends only on the region geometry, so it is small and
-broadcast after its size is counted; every point then finds its region
-inside its own row (cell equi-join, box test, crossing count), with no
-shuffle and no per-point regrouping.
+one-degree cell listing the regions with edges that a ray from the cell can
+cross, ordered by region_id (then name and country).  The index depends only
+on the region geometry.  Its bytes are measured, and within the limit it is
+broadcast; every point then finds its region inside its own row, with no
+shuffle.  A larger index is joined by shuffle, where adaptive execution
+splits the busy cells.
 """
 
 from __future__ import annotations
@@ -36,58 +35,29 @@ def _ring_edges(ring: Column) -> Column:
             F.lit("x2"), F.get(ring, (i + 1) % n)["longitude"], F.lit("y2"), F.get(ring, (i + 1) % n)["latitude"]))
 
 
-def region_shapes(regions: DataFrame) -> DataFrame:
-    """One row per region: region_id, state_name, country, bounding box, edges of all rings.
-
-    A region is the set of rings sharing region_id, state_name and country,
-    so a ring filed under a known id with another name forms its own region.
-    """
-    rings = (regions.where(F.size("ring") > 0)
-             .select("region_id", "state_name", "country", _ring_edges(F.col("ring")).alias("edges"),
-                     F.explode("ring").alias("v"))
-             .groupBy("region_id", "state_name", "country", "edges")
-             .agg(F.min("v.latitude").alias("min_lat"), F.max("v.latitude").alias("max_lat"),
-                  F.min("v.longitude").alias("min_lon"), F.max("v.longitude").alias("max_lon")))
-    return (rings.groupBy("region_id", "state_name", "country")
-                 .agg(F.min("min_lat").alias("min_lat"), F.max("max_lat").alias("max_lat"),
-                      F.min("min_lon").alias("min_lon"), F.max("max_lon").alias("max_lon"),
-                      F.flatten(F.collect_list("edges")).alias("edges")))
-
-
 def _cell(value: Column, size: float) -> Column:
     return F.floor(value / F.lit(size))
 
 
 def region_index(regions: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
-    """Grid index: cell_lat, cell_lon, candidates (regions meeting the cell, by region_id).
-
-    A cell keeps, per region, only the edges an eastward ray from inside the
-    cell can cross: those whose latitude span meets the cell's band and
-    that reach the cell's west side.  Dropped edges can never be crossed by
-    the cell's points, so the parity test is unchanged while the index
-    holds each edge only in the cells of its band to its west.  Regions
-    left with no such edge cannot contain the cell's points and are dropped.
+    """Grid index: cell_lat, cell_lon, candidates (regions with edges in reach, by region_id).
+
+    An eastward ray from inside a cell can only cross edges whose latitude
+    span meets the cell's band and that reach its west side.  Every edge is
+    sent to just those cells, from the west end of its ring on (further west
+    the ring is crossed an even number of times), so the index grows in
+    proportion to the border and not with its square.
     """
-    shapes = region_shapes(regions)
-    cells = shapes.select(
-        F.explode(F.sequence(_cell(F.col("min_lat"), cell_degrees), _cell(F.col("max_lat"), cell_degrees))).alias("cell_lat"),
-        "*").select(
-        "cell_lat",
-        F.explode(F.sequence(_cell(F.col("min_lon"), cell_degrees), _cell(F.col("max_lon"), cell_degrees))).alias("cell_lon"),
-        "region_id", "state_name", "country", "min_lat", "max_lat", "min_lon", "max_lon", "edges")
-    band_lo = F.col("cell_lat") * F.lit(cell_degrees)
-    band_hi = band_lo + F.lit(cell_degrees)
-    west = F.col("cell_lon") * F.lit(cell_degrees)
-
-    def reachable(e: Column) -> Column:
-        return ((F.greatest(e["y1"], e["y2"]) >= band_lo) & (F.least(e["y1"], e["y2"]) <= band_hi)
-                & (F.greatest(e["x1"], e["x2"]) >= west))
-
-    trimmed = cells.withColumn("edges", F.filter("edges", reachable)).where(F.size("edges") > 0)
-    return (trimmed.groupBy("cell_lat", "cell_lon")
-                   .agg(F.array_sort(F.collect_list(F.struct(
-                       "region_id", "state_name", "country", "min_lat", "max_lat", "min_lon", "max_lon", "edges")))
-                       .alias("candidates")))
+    region = ["region_id", "state_name", "country"]
+    edges = (regions.where(F.size("ring") > 0)
+             .select(*region, F.array_min("ring.longitude").alias("west"), F.explode(_ring_edges(F.col("ring"))).alias("e")))
+    bands = edges.select(*region, "west", "e", F.explode(F.sequence(
+        _cell(F.least("e.y1", "e.y2"), cell_degrees), _cell(F.greatest("e.y1", "e.y2"), cell_degrees))).alias("cell_lat"))
+    placed = bands.select(*region, "e", "cell_lat", F.explode(F.sequence(
+        _cell(F.col("west"), cell_degrees), _cell(F.greatest("e.x1", "e.x2"), cell_degrees))).alias("cell_lon"))
+    return (placed.groupBy("cell_lat", "cell_lon", *region).agg(F.collect_list("e").alias("edges"))
+                  .groupBy("cell_lat", "cell_lon")
+                  .agg(F.array_sort(F.collect_list(F.struct(*region, "edges"))).alias("candidates")))
 
 
 def locate(points: DataFrame, regions: DataFrame, lat: str = "latitude", lon: str = "longitude",
@@ -97,20 +67,21 @@ def locate(points: DataFrame, regions: DataFrame, lat: str = "latitude", lon: st
     Points with a null coordinate or in no region are dropped unless
     ``keep_unmatched`` (then the region columns are null).
     """
-    index = sized_broadcast(region_index(regions, cell_degrees))
+    # an edge takes about 48 bytes
+    index = sized_broadcast(region_index(regions, cell_degrees), row_bytes=F.aggregate(
+        "candidates", F.lit(64).cast("long"), lambda total, r: total + 64 + 48 * F.size(r["edges"])))
     la, lo = F.col(lat), F.col(lon)
     keyed = (points.where(la.isNotNull() & lo.isNotNull()) if not keep_unmatched else points) \
         .withColumn("cell_lat", _cell(la, cell_degrees)).withColumn("cell_lon", _cell(lo, cell_degrees))
     joined = keyed.join(index, ["cell_lat", "cell_lon"], "left" if keep_unmatched else "inner")
 
     def contains(r: Column) -> Column:
-        in_bbox = (la >= r["min_lat"]) & (la <= r["max_lat"]) & (lo >= r["min_lon"]) & (lo <= r["max_lon"])
-        return in_bbox & (crossing_count(la, lo, r["edges"]) % 2 == 1)
+        return crossing_count(la, lo, r["edges"]) % 2 == 1
 
-    hit = F.get(F.filter(F.col("candidates"), contains), 0)
-    located = joined.withColumn("_hit", hit).drop("candidates", "cell_lat", "cell_lon")
-    if not keep_unmatched:
-        located = located.where(F.col("_hit").isNotNull())
+    # exploding the first hit computes it once; a plain column would be copied into every later use
+    hit = F.slice(F.filter(F.coalesce("candidates", F.array()), contains), 1, 1)
+    first = F.explode_outer(hit) if keep_unmatched else F.explode(hit)
+    located = joined.withColumn("_hit", first).drop("candidates", "cell_lat", "cell_lon")
     return (located.withColumn("region_id", F.col("_hit.region_id"))
                    .withColumn("state_name", F.col("_hit.state_name"))
                    .withColumn("country", F.col("_hit.country"))

@@ -35,7 +35,7 @@ def address_state_name(address: Column) -> Column:
     second = F.try_element_at(parts, F.lit(-2))
     third = F.try_element_at(parts, F.lit(-3))
     zip_text = F.substring(F.substring_index(second, ";", 1), 2, 1 << 30)
-    has_zip = zip_text.rlike("^[0-9]+$")
+    has_zip = zip_text.rlike(r"^[0-9]+\z")
     name = F.substring(F.when(has_zip, third).otherwise(second), 2, 1 << 30)
     resolves = (F.size(parts) > 3) & (last == F.lit(" " + US_COUNTRY))
     return F.when(resolves, name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chirpscope.functions.timecols import delay_seconds, floor_hour, floor_minute
 from chirpscope.schemas import POSTS
@@ -36,9 +37,11 @@ def posts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(tables.posts(spark, data_dir))
 
 
-def _row_fingerprint(cols: list[str]) -> list[Column]:
-    """Two independent hashes of a whole row, with explicit null markers per column."""
-    parts = [x for c in cols for x in (F.col(c), F.isnull(c))]
+def _row_fingerprint(schema: StructType) -> list[Column]:
+    """Two independent hashes of a whole row, with a null marker for each column and each field in it."""
+    names = [n for f in schema.fields
+             for n in (f.name, *(f"{f.name}.{x.name}" for x in getattr(f.dataType, "fields", [])))]
+    parts = [x for n in names for x in (F.col(n), F.isnull(n))]
     return [F.xxhash64(*parts), F.hash(*parts)]
 
 
@@ -51,7 +54,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     one in 2^96 per pair).  Whole rows are never shuffled or collected.
     """
     posts = tables.posts(spark, data_dir)
-    h64, h32 = _row_fingerprint(POSTS.fieldNames())
+    h64, h32 = _row_fingerprint(POSTS)
     fp = F.struct(h64.alias("a"), h32.alias("b"))
     agg = (posts.groupBy("post_id")
                 .agg(F.count(F.lit(1)).alias("n_rows"),

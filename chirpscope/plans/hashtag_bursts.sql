@@ -20,4 +20,4 @@ scored AS (
     FROM hourly c
 )
 SELECT to_timestamp(h * 3600) AS hour, hashtag, n, baseline, CASE WHEN baseline > 0 THEN n / baseline END AS ratio
-FROM scored WHERE n >= 10 AND n >= 4.0 * baseline
+FROM scored WHERE h >= (SELECT min(h) FROM hourly) + 6 AND n >= 10 AND n >= 4.0 * baseline

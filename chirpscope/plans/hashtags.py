@@ -230,18 +230,24 @@ def hashtag_bursts(spark: SparkSession, data_dir: str, min_count: int = BURST_MI
                    factor: float = BURST_FACTOR, baseline_hours: int = BURST_BASELINE_HOURS) -> DataFrame:
     """Hashtag-hours whose count jumps well above the tag's trailing hourly mean.
 
+    Only hours with all their baseline hours inside the capture are judged.  A
+    tag unseen in those has a baseline of 0 and no ratio, and counts as a burst
+    from ``min_count`` occurrences on.
+
     Hourly counts are fanned out to the next ``baseline_hours`` hours as
     baseline contributions, so current and trailing sums come from one
     aggregation with no join.
     """
     hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000))
     hourly = _occurrences(spark, data_dir).groupBy(hour.alias("h"), "hashtag").agg(F.count(F.lit(1)).alias("n"))
+    first = _occurrences(spark, data_dir).agg(F.min(hour)).first()[0]
     fanned = hourly.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(baseline_hours))))
     sums = (fanned.groupBy((F.col("h") + F.col("_k")).alias("h"), "hashtag")
                   .agg(F.sum(F.when(F.col("_k") == 0, F.col("n")).otherwise(F.lit(0))).alias("n"),
                        F.sum(F.when(F.col("_k") > 0, F.col("n")).otherwise(F.lit(0))).alias("_prev")))
     baseline = F.col("_prev") / F.lit(float(baseline_hours))
-    return (sums.where((F.col("n") >= min_count) & (F.col("n") >= F.lit(factor) * baseline))
+    judged = sums.where(F.col("h") >= F.lit(first) + baseline_hours)
+    return (judged.where((F.col("n") >= min_count) & (F.col("n") >= F.lit(factor) * baseline))
                 .select(F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "hashtag", "n",
                         baseline.alias("baseline"),
                         F.when(baseline > 0, F.col("n") / baseline).alias("ratio")))

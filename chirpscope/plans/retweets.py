@@ -34,7 +34,7 @@ def top_retweets_5min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_retweeted_originals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 3 originals per 300-minute window by their largest observed retweet count."""
-    return R.top_originals_per_window(_obs(spark, data_dir), R.RETWEET_WINDOW_MINUTES, R.RETWEET_TOP_K)
+    return R.top_originals_per_window(R.original_observations(tables.posts(spark, data_dir)), R.RETWEET_WINDOW_MINUTES, R.RETWEET_TOP_K)
 
 
 def retweet_growth(spark: SparkSession, data_dir: str) -> DataFrame:

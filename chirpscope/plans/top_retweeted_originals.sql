@@ -1,11 +1,9 @@
 -- Top 3 originals per 300-minute window by largest observed count, ties by id.
 WITH obs AS (
     SELECT post_id, ts, retweeted_status.post_id AS original_id,
-           retweeted_status.retweet_count AS retweet_count,
-           replace(text, chr(10), ' ') AS text
+           retweeted_status.retweet_count AS retweet_count
     FROM posts
     WHERE retweeted_status IS NOT NULL AND retweeted_status.retweet_count IS NOT NULL
-      AND text IS NOT NULL
 ),
 w AS (
     SELECT (epoch_us(ts) // 60000000) + k AS e, original_id, max(retweet_count) AS max_count,

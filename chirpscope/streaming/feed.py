@@ -29,6 +29,22 @@ def run(writer, available_now: bool = True, processing_time: str | None = None):
     return writer.trigger(processingTime=processing_time or "60 seconds").start()
 
 
+def run_until_stopped(query) -> None:
+    """Wait for a running query; on a shutdown signal or Ctrl-C let the running micro-batch finish first."""
+    import signal
+
+    def interrupt(*_):
+        raise KeyboardInterrupt
+
+    before = signal.signal(signal.SIGTERM, interrupt)
+    try:
+        query.awaitTermination()
+    except KeyboardInterrupt:
+        stop_gracefully(query)
+    finally:
+        signal.signal(signal.SIGTERM, before)
+
+
 def stop_gracefully(query, poll_seconds: float = 0.5) -> None:
     """Stop after the running micro-batch (if any) has finished."""
     import time

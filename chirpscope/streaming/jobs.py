@@ -329,7 +329,8 @@ def trend_report_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
         if bounds is None:
             return
         b = bounds.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"),
-                       F.max(F.when(F.col("batch_id") < batch_id, F.col("hi"))).alias("prev_hi")).first()
+                       F.max(F.when(F.col("batch_id") < batch_id, F.col("hi"))).alias("prev_hi"),
+                       F.min(F.when(F.col("batch_id") < batch_id, F.col("lo"))).alias("prev_lo")).first()
         if b.lo is None:
             return
         frontier = b.hi + 1 - final_after_minutes
@@ -337,6 +338,9 @@ def trend_report_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
         mins = texts.select(epoch_minute("ts").alias("minute"))
         dirty = set(_end_hours_touched(mins, longest))
         dirty |= set(range(prev_frontier // 60, frontier // 60 + 1))
+        if b.prev_lo is not None:
+            # a post from before the first one so far adds windows back to its minute, most of them empty
+            dirty |= set(range((b.lo + 1) // 60, b.prev_lo // 60 + 1))
         hours = sorted(dirty)
         ends = (session.range(b.lo + 1, min(b.hi + 1, frontier) + 1).select(F.col("id").alias("end_minute"))
                 .where(_hour(F.col("end_minute")).isin(hours)))

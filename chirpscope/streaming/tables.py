@@ -24,5 +24,8 @@ class PartitionedTable:
     def read(self, spark: SparkSession) -> DataFrame | None:
         try:
             return spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        except AnalysisException as e:
+            # nothing written yet, or only empty batches; anything else is a fault
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from chirpscope.functions.geo import in_box
 from chirpscope.functions.text import clean_text, hashtag_list, tokens
+from chirpscope.functions.timecols import local_label
+from chirpscope.operators import graph, spatial
 from chirpscope.operators import hashtags as H
 from chirpscope.operators import lexicon as L
 from chirpscope.operators import retweets as R
 from chirpscope.operators.score_lines import parse
 from chirpscope.operators.states import address_state_name
+from chirpscope.plans import feed
 from chirpscope.schemas import POSTS, SYNSETS
 
 UTC = dt.timezone.utc
@@ -202,3 +205,56 @@ def test_chart_json_empty(spark):
     from chirpscope.plans.geo import chart_json
     empty = spark.createDataFrame([], "state_code string, avg_score double")
     assert json.loads(chart_json(empty).first()["json"]) == [["State", "Sentiment Score"]]
+
+
+def test_numbers_ranks_and_zip_codes_end_where_the_text_ends(spark):
+    lines = spark.createDataFrame([("0.0,29.8,-77.6",), ("0.0,29.8,-77.6\n",), ("0.0,29.8,-77.6\r",)], "line string")
+    assert sorted(r.line for r in parse(lines).where("valid").collect()) == ["0.0,29.8,-77.6"]
+    terms = spark.createDataFrame([(1, "a", 1, 0.5, 0.0, "good#1"), (2, "a", 2, 0.5, 0.0, "bad#1\r")],
+                                  "line_no long, pos string, synset_id long, pos_score double, neg_score double, terms string")
+    assert [r.line_no for r in L.validate(terms).collect()] == [2]
+
+
+def test_retweets_without_text_count_for_their_original(spark):
+    ts = dt.datetime(2026, 5, 4, tzinfo=UTC)
+    posts = spark.createDataFrame([(1, ts, None, (7, 5)), (2, ts, "RT @a: b", (7, 4)), (3, ts, "RT @a: b", (None, 9))],
+                                  "post_id long, ts timestamp, text string, retweeted_status struct<post_id:long,retweet_count:int>")
+    top = R.top_originals_per_window(R.original_observations(posts), 1, 3).collect()
+    assert [(r.original_id, r.max_count, r.n_rows) for r in top] == [(7, 5, 2)]
+
+
+def test_copies_that_differ_in_a_null_field_are_not_identical(spark, tmp_path):
+    ts = dt.datetime(2026, 5, 4, tzinfo=UTC)
+    row = lambda pid, geo: (pid, ts, ts, 1, "x", "en", geo, None)
+    rows = [row(1, (5.0, None)), row(1, (None, 5.0)), row(2, (5.0, None)), row(2, (5.0, None))]
+    spark.createDataFrame(rows, POSTS).write.parquet(str(tmp_path / "posts.parquet"))
+    found = {r.post_id: r.identical for r in feed.duplicate_deliveries(spark, str(tmp_path)).collect()}
+    assert found == {1: False, 2: True}
+
+
+def test_label_does_not_depend_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    at = spark.sql("select timestamp_seconds(1774776600) ts")          # 02:30 Pacific, an hour skipped in Berlin
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        assert at.select(local_label("ts", "America/Los_Angeles")).first()[0] == "03/29/2026 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_long_border_is_indexed_and_tested_once(spark):
+    import math
+
+    n = 20_000
+    ring = [(10 + 3 * math.cos(2 * math.pi * i / n), 10 + 3 * math.sin(2 * math.pi * i / n)) for i in range(n)]
+    regions = spark.createDataFrame([(1, "Disc", "Nowhere", ring)], "region_id int, state_name string, country string, "
+                                    "ring array<struct<longitude:double,latitude:double>>")
+    points = spark.createDataFrame([(10.0, 10.0), (12.9, 10.0), (13.1, 10.0), (12.2, 12.2), (10.0, 7.2)], "latitude double, longitude double")
+    located = spatial.locate(points, regions)
+    assert sorted((r.latitude, r.longitude) for r in located.collect()) == [(10.0, 7.2), (10.0, 10.0), (12.9, 10.0)]
+    plan = located._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") <= 2        # the crossing count, and the measured size of the index
+
+
+def test_pagerank_without_edges_is_empty(spark):
+    assert graph.weighted_pagerank(spark.createDataFrame([], "a string, b string, w long")).count() == 0

@@ -133,3 +133,17 @@ def test_late_side_output(spark, feed_dir, tmp_path):
     late = {r.post_id: r.batch_id for r in spark.read.parquet(f"{out}/late").collect()}
     # post 8 (minute 3) lands after minute 31 was seen; posts 13 and 5 after minute 66
     assert late == {8: 1, 13: 2, 5: 2}
+
+
+def test_report_gains_the_windows_before_a_very_late_first_post(spark, feed_dir, tmp_path):
+    for index, minutes in enumerate((1200, 0)):
+        path = os.path.join(feed_dir, f"part-{index}")
+        spark.createDataFrame([post(index, minutes, "#a")], POSTS).coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (1_700_000_000 + index * 100,) * 2)
+    out = str(tmp_path / "out")
+    jobs.trend_report_stream(spark, feed_dir, out, str(tmp_path / "ckpt"), retweet_window=60, files_per_batch=1)
+    got = jobs.read_result(spark, f"{out}/report")
+    posts = spark.read.schema(POSTS).option("recursiveFileLookup", "true").parquet(feed_dir)
+    final = T0 + dt.timedelta(minutes=1200 + 1 - 10)
+    assert same_rows(got, trend_report_lines(posts, retweet_window=60).where(F.col("window_end") <= F.lit(final)))
