@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 NEVER = float("inf")
+REMEMBERED_PAIRS = 150_000
 
 
 class MergeRules:
@@ -70,7 +71,7 @@ class MergeRules:
         key = (left, right)
         known = self._fit.get(key)
         if known is None:
-            if len(self._fit) > 1_000_000:
+            if len(self._fit) >= REMEMBERED_PAIRS:
                 self._fit.clear()
             known = self._fit[key] = self._replay(self._edge(left)[1], self._edge(right)[0])
         return known

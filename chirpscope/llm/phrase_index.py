@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +25,11 @@ from chirpscope.llm.textwords import NOT_ALPHANUMERIC, runs, split_words
 
 # Phrases go to the executors in blocks of about this many bytes of text.
 BLOCK_BYTES = 8 << 20
+# Text in one segment of the index: every segment is searched for all windows.
+SEGMENT_BYTES = 2 << 20
 
 _MATCHES = "array<struct<phrase:string,start:int,n_words:int>>"
+_HITS = "array<struct<doc:int,phrase:string,start:int,n_words:int>>"
 _POSTINGS = "doc_first array<int>, terms array<bigint>, term_first array<int>, positions array<int>"
 
 
@@ -43,7 +45,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in runs(batch.column(1)):
+            for a, b in runs(batch.column(1), SEGMENT_BYTES):
                 words = split_words(batch.column(1)[a:b], NOT_ALPHANUMERIC)
                 hashes = words.hashes().view(np.int64)
                 order = np.argsort(hashes, kind="stable")
@@ -141,58 +143,57 @@ def search(index: DataFrame, phrases: DataFrame, phrase_id: str = "item_id", phr
                            F.coalesce(F.col(phrase_text), F.lit("")).alias("text"))
     size = given.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
-    found = index.withColumns({"hits": F.expr("cast(array() as array<struct<doc:int,phrase:string,start:int,n_words:int>>)"),
-                               "near": F.expr("cast(array() as array<struct<doc:int,phrase:string>>)")})
+    found = index.withColumn("hits", F.lit(None).cast(_HITS)).withColumn("near", F.lit(None).cast("array<struct<doc:int,phrase:string>>"))
+    result = T.StructType([T.StructField(key, index.schema["keys"].dataType.elementType),
+                           *T.StructType.fromDDL(f"n_words bigint, n_hit bigint, matches {_MATCHES}").fields,
+                           *([T.StructField("near_phrases", T.ArrayType(T.StringType()))] if slack else [])])
     sc = index.sparkSession.sparkContext
     for i in range(blocks):
         block = given.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == i).collect()
-        found = found.mapInPandas(_searcher(sc.broadcast(Windows([tuple(x) for x in block], window)), slack), found.schema)
-    return _by_document(found, key, slack > 0)
+        last = i == blocks - 1
+        windows = sc.broadcast(Windows([tuple(x) for x in block], window))
+        found = found.mapInArrow(_searcher(windows, slack, result.names if last else None), result if last else found.schema)
+    return found
 
 
-def _searcher(windows, slack: int):
-    def look(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _searcher(windows, slack: int, names: list[str] | None):
+    """Add a block's hits to the index rows; with ``names``, the last block, give one row for each document instead."""
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = windows.value
-        for frame in frames:
-            for row in frame.itertuples():
-                first = np.asarray(row.doc_first, np.int64)
-                exact, close = own.find(row.terms, row.term_first.astype(np.int64), row.positions.astype(np.int64), first, slack)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                keys, first, terms, term_first, positions = (row.column(c)[0].values for c in range(5))
+                first = np.asarray(first, np.int64)
+                exact, close = own.find(np.asarray(terms), np.asarray(term_first, np.int64), np.asarray(positions, np.int64), first, slack)
                 doc_of = lambda places: np.searchsorted(first, places, "right") - 1
-                hits = [{"doc": int(d), "phrase": own.names[p], "start": int(s - first[d]), "n_words": int(n)}
-                        for p, starts, n in exact for s, d in zip(starts, doc_of(starts), strict=True)]
-                near = [{"doc": int(d), "phrase": own.names[p]} for p, starts in close for d in np.unique(doc_of(starts))]
-                frame.at[row.Index, "hits"] = [*row.hits, *hits]
-                frame.at[row.Index, "near"] = [*row.near, *near]
-            yield frame
+                hits = (row.column(5)[0].as_py() or []) + [
+                    {"doc": int(d), "phrase": own.names[p], "start": int(s - first[d]), "n_words": int(n)}
+                    for p, starts, n in exact for s, d in zip(starts, doc_of(starts), strict=True)]
+                near = (row.column(6)[0].as_py() or []) + [
+                    {"doc": int(d), "phrase": own.names[p]} for p, starts in close for d in np.unique(doc_of(starts))]
+                if names:
+                    yield _by_document(keys, first, hits, near, names)
+                else:
+                    yield pa.RecordBatch.from_arrays([*row.columns[:5], pa.array([hits], row.schema.types[5]),
+                                                      pa.array([near], row.schema.types[6])], row.schema.names)
 
     return look
 
 
-def _by_document(found: DataFrame, key: str, near: bool) -> DataFrame:
-    schema = T.StructType([T.StructField(key, found.schema["keys"].dataType.elementType),
-                           *T.StructType.fromDDL(f"n_words bigint, n_hit bigint, matches {_MATCHES}").fields,
-                           *([T.StructField("near_phrases", T.ArrayType(T.StringType()))] if near else [])])
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                keys, first = batch.column(0)[i].values, np.asarray(batch.column(1)[i].values)
-                matches: list[list] = [[] for _ in keys]
-                close: list[set] = [set() for _ in keys]
-                edges = np.zeros((first[-1] if len(first) else 0) + 1, np.int64)
-                for hit in batch.column(2)[i].as_py():
-                    start = first[hit["doc"]] + hit["start"]
-                    edges[start] += 1
-                    edges[start + hit["n_words"]] -= 1
-                    matches[hit.pop("doc")].append(hit)
-                for hit in batch.column(3)[i].as_py():
-                    close[hit["doc"]].add(hit["phrase"])
-                inside = np.concatenate(([0], np.cumsum(np.cumsum(edges)[:-1] > 0)))
-                out = [keys, pa.array(np.diff(first), pa.int64()), pa.array(np.diff(inside[first]), pa.int64()),
-                       pa.array(matches, schema["matches"].dataType and pa.list_(pa.struct(
-                           [("phrase", pa.string()), ("start", pa.int32()), ("n_words", pa.int32())])))]
-                if near:
-                    out.append(pa.array([sorted(x) for x in close], pa.list_(pa.string())))
-                yield pa.RecordBatch.from_arrays(out, schema.names)
-
-    return found.select("keys", "doc_first", "hits", "near").mapInArrow(spread, schema)
+def _by_document(keys: pa.Array, first: np.ndarray, hits: list[dict], near: list[dict], names: list[str]) -> pa.RecordBatch:
+    matches: list[list] = [[] for _ in keys]
+    close: list[set] = [set() for _ in keys]
+    edges = np.zeros(first[-1] + 1, np.int64)
+    for hit in hits:
+        start = first[hit["doc"]] + hit["start"]
+        edges[start] += 1
+        edges[start + hit["n_words"]] -= 1
+        matches[hit.pop("doc")].append(hit)
+    for hit in near:
+        close[hit["doc"]].add(hit["phrase"])
+    inside = np.concatenate(([0], np.cumsum(np.cumsum(edges)[:-1] > 0)))
+    kind = pa.list_(pa.struct([("phrase", pa.string()), ("start", pa.int32()), ("n_words", pa.int32())]))
+    columns = [keys, pa.array(np.diff(first), pa.int64()), pa.array(np.diff(inside[first]), pa.int64()), pa.array(matches, kind),
+               pa.array([sorted(x) for x in close], pa.list_(pa.string()))]
+    return pa.RecordBatch.from_arrays(columns[:len(names)], names)

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from chirpscope.llm.merges import MergeRules
 
 SPACE = "▁"
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 
 
 class _Remembered(dict):

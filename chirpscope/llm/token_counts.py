@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from chirpscope.llm.merges import MergeRules
 
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 WORD_END = "</w>"
 # Unicode white space; everything else belongs to a word.
 BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
