@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chirpscope.llm.textwords import runs
+from chirpscope.llm.textwords import bound_batches, runs
 
 # Gives, for a run of texts, the text number and the 64-bit hash of every term in it.
 Terms = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -40,6 +40,7 @@ def sample_terms(docs: DataFrame, labels: DataFrame, label: str, extract: Terms,
     in fewer than ``least_texts`` of the sampled texts are left out.  The drawn
     labels are few by construction and go to the documents, which are not shuffled.
     """
+    bound_batches(docs.sparkSession)
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
     share = min(1.0, max_rows / max(1, known.count()))
     drawn = (known.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 20)) < share * (1 << 20))
@@ -103,6 +104,7 @@ def _prefix_table(terms: np.ndarray) -> np.ndarray:
 def score_texts(docs: DataFrame, model, extract: Terms, text: str, score: str) -> DataFrame:
     """Add ``model.probabilities`` of every whole text; the rest of the row stays as it is."""
     kept = docs.drop(score)
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

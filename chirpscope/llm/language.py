@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chirpscope.llm.textwords import LOWER, runs, text_bytes
+from chirpscope.llm.textwords import LOWER, bound_batches, runs, text_bytes
 from chirpscope.session import ensure_rdd_checkpoint_dir
 
 UNKNOWN = "und"
@@ -103,6 +103,7 @@ def identify(docs: DataFrame, places: DataFrame, key: str = "doc_id", text: str
     with a probability of at least ``least``.  Without text only the place speaks.
     """
     ensure_rdd_checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     names, profiles = fit_profiles(docs, language, text)
     place_key = place_key or key
     rows = docs.select(F.col(key).alias("key"), F.col(place_key).alias("place_key"), F.col(language).alias("lang"), F.col(site).cast("string").alias("site"), F.col(text).alias("text"))

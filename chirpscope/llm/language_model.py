@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpscope.llm.ngram_trie import Trie, probability
-from chirpscope.llm.textwords import mix, per_text_sum, runs, split_words
+from chirpscope.llm.textwords import bound_batches, mix, per_text_sum, runs, split_words, text_bytes
 from chirpscope.session import ensure_rdd_checkpoint_dir
 
 PACK_BYTES = 12 << 20
@@ -31,14 +31,26 @@ DISCOUNT = 0.75
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keys and flags as lists, texts as one compressed Arrow stream."""
+    held, size = [], 0
     for batch in batches:
-        for a, b in runs(batch.column(2), PACK_BYTES):
-            part = batch.slice(a, b - a)
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, pa.schema([("text", pa.string())]), options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_batch(pa.RecordBatch.from_arrays([part.column(2).cast(pa.string())], ["text"]))
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), part.column(c)) for c in (0, 1)]
-                                             + [pa.array([sink.getvalue().to_pybytes()])], ["keys", "learn", "texts"])
+        for a, b in runs(batch.column(2)):
+            held.append(batch.slice(a, b - a))
+            size += int(text_bytes(held[-1].column(2))[1][-1])
+            if size >= PACK_BYTES:
+                yield _packed(held)
+                held, size = [], 0
+    if held:
+        yield _packed(held)
+
+
+def _packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.Table.from_batches(parts).combine_chunks()
+    keys, learn, texts = (rows.column(c).combine_chunks() for c in range(3))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, pa.schema([("text", pa.string())]), options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(pa.RecordBatch.from_arrays([texts.cast(pa.string())], ["text"]))
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (keys, learn)]
+    return pa.RecordBatch.from_arrays([*lists, pa.array([sink.getvalue().to_pybytes()])], ["keys", "learn", "texts"])
 
 
 class Pack:
@@ -152,6 +164,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     """
     spark = docs.sparkSession
     ensure_rdd_checkpoint_dir(spark)
+    bound_batches(docs.sparkSession)
     chosen = docs.select(F.col(key).alias("keys"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     kind = chosen.schema["keys"].dataType.simpleString()
     packs = (chosen.mapInArrow(_pack, f"keys array<{kind}>, learn array<boolean>, texts binary").checkpoint()

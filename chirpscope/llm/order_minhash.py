@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpscope.llm.textwords import NOT_ALPHANUMERIC, mix, runs, split_words
+from chirpscope.llm.textwords import NOT_ALPHANUMERIC, bound_batches, mix, runs, split_words
 from chirpscope.operators.graph import connected_components
 from chirpscope.session import ensure_rdd_checkpoint_dir
 
@@ -143,6 +143,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     Equal texts are always one class, so null and empty texts are one.
     """
     ensure_rdd_checkpoint_dir(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.unhex(F.md5(whole)).alias("node"), whole.alias("text"), F.col(key).alias("key"))
     small = rows.select("key", "node")

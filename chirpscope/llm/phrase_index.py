@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chirpscope.llm.textwords import NOT_ALPHANUMERIC, runs, split_words
+from chirpscope.llm.textwords import NOT_ALPHANUMERIC, bound_batches, runs, split_words
 
 # Phrases go to the executors in blocks of about this many bytes of text.
 BLOCK_BYTES = 8 << 20
@@ -56,6 +56,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists],
                                                  schema.names)
 
+    bound_batches(docs.sparkSession)
     return docs.select(F.col(key), F.col(text)).mapInArrow(index, schema)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from chirpscope.llm.merges import MergeRules
+from chirpscope.llm.textwords import bound_batches
 
 SPACE = "▁"
 REMEMBERED = 500_000
@@ -197,4 +198,5 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text", ids: str
                     new.append(pa.array([own.decode(memoryview(x).cast("i")) for x in rows], pa.string()))
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *(f.name for f in added)])
 
+    bound_batches(docs.sparkSession)
     return kept.mapInArrow(encode, T.StructType([*kept.schema.fields, *added]))

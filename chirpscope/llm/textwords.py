@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # Texts are taken in runs of about this many bytes, which bounds the memory of
 # the arrays made from them (a single longer text is a run of its own).
@@ -24,6 +25,9 @@ _MIX_1 = np.uint64(0xFF51AFD7ED558CCD)
 _MIX_2 = np.uint64(0xC4CEB9FE1A85EC53)
 _SHIFT = np.uint64(32)
 
+# Texts can be long, so fewer rows travel to Python at a time than Spark's usual 10,000.
+ROWS_AT_ONCE = 1000
+
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 # Everything in ASCII but digits and lower-case letters; upper case is lowered first.
 NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
@@ -39,6 +43,13 @@ _KIND[ord("A"):ord("Z") + 1] = ord("A")
 _KIND[ord("0"):ord("9") + 1] = ord("0")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let no more than ``ROWS_AT_ONCE`` rows travel to Python together in this session."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= ROWS_AT_ONCE:
+        spark.conf.set(key, ROWS_AT_ONCE)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     x = (x ^ (x >> _SHIFT)) * _MIX_1

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from chirpscope.llm.merges import MergeRules
+from chirpscope.llm.textwords import bound_batches
 
 REMEMBERED = 400_000
 WORD_END = "</w>"
@@ -199,4 +200,5 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, budget: int, text: str =
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(totals, pa.int64()), pa.array(fitting, pa.int64())],
                                              [*batch.schema.names, *(f.name for f in added)])
 
+    bound_batches(docs.sparkSession)
     return kept.mapInArrow(count, T.StructType([*kept.schema.fields, *added]))
