@@ -7,9 +7,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from chirpscope.schemas import POSTS, SYNSETS
 
@@ -18,7 +19,12 @@ TIME_COLUMNS = ("ts", "received_at")
 
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Landed posts (Parquet, or JSON lines when the path ends in .json/.jsonl) with the fixed schema.
+    """Landed posts (Parquet, or JSON lines when the path ends in .json/.jsonl) with the fixed schema."""
+    return posts_through(spark.read, path)
+
+
+def posts_through(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Posts at ``path`` through a batch or stream reader.
 
     JSON timestamps are ISO-8601 text with any fraction length (down to
     microseconds) and an offset; a value that does not parse fails the read.
@@ -26,10 +32,10 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith((".json", ".jsonl")):
         text_times = T.StructType([T.StructField(f.name, T.StringType()) if f.name in TIME_COLUMNS else f
                                    for f in POSTS.fields])
-        raw = spark.read.schema(text_times).option("mode", "FAILFAST").json(path)
+        raw = reader.schema(text_times).option("mode", "FAILFAST").json(path)
         return raw.select(*[F.col(c).cast("timestamp").alias(c) if c in TIME_COLUMNS else F.col(c)
                             for c in POSTS.fieldNames()])
-    return spark.read.schema(POSTS).parquet(path)
+    return reader.schema(POSTS).parquet(path)
 
 
 def write_posts_json(posts: DataFrame, out_dir: str) -> None:

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirpscope.schemas import POSTS
+from chirpscope.sources.files import posts_through
 
 
 def read_post_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream of landed post files (Parquet) under ``source`` with the fixed schema.
+    """Stream of landed post files under ``source`` with the fixed schema.
+
+    The files are Parquet, or JSON lines when ``source`` ends in .json or .jsonl
+    (as in ``landing/*.jsonl``).
 
     Files are taken oldest first, so a feed that lands files as posts
     arrive is read in arrival order.  A file whose types do not match the
     schema fails the stream.
     """
-    reader = spark.readStream.schema(POSTS).option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return posts_through(reader, source)
 
 
 def run(writer, available_now: bool = True, processing_time: str | None = None):

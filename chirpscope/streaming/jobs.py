@@ -1,7 +1,7 @@
 """Streaming jobs over the landed feed.
 
 Each ``*_stream`` function starts a query that reads landed post files
-with the fixed schema, keeps its per-batch panes in ``<out_dir>/panes``
+with the fixed schema, keeps per-minute sums in hourly parts in ``<out_dir>/panes``
 and maintains result tables under ``out_dir``; ``checkpoint`` is the
 query's checkpoint folder (a shared location on a cluster).  With
 ``available_now`` the call processes everything landed so far and
@@ -10,6 +10,9 @@ returns the finished query; otherwise it returns the running query.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +26,9 @@ from chirpscope.operators.states import with_state_code
 from chirpscope.operators.windows import with_window_bounds
 from chirpscope.plans import feed as feed_jobs
 from chirpscope.plans import reports
-from chirpscope.plans.sentiment import geo_scores, sentiment_panes, windows_from_sentiment_panes
+from chirpscope.plans.sentiment import geo_filter, geo_scores, sentiment_panes, windows_from_sentiment_panes
 from chirpscope.streaming.feed import read_post_stream, run
-from chirpscope.streaming.tables import PartitionedTable
+from chirpscope.streaming.tables import PartitionedTable, RunningTable, read_newest
 
 # Windows ending at most this many minutes before the largest ts read are
 # treated as final by the report stream.
@@ -36,8 +39,20 @@ def _hour(minute_col) -> F.Column:
     return F.floor(minute_col / F.lit(60))
 
 
-def _with_pane_keys(panes: DataFrame, batch_id: int) -> DataFrame:
-    return panes.withColumn("pane_hour", _hour(F.col("minute"))).withColumn("batch_id", F.lit(batch_id))
+@contextmanager
+def _kept(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` persisted while it is used several times."""
+    df = df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+def _minute_sums(path: str, keys: list[str], sums: list[str]) -> RunningTable:
+    """Sums by minute and ``keys`` over all batches, in hourly parts."""
+    return RunningTable(path, lambda rows: rows.groupBy("minute", *keys).agg(*(F.sum(c).alias(c) for c in sums)),
+                        _hour(F.col("minute")))
 
 
 def _end_hours_touched(panes: DataFrame, length_minutes: int) -> list[int]:
@@ -58,15 +73,11 @@ def _start(spark, source, checkpoint, handle, files_per_batch, available_now, pr
     return run(writer, available_now, processing_time)
 
 
-def _read_or_empty(table: PartitionedTable, session: SparkSession, schema: str) -> DataFrame:
-    stored = table.read(session)
+def _read_or_empty(table: RunningTable, session: SparkSession, parts: list[int], schema: str) -> DataFrame:
+    stored = table.read(session, parts)
     return stored if stored is not None else session.createDataFrame([], schema)
 
 
-RETWEET_PANE_SCHEMA = "minute bigint, retweet_count int, text string, pane_hour bigint, batch_id int"
-HASHTAG_PANE_SCHEMA = "minute bigint, hashtag string, n bigint, pane_hour bigint, batch_id int"
-
-
 # ---------------------------------------------------------------- hashtags
 
 def hashtag_trend_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -74,21 +85,18 @@ def hashtag_trend_stream(spark: SparkSession, source: str, out_dir: str, checkpo
                          files_per_batch: int | None = None, available_now: bool = True,
                          processing_time: str | None = None):
     """Sliding hashtag counts (``window_counts``) and top-k (``top_hashtags``) kept current."""
-    panes_t = PartitionedTable(f"{out_dir}/panes", ["pane_hour", "batch_id"])
+    panes_t = _minute_sums(f"{out_dir}/panes", ["hashtag"], ["n"])
     counts_t = PartitionedTable(f"{out_dir}/window_counts", ["end_hour"])
     top_t = PartitionedTable(f"{out_dir}/top_hashtags", ["end_hour"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        panes_t.replace(_with_pane_keys(H.minute_panes(H.extract_hashtags(batch)), batch_id))
-        stored = panes_t.read(session)
-        if stored is None:
-            return
-        hours = _end_hours_touched(stored.where(F.col("batch_id") == batch_id), length_minutes)
+        with _kept(H.minute_panes(H.extract_hashtags(batch))) as new:
+            panes_t.add(new, batch_id)
+            hours = _end_hours_touched(new, length_minutes)
         if not hours:
             return
-        panes = (stored.where(F.col("pane_hour").isin(_pane_hours_needed(hours, length_minutes)))
-                       .groupBy("minute", "hashtag").agg(F.sum("n").alias("n")))
+        panes = panes_t.read(session, _pane_hours_needed(hours, length_minutes))
         counts = (H.window_counts_from_panes(panes, length_minutes)
                   .withColumn("end_hour", _hour(F.col("end_minute")))
                   .where(F.col("end_hour").isin(hours))
@@ -105,40 +113,46 @@ def hashtag_trend_stream(spark: SparkSession, source: str, out_dir: str, checkpo
 
 # ---------------------------------------------------------------- retweets
 
-def _retweet_top_for_hours(stored: DataFrame, hours: list[int], length_minutes: int, k: int) -> DataFrame:
-    """``end_minute, rank, retweet_count, text`` for windows ending in ``hours``, from stored panes."""
-    pairs = (stored.where(F.col("pane_hour").isin(_pane_hours_needed(hours, length_minutes)))
-                   .select("minute", "retweet_count", "text").distinct())
-    pane_top = top_k_per_group(pairs, ["minute"], [F.desc("retweet_count"), F.asc("text")], k)
+RETWEET_PANE_SCHEMA = "minute bigint, retweet_count int, text string"
+HASHTAG_PANE_SCHEMA = "minute bigint, hashtag string, n bigint"
+
+
+def _retweet_panes(path: str, k: int) -> RunningTable:
+    """The k highest distinct pairs of every minute: no window's ranking needs more."""
+    def highest(rows: DataFrame) -> DataFrame:
+        return top_k_per_group(rows.distinct(), ["minute"], [F.desc("retweet_count"), F.asc("text")], k).drop("rank")
+
+    return RunningTable(path, highest, _hour(F.col("minute")))
+
+
+def _retweet_pairs(batch: DataFrame) -> DataFrame:
+    return R.observations(batch).select(epoch_minute("ts").alias("minute"), "retweet_count", "text").distinct()
+
+
+def _retweet_top_for_hours(pane_top: DataFrame, hours: list[int], length_minutes: int, k: int) -> DataFrame:
+    """``end_minute, rank, retweet_count, text`` for windows ending in ``hours``, from each minute's highest pairs."""
     top = R.top_pairs_from_pane_tops(pane_top, length_minutes, k)
     return (top.withColumn("end_minute", epoch_minute("window_end"))
                .where(_hour(F.col("end_minute")).isin(hours))
                .select("end_minute", "rank", "retweet_count", "text"))
 
 
-def _retweet_panes(batch: DataFrame, batch_id: int) -> DataFrame:
-    pairs = R.observations(batch).select(epoch_minute("ts").alias("minute"), "retweet_count", "text").distinct()
-    return _with_pane_keys(pairs, batch_id)
-
-
 def top_retweet_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                        length_minutes: int = R.RETWEET_WINDOW_MINUTES, k: int = R.RETWEET_TOP_K,
                        files_per_batch: int | None = None, available_now: bool = True,
                        processing_time: str | None = None):
     """Top-k distinct (retweet_count, text) pairs per sliding window (``top_retweets``)."""
-    panes_t = PartitionedTable(f"{out_dir}/panes", ["pane_hour", "batch_id"])
+    panes_t = _retweet_panes(f"{out_dir}/panes", k)
     top_t = PartitionedTable(f"{out_dir}/top_retweets", ["end_hour"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        panes_t.replace(_retweet_panes(batch, batch_id))
-        stored = panes_t.read(session)
-        if stored is None:
-            return
-        hours = _end_hours_touched(stored.where(F.col("batch_id") == batch_id), length_minutes)
+        with _kept(_retweet_pairs(batch)) as new:
+            panes_t.add(new, batch_id)
+            hours = _end_hours_touched(new, length_minutes)
         if not hours:
             return
-        top = _retweet_top_for_hours(stored, hours, length_minutes, k)
+        top = _retweet_top_for_hours(panes_t.read(session, _pane_hours_needed(hours, length_minutes)), hours, length_minutes, k)
         top_t.replace(with_window_bounds(top, length_minutes)
                       .withColumn("end_hour", _hour(F.col("end_minute")))
                       .select("window_start", "window_end", "rank", "retweet_count", "text", "end_hour"))
@@ -160,12 +174,14 @@ def geo_sentiment_stream(spark: SparkSession, source: str, synsets: DataFrame, o
     scores_t = PartitionedTable(f"{out_dir}/scores", ["batch_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = geo_scores(batch, lexicon).withColumn("batch_id", F.lit(batch_id))
-        scores_t.replace(scored)
-        written = scores_t.read(batch.sparkSession).where(F.col("batch_id") == batch_id)
+        with _kept(geo_scores(batch, lexicon)) as scored:
+            write(scored, batch_id)
+
+    def write(scored: DataFrame, batch_id: int) -> None:
+        scores_t.replace(scored.withColumn("batch_id", F.lit(batch_id)))
         line = F.concat_ws(",", F.col("score").cast("string"), F.col("latitude").cast("string"),
                            F.col("longitude").cast("string"))
-        written.select(line.alias("value")).write.mode("overwrite").text(f"{out_dir}/lines/batch_id={batch_id}")
+        scored.select(line.alias("value")).write.mode("overwrite").text(f"{out_dir}/lines/batch_id={batch_id}")
 
     return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time)
 
@@ -176,23 +192,18 @@ def sentiment_window_stream(spark: SparkSession, source: str, synsets: DataFrame
                             processing_time: str | None = None):
     """Mean sentiment per sliding window (``windows``), recomputed for touched hours."""
     lexicon = S.lexicon_lookup(synsets)
-    panes_t = PartitionedTable(f"{out_dir}/panes", ["pane_hour", "batch_id"])
+    panes_t = _minute_sums(f"{out_dir}/panes", [], ["n", "total", "n_positive", "n_negative"])
     windows_t = PartitionedTable(f"{out_dir}/windows", ["end_hour"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = batch.where((F.col("lang") == lang) & F.col("text").isNotNull())
-        panes_t.replace(_with_pane_keys(sentiment_panes(S.score_rows(rows, lexicon, "ts")), batch_id))
-        stored = panes_t.read(session)
-        if stored is None:
-            return
-        hours = _end_hours_touched(stored.where(F.col("batch_id") == batch_id), length_minutes)
+        with _kept(sentiment_panes(S.score_rows(rows, lexicon, "ts"))) as new:
+            panes_t.add(new, batch_id)
+            hours = _end_hours_touched(new, length_minutes)
         if not hours:
             return
-        panes = (stored.where(F.col("pane_hour").isin(_pane_hours_needed(hours, length_minutes)))
-                       .groupBy("minute")
-                       .agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
-                            F.sum("n_positive").alias("n_positive"), F.sum("n_negative").alias("n_negative")))
+        panes = panes_t.read(session, _pane_hours_needed(hours, length_minutes))
         windows = (windows_from_sentiment_panes(panes, length_minutes)
                    .withColumn("end_hour", _hour(epoch_minute("window_end")))
                    .where(F.col("end_hour").isin(hours)))
@@ -205,26 +216,21 @@ def state_sentiment_stream(spark: SparkSession, source: str, synsets: DataFrame,
                            state_codes: DataFrame, out_dir: str, checkpoint: str,
                            files_per_batch: int | None = None, available_now: bool = True,
                            processing_time: str | None = None):
-    """Per-state sums and counts per batch (``partials``) and their running totals (``states``)."""
+    """Running count, sum and mean of the scores of each state (``states``)."""
     lexicon = S.lexicon_lookup(synsets)
-    partials_t = PartitionedTable(f"{out_dir}/partials", ["batch_id"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        from chirpscope.plans.sentiment import geo_filter
+    def totals(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("state_code").agg(F.sum("n_posts").alias("n_posts"), F.sum("total").alias("total"))
+                .withColumn("avg_score", F.col("total") / F.col("n_posts")))
+
+    states_t = RunningTable(f"{out_dir}/states", totals)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
         located = with_state_code(locate(geo_filter(batch), regions), state_codes)
-        partial = (S.score_rows(located, lexicon, "state_code")
-                   .groupBy("state_code").agg(F.count(F.lit(1)).alias("n_posts"), F.sum("score").alias("total"))
-                   .withColumn("batch_id", F.lit(batch_id)))
-        partials_t.replace(partial)
-        stored = partials_t.read(session)
-        if stored is None:
-            return
-        totals = (stored.groupBy("state_code")
-                        .agg(F.sum("n_posts").alias("n_posts"), F.sum("total").alias("total"))
-                        .select("state_code", "n_posts", (F.col("total") / F.col("n_posts")).alias("avg_score")))
-        totals.write.mode("overwrite").parquet(f"{out_dir}/states")
+        new = (S.score_rows(located, lexicon, "state_code")
+               .groupBy("state_code").agg(F.count(F.lit(1)).alias("n_posts"), F.sum("score").alias("total")))
+        with _kept(new):
+            states_t.add(new, batch_id)
 
     return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time)
 
@@ -262,7 +268,7 @@ def late_post_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
     allowance): a watermarked window stream would already have closed its
     windows.  Rows: post_id, ts, received_at, watermark, minutes_late, batch_id.
     """
-    bounds_t = PartitionedTable(f"{out_dir}/bounds", ["batch_id"])
+    bounds_t = RunningTable(f"{out_dir}/bounds", lambda rows: rows.agg(F.max("max_ts").alias("max_ts")))
     late_t = PartitionedTable(f"{out_dir}/late", ["batch_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -274,12 +280,11 @@ def late_post_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
 
     def split_late(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        bounds_t.replace(batch.agg(F.max("ts").alias("max_ts")).withColumn("batch_id", F.lit(batch_id)))
-        stored = bounds_t.read(session)
-        earlier = stored.where(F.col("batch_id") < batch_id).agg(F.max("max_ts").alias("max_ts"))
-        mark = earlier.select((F.col("max_ts") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(allowance_minutes)))
-                              .alias("watermark"))
-        watermark = mark.first()["watermark"]
+        bounds_t.add(batch.agg(F.max("ts").alias("max_ts")).where(F.col("max_ts").isNotNull()), batch_id)
+        earlier = bounds_t.read(session, before=batch_id)
+        allowance = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(allowance_minutes))
+        seen = earlier.select((F.col("max_ts") - allowance).alias("watermark")).first() if earlier is not None else None
+        watermark = seen["watermark"] if seen else None
         late = (batch.withColumn("watermark", F.lit(watermark).cast("timestamp"))
                      .where(F.col("ts") < F.col("watermark"))
                     .select("post_id", "ts", "received_at", "watermark",
@@ -304,9 +309,9 @@ def trend_report_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
     hours it touched and the hours the finality frontier moved across,
     replacing those hour partitions of the report table.
     """
-    tags_t = PartitionedTable(f"{out_dir}/hashtag_panes", ["pane_hour", "batch_id"])
-    rts_t = PartitionedTable(f"{out_dir}/retweet_panes", ["pane_hour", "batch_id"])
-    bounds_t = PartitionedTable(f"{out_dir}/bounds", ["batch_id"])
+    tags_t = _minute_sums(f"{out_dir}/hashtag_panes", ["hashtag"], ["n"])
+    rts_t = _retweet_panes(f"{out_dir}/retweet_panes", k_retweets)
+    bounds_t = RunningTable(f"{out_dir}/bounds", lambda rows: rows.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
     report_t = PartitionedTable(f"{out_dir}/report", ["end_hour"])
     longest = max(hashtag_window, retweet_window)
 
@@ -320,37 +325,33 @@ def trend_report_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
 
     def render_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        tags_t.replace(_with_pane_keys(H.minute_panes(H.extract_hashtags(batch)), batch_id))
-        rts_t.replace(_retweet_panes(batch, batch_id))
+        with _kept(H.minute_panes(H.extract_hashtags(batch))) as tags, _kept(_retweet_pairs(batch)) as pairs:
+            tags_t.add(tags, batch_id)
+            rts_t.add(pairs, batch_id)
         texts = batch.where(F.col("text").isNotNull())
-        bounds_t.replace(texts.agg(F.min(epoch_minute("ts")).alias("lo"), F.max(epoch_minute("ts")).alias("hi"))
-                         .where(F.col("lo").isNotNull()).withColumn("batch_id", F.lit(batch_id)))
-        bounds = bounds_t.read(session)
+        bounds_t.add(texts.agg(F.min(epoch_minute("ts")).alias("lo"), F.max(epoch_minute("ts")).alias("hi"))
+                     .where(F.col("lo").isNotNull()), batch_id)
+        bounds, earlier = bounds_t.read(session), bounds_t.read(session, before=batch_id)
         if bounds is None:
             return
-        b = bounds.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"),
-                       F.max(F.when(F.col("batch_id") < batch_id, F.col("hi"))).alias("prev_hi"),
-                       F.min(F.when(F.col("batch_id") < batch_id, F.col("lo"))).alias("prev_lo")).first()
-        if b.lo is None:
-            return
+        b, prev = bounds.first(), earlier.first()
         frontier = b.hi + 1 - final_after_minutes
-        prev_frontier = (b.prev_hi + 1 - final_after_minutes) if b.prev_hi is not None else b.lo
+        prev_frontier = prev.hi + 1 - final_after_minutes if prev else b.lo
         mins = texts.select(epoch_minute("ts").alias("minute"))
         dirty = set(_end_hours_touched(mins, longest))
         dirty |= set(range(prev_frontier // 60, frontier // 60 + 1))
-        if b.prev_lo is not None:
+        if prev:
             # a post from before the first one so far adds windows back to its minute, most of them empty
-            dirty |= set(range((b.lo + 1) // 60, b.prev_lo // 60 + 1))
+            dirty |= set(range((b.lo + 1) // 60, prev.lo // 60 + 1))
         hours = sorted(dirty)
         ends = (session.range(b.lo + 1, min(b.hi + 1, frontier) + 1).select(F.col("id").alias("end_minute"))
                 .where(_hour(F.col("end_minute")).isin(hours)))
-        tag_panes = (_read_or_empty(tags_t, session, HASHTAG_PANE_SCHEMA).where(F.col("pane_hour").isin(_pane_hours_needed(hours, hashtag_window)))
-                     .groupBy("minute", "hashtag").agg(F.sum("n").alias("n")))
+        tag_panes = _read_or_empty(tags_t, session, _pane_hours_needed(hours, hashtag_window), HASHTAG_PANE_SCHEMA)
         tag_counts = (H.window_counts_from_panes(tag_panes, hashtag_window)
                       .where(_hour(F.col("end_minute")).isin(hours)))
         tag_top = top_k_per_group(tag_counts, ["end_minute"], [F.desc("n"), F.asc("hashtag")], k_hashtags)
-        stored_rts = _read_or_empty(rts_t, session, RETWEET_PANE_SCHEMA)
-        rt_top = _retweet_top_for_hours(stored_rts, hours, retweet_window, k_retweets)
+        pane_top = _read_or_empty(rts_t, session, _pane_hours_needed(hours, retweet_window), RETWEET_PANE_SCHEMA)
+        rt_top = _retweet_top_for_hours(pane_top, hours, retweet_window, k_retweets)
         lines = reports.render(ends, tag_top, rt_top, hashtag_window, k_hashtags, k_retweets)
         report_t.replace(lines.withColumn("end_hour", _hour(epoch_minute("window_end"))))
 
@@ -358,7 +359,10 @@ def trend_report_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
 
 
 def read_result(spark: SparkSession, path: str, drop: tuple[str, ...] = ("end_hour", "batch_id")) -> DataFrame:
+    """A result table without the columns it is filed by; of running totals, the newest."""
     df = spark.read.parquet(path)
+    if "slot" in df.columns:
+        df = read_newest(spark, path)
     return df.drop(*[c for c in drop if c in df.columns])
 
 

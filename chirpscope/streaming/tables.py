@@ -1,9 +1,12 @@
-"""Parquet tables whose partitions are replaced whole by each write."""
+"""Parquet tables that streaming jobs keep current."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class PartitionedTable:
@@ -21,11 +24,67 @@ class PartitionedTable:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*self.partition_cols).parquet(self.path))
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except AnalysisException as e:
-            # nothing written yet, or only empty batches; anything else is a fault
-            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
-            raise
+
+class RunningTable:
+    """What all batches so far add up to, kept in parts (such as hours) at ``path``.
+
+    ``combine`` reduces rows of several batches to one batch's form; ``part`` says
+    which part a combined row belongs to.  Every part keeps its last two versions in
+    two slots: a batch combines its rows with the newest version from before it and
+    writes the result into the other slot.  So a batch reads and writes only the
+    parts it touches, each a single version however long the stream has run; a
+    replayed batch starts from where it started the first time; and readers always
+    find a whole version.
+    """
+
+    def __init__(self, path: str, combine: Callable[[DataFrame], DataFrame], part: Column | None = None):
+        self.path = path
+        self.combine = combine
+        self.part = F.lit(0) if part is None else part
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch; they are read more than once."""
+        parts = [r[0] for r in rows.select(self.part).distinct().collect()]
+        if not parts:
+            return
+        stored = _stored(rows.sparkSession, self.path, parts)
+        if stored is None:
+            out = self.combine(rows).withColumn("part", self.part).withColumn("slot", F.lit(0))
+        else:
+            newest = _newest_slots(stored.where(F.col("version") < batch_id))
+            earlier = stored.join(newest, ["part", "slot"]).select(*rows.columns)
+            taken = newest.withColumnRenamed("slot", "_taken")
+            out = (self.combine(rows.unionByName(earlier)).withColumn("part", self.part).join(taken, "part", "left")
+                   .withColumn("slot", F.lit(1) - F.coalesce("_taken", F.lit(1))).drop("_taken"))
+        PartitionedTable(self.path, ["part", "slot"]).replace(
+            out.withColumn("version", F.lit(batch_id).cast("long")).hint("rebalance", "part"))
+
+    def read(self, spark: SparkSession, parts: Iterable[int] | None = None, before: int | None = None) -> DataFrame | None:
+        """The newest version (from before batch ``before``) of all or the given parts; None if nothing is stored."""
+        return read_newest(spark, self.path, parts, before)
+
+
+def _stored(spark: SparkSession, path: str, parts: Iterable[int] | None) -> DataFrame | None:
+    # one pattern for all parts: those not written yet are simply not found
+    folders = path if parts is None else f"{path}/part={{{','.join(map(str, parts))}}}"
+    try:
+        return spark.read.option("basePath", path).parquet(folders)
+    except AnalysisException as e:
+        # nothing written yet, or only empty batches; anything else is a fault
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _newest_slots(stored: DataFrame) -> DataFrame:
+    """``part, slot`` of each part's newest version: one short row for each part read."""
+    return F.broadcast(stored.groupBy("part").agg(F.max_by("slot", "version").alias("slot")))
+
+
+def read_newest(spark: SparkSession, path: str, parts: Iterable[int] | None = None, before: int | None = None) -> DataFrame | None:
+    """Rows of a ``RunningTable`` at ``path``."""
+    stored = _stored(spark, path, parts)
+    if stored is None:
+        return None
+    versions = stored if before is None else stored.where(F.col("version") < before)
+    return stored.join(_newest_slots(versions), ["part", "slot"]).drop("part", "slot", "version")

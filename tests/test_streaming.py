@@ -14,7 +14,9 @@ from chirpscope.operators import retweets as R
 from chirpscope.plans import feed
 from chirpscope.plans.reports import trend_report_lines
 from chirpscope.schemas import POSTS
+from chirpscope.sources.files import write_posts_json
 from chirpscope.streaming import jobs
+from chirpscope.streaming.tables import RunningTable
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 5, 4, 0, 0, tzinfo=UTC)
@@ -79,6 +81,7 @@ def test_replayed_batch_leaves_tables_unchanged(spark, feed_dir, tmp_path):
         land(spark, feed_dir, i)
     jobs.hashtag_trend_stream(spark, feed_dir, out, ckpt, files_per_batch=1)
     before = jobs.read_result(spark, f"{out}/top_hashtags").collect()
+    panes = sorted(map(tuple, jobs.read_result(spark, f"{out}/panes").collect()))
     # forget that the last batch was committed, as after a crash between write and commit
     for name in ("2", ".2.crc"):
         marker = os.path.join(ckpt, "commits", name)
@@ -87,8 +90,8 @@ def test_replayed_batch_leaves_tables_unchanged(spark, feed_dir, tmp_path):
     jobs.hashtag_trend_stream(spark, feed_dir, out, ckpt, files_per_batch=1)
     after = jobs.read_result(spark, f"{out}/top_hashtags").collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
-    panes = spark.read.parquet(f"{out}/panes")
-    assert panes.groupBy("batch_id").count().count() == 3
+    assert sorted(map(tuple, jobs.read_result(spark, f"{out}/panes").collect())) == panes
+    assert same_rows(jobs.read_result(spark, f"{out}/panes"), H.minute_panes(H.extract_hashtags(all_rows(spark))))
 
 
 def test_retweet_stream_matches_batch(spark, feed_dir, tmp_path):
@@ -147,3 +150,24 @@ def test_report_gains_the_windows_before_a_very_late_first_post(spark, feed_dir,
     posts = spark.read.schema(POSTS).option("recursiveFileLookup", "true").parquet(feed_dir)
     final = T0 + dt.timedelta(minutes=1200 + 1 - 10)
     assert same_rows(got, trend_report_lines(posts, retweet_window=60).where(F.col("window_end") <= F.lit(final)))
+
+
+def test_running_sums_read_no_more_files_after_many_batches(spark, tmp_path):
+    table = RunningTable(str(tmp_path / "sums"), lambda rows: rows.groupBy("minute").agg(F.sum("n").alias("n")),
+                         F.floor(F.col("minute") / 60))
+    files = []
+    for batch in [*range(12), 11]:                                       # the last one comes again
+        table.add(spark.createDataFrame([(5, 1), (60 * batch, 1)], "minute long, n long"), batch)
+        files.append(len(table.read(spark, [0]).inputFiles()))
+    assert files[-1] <= files[2] <= 2
+    assert dict(table.read(spark).collect()) == {5: 12} | {60 * b: 1 for b in range(12)}
+    assert dict(table.read(spark, [0], before=11).collect()) == {0: 1, 5: 11}
+    assert table.read(spark, [99]) is None
+
+
+def test_posts_landed_as_json_lines_stream_like_parquet(spark, feed_dir, tmp_path):
+    rows = all_rows(spark)
+    write_posts_json(rows, f"{feed_dir}/first.jsonl")
+    out = str(tmp_path / "out")
+    jobs.hashtag_trend_stream(spark, f"{feed_dir}/*.jsonl", out, str(tmp_path / "ckpt"))
+    assert same_rows(jobs.read_result(spark, f"{out}/window_counts"), H.window_counts(H.extract_hashtags(rows)))
