@@ -60,6 +60,7 @@ def weighted_pagerank(weighted_edges: DataFrame, damping: float = 0.85, toleranc
     """
     spark = weighted_edges.sparkSession
     ensure_rdd_checkpoint_dir(spark)
+    weighted_edges = weighted_edges.checkpoint()             # flows, totals, start and result all come from it
     both = (weighted_edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w")
             .unionByName(weighted_edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")))
     totals = both.groupBy("src").agg(F.sum("w").alias("w_total"), F.count(F.lit(1)).alias("degree"))

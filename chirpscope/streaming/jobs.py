@@ -152,10 +152,11 @@ def top_retweet_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
             hours = _end_hours_touched(new, length_minutes)
         if not hours:
             return
-        top = _retweet_top_for_hours(panes_t.read(session, _pane_hours_needed(hours, length_minutes)), hours, length_minutes, k)
-        top_t.replace(with_window_bounds(top, length_minutes)
-                      .withColumn("end_hour", _hour(F.col("end_minute")))
-                      .select("window_start", "window_end", "rank", "retweet_count", "text", "end_hour"))
+        with _kept(panes_t.read(session, _pane_hours_needed(hours, length_minutes))) as pane_top:
+            top = _retweet_top_for_hours(pane_top, hours, length_minutes, k)
+            top_t.replace(with_window_bounds(top, length_minutes)
+                          .withColumn("end_hour", _hour(F.col("end_minute")))
+                          .select("window_start", "window_end", "rank", "retweet_count", "text", "end_hour"))
 
     return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time)
 
