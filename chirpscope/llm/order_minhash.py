@@ -4,12 +4,15 @@ A text is the sequence of its five-word shingles, each labelled with how often i
 came before, so that no two are the same.  A sketch takes the two labelled
 shingles of least hash and keeps them in the order of the text; texts of small
 edit distance often share it, texts with the same words in another order do not.
-Texts that share a sketch are compared with the first text of their bucket, and
-linked if at least four fifths of their shingles align in order.  Linked texts,
-directly or through others, are one class.
-
-Exact copies are folded first, and every text meets one partner for each bucket,
-so the work grows with the texts and not with the pairs of a large group.
+Texts that share a sketch are compared with the two most central texts of their
+bucket, and linked if at least four fifths of their shingles align in order.
+Linked texts, directly or through others, are one class.
+
+A text is the more central the more texts it shares sketches with.  Copies with
+edits of their own differ more from each other than from the text they come from,
+and that one is central to all their buckets.  Exact copies are folded first, and
+every text meets at most two partners for each bucket, so the work grows with the
+texts and not with the pairs of a large group.
 """
 
 from __future__ import annotations
@@ -135,6 +138,23 @@ def _verify(least: float):
     return verify
 
 
+def _with_central(members: DataFrame) -> DataFrame:
+    """``node`` and ``head``: each text of a bucket beside the two most central ones there.
+
+    The order of centrality is the same in all buckets, so a text meets few different heads.
+    """
+    shared = members.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket").checkpoint()
+    weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    rest = shared.select("bucket", "node").join(weights, "node").select("bucket", F.struct("weight", "node").alias("one"))
+    found = []
+    for _ in range(2):
+        heads = rest.groupBy("bucket").agg(F.max("one").alias("head"))
+        beside = rest.join(heads, "bucket").where("one != head")
+        found.append(beside.select("one.node", F.col("head.node").alias("head")))
+        rest = beside.select("bucket", "one")
+    return found[0].union(found[1])
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8, n_sketches: int = 10) -> DataFrame:
     """``key``, ``digest`` of the text, ``class_id`` and ``first``.
 
@@ -150,8 +170,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     sketched = rows.select("node", "text").mapInArrow(_sketch_rows(n_sketches), "node binary, buckets array<bigint>")
     members = (sketched.select("node", F.explode(F.array_distinct("buckets")).alias("bucket")).where("bucket != 0")
                .groupBy("bucket", "node").agg(F.count(F.lit(1)).alias("_copies")).select("bucket", "node").checkpoint())
-    heads = members.groupBy("bucket").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    pairs = members.join(heads, "bucket").where("node != head").select("node", "head").distinct().checkpoint()
+    pairs = _with_central(members).distinct().checkpoint()
     # one row of each text: that of its least key; a repeated row only repeats a comparison
     wanted = pairs.select("node").union(pairs.select("head")).distinct()
     one = small.join(wanted, "node").groupBy("node").agg(F.min("key").alias("key"))

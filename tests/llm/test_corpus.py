@@ -41,6 +41,19 @@ def test_near_copies_share_a_class(spark):
     assert order_minhash.aligned_share(row(base), row(base), 0.8) == 1 and order_minhash.aligned_share(row(base), row(moved), 0.8) == 0
 
 
+def test_copies_with_edits_of_their_own_are_one_class(spark):
+    draw = random.Random(5)
+    base = words(draw, 400)
+    texts = [base]
+    for _ in range(12):                                  # alike to the base (0.82) but not to each other (0.66)
+        texts.append(base.copy())
+        for at in draw.sample(range(5, 395, 10), 8):
+            texts[-1][at] = f"edit{draw.random()}"
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = order_minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.class_id for r in found.collect()} == {0}
+
+
 @pytest.mark.parametrize("sizes,shards", [([5] * 40, 4), ([90, 1, 1, 1, 1, 1, 1], 3), ([3], 4), (list(range(1, 60)), 7)])
 def test_capacity_is_the_smallest_of_all_contiguous_cuts(spark, sizes, shards):
     rows = [(f"{i * 37 % 4096:03x}{i:029x}", s) for i, s in enumerate(sizes)]
