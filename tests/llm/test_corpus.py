@@ -54,6 +54,26 @@ def test_copies_with_edits_of_their_own_are_one_class(spark):
     assert {r.class_id for r in found.collect()} == {0}
 
 
+def edited(draw, text, n):
+    text = text.copy()
+    for at in draw.sample(range(5, 395, 10), n):
+        text[at] = f"edit{draw.random()}"
+    return text
+
+
+def test_copies_far_from_the_centre_meet_each_other(spark, monkeypatch):
+    monkeypatch.setattr(order_minhash, "BLOCK_TEXTS", 50)
+    draw = random.Random(6)
+    base = words(draw, 400)
+    rows = [(1000 + i, " ".join(edited(draw, base, 3))) for i in range(20)]
+    for i in range(0, 160, 2):                           # two versions alike (0.9), both too far from the base (0.78)
+        version = edited(draw, base, 10)
+        rows += [(i, " ".join(version)), (i + 1, " ".join(edited(draw, version, 4)))]
+    found = order_minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    classes = dict(found.select("doc_id", "class_id").collect())
+    assert [i for i in range(0, 160, 2) if classes[i] != classes[i + 1]] == []
+
+
 @pytest.mark.parametrize("sizes,shards", [([5] * 40, 4), ([90, 1, 1, 1, 1, 1, 1], 3), ([3], 4), (list(range(1, 60)), 7)])
 def test_capacity_is_the_smallest_of_all_contiguous_cuts(spark, sizes, shards):
     rows = [(f"{i * 37 % 4096:03x}{i:029x}", s) for i, s in enumerate(sizes)]
