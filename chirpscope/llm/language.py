@@ -5,7 +5,8 @@ The place speaks through the language that the markup declares, and through the
 languages usually found at the host: shares counted for each host, smoothed
 towards those of its address suffix, and these towards those of all documents.
 Bayes' rule joins them.  One more hypothesis, "und", takes every triple to be
-equally likely, and wins for texts that look like no known language.
+equally likely, and wins for texts that look like no known language.  If such a text
+declares a language that has too little text for a profile, it is taken at its word.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from chirpscope.session import ensure_rdd_checkpoint_dir
 
 UNKNOWN = "und"
 BINS = 32_749
-# A language of the training labels needs this share of the documents, so there are at most 200.
-LEAST_SHARE = 0.005
+# A language needs this much labelled text for a profile, however large the corpus is.
+LEAST_BYTES = 1000
 
 
 def _triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +58,8 @@ def fit_profiles(docs: DataFrame, language: str = "lang", text: str = "text", sm
                                               pa.array(row[used], pa.int64())], ["language", "bin", "n"])
 
     known = docs.where(F.col(language).isNotNull())
-    shares = known.groupBy(language).count()
-    wanted = [r[0] for r in shares.where(F.col("count") >= LEAST_SHARE * known.count()).orderBy(language).collect()]
+    sizes = known.groupBy(language).agg(F.sum(F.octet_length(text)).alias("size"))
+    wanted = [r[0] for r in sizes.where(F.col("size") >= LEAST_BYTES).orderBy(language).collect()]
     counted = (known.where(F.col(language).isin(wanted)).select(language, text)
                .mapInArrow(count, "language string, bin int, n bigint").groupBy("language", "bin").agg(F.sum("n").alias("n")))
     table = np.full((len(wanted) + 1, BINS), smoothing)
@@ -98,7 +99,7 @@ def identify(docs: DataFrame, places: DataFrame, key: str = "doc_id", text: str
     ``places`` has ``place_key`` (``key`` unless named), ``declared``, ``host`` and ``suffix``
     of documents found on the web; one place of each key counts.  For the others the language column
     stands for the declared one and ``site`` for the host.  A declaration is right
-    with probability ``trust``.  ``strength`` is the number of documents that the
+    with probability ``trust``, also one of a language without a profile.  ``strength`` is the number of documents that the
     wider level counts for in the smoothed shares.  ``kept`` asks for a known language
     with a probability of at least ``least``.  Without text only the place speaks.
     """
@@ -109,7 +110,7 @@ def identify(docs: DataFrame, places: DataFrame, key: str = "doc_id", text: str
     rows = docs.select(F.col(key).alias("key"), F.col(place_key).alias("place_key"), F.col(language).alias("lang"), F.col(site).cast("string").alias("site"), F.col(text).alias("text"))
     found = places.where(F.col(place_key).isNotNull()).groupBy(F.col(place_key).alias("place_key")).agg(F.min(F.struct("declared", "host", "suffix")).alias("place"))
     seen = (text_evidence(rows, profiles).join(found, "place_key", "left")
-            .select("key", "text_log", F.coalesce("place.declared", "lang").alias("declared"),
+            .select("key", "text_log", F.lower(F.coalesce("place.declared", "lang")).alias("declared"),
                     F.coalesce("place.host", "site", F.lit("")).alias("host"), F.coalesce("place.suffix", F.lit("")).alias("suffix"))
             .checkpoint())
     n = len(names)
@@ -124,12 +125,15 @@ def identify(docs: DataFrame, places: DataFrame, key: str = "doc_id", text: str
     at = lambda: [F.col(f"n{i}") for i in range(n)]
     wide = suffixes.select("suffix", smooth(at(), [F.lit(x) for x in everywhere]).alias("wider"))
     priors = hosts.join(wide, "suffix").select("suffix", "host", smooth(at(), [F.col("wider")[i] for i in range(n)]).alias("prior"))
-    declared = lambda i: F.when(F.col("declared").isNull() | ~F.lower("declared").isin(names), 0.0).otherwise(
-        F.log(F.when(F.lower("declared") == names[i], trust).otherwise((1 - trust) / n)))
-    scores = F.array(*(F.col("text_log")[i] + F.log(F.col("prior")[i]) + declared(i) for i in range(n)))
+    said = F.coalesce(F.col("declared") != "", F.lit(False))
+    declared = lambda i: F.when(~said, 0.0).otherwise(F.log(F.when(F.col("declared") == names[i], trust).otherwise((1 - trust) / n)))
+    fused = lambda i: F.col("text_log")[i] + F.log(F.col("prior")[i])
+    # the text of a declared language without a profile is as likely as that of an unknown one
+    other = F.when(said & ~F.col("declared").isin(names), fused(n - 1) + F.log(F.lit(trust))).otherwise(float("-inf"))
+    scores = F.array(*(fused(i) + declared(i) for i in range(n)), other)
     judged = seen.join(priors, ["suffix", "host"]).withColumn("scores", scores)
     top = F.array_max("scores")
-    return judged.select(F.col("key").alias(key), F.element_at(F.array(*map(F.lit, names)), best(F.col("scores"))).alias("language"),
+    return judged.select(F.col("key").alias(key), F.element_at(F.array(*map(F.lit, names), F.col("declared")), best(F.col("scores"))).alias("language"),
                          (1 / F.aggregate("scores", F.lit(0.0), lambda a, x: a + F.exp(x - top))).alias("probability")
                          ).withColumn("kept", (F.col("language") != UNKNOWN) & (F.col("probability") >= least))
 

@@ -134,6 +134,15 @@ def test_language_by_text_and_place(spark):
     assert found[51].language == "de" and not found[52].kept and len(found) == 43
 
 
+def test_rare_languages_are_known_too(spark):
+    english, finnish = "the cat and the dog of the house ", "kissa ja koira ovat talossa yhdessä "
+    rows = [(i, english, "en", "s") for i in range(900)]
+    rows += [(900, finnish * 40, "fi", "s"), (901, finnish * 5, None, "s"), (902, "жщфъ " * 30, "ru", "s"), (903, english * 5, "xx", "s")]
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    found = {r.doc_id: r for r in language.identify(spark.createDataFrame(rows, SCHEMA), language.places_of_pages(pages)).collect()}
+    assert [(found[i].language, found[i].kept) for i in range(900, 904)] == [("fi", True), ("fi", True), ("ru", True), ("en", True)]
+
+
 def test_trie_gives_back_what_it_holds(tmp_path):
     contexts, counts = np.array([3, 9, 2**63], np.uint64), np.array([4, 1, 10])
     rank, nexts, pairs = np.array([0, 0, 2]), np.array([5, 2**32 - 1, 7], np.uint32), np.array([1, 3, 10])
