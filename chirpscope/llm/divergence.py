@@ -3,7 +3,7 @@
 A text is described by two histograms: characters by class and common words by
 count.  Reference histograms are the means over the corpus for each language.
 A text is kept if its Jensen-Shannon distance to the nearest reference is small
-in both.  Short texts have noisy histograms, so each comparison has a least
+in both.  A text of a language too rare for a reference is not judged this way.  Short texts have noisy histograms, so each comparison has a least
 length under which it says nothing.  Everything is column expressions.
 """
 
@@ -33,8 +33,8 @@ class Limits:
     common_words: float = 0.265
     least_characters: int = 200
     least_words: int = 100
-    # A language needs this share of the texts to be a reference, so there are at most 100.
-    least_share: float = 0.01
+    # A language needs this many texts for a reference, however large the corpus is.
+    least_texts: int = 20
 
 
 def _bound(value: str, name: str, body: str) -> str:
@@ -113,24 +113,25 @@ def keep_typical(docs: DataFrame, fails_base: Column, language: str = "lang", te
 
     ``fails_base`` is a condition on the columns of ``measure``; texts that meet it
     are not kept and add nothing to the references.  The language column only groups
-    the references; a text is compared with all of them.  Without any reference, or
-    under the least lengths, a distance is 0.  The text column is dropped.
+    the references; a text is compared with all of them, also one without a language.
+    A distance is 0 under the least lengths, without any reference, and for a text whose
+    language has none.  The text column is dropped.
     """
     ensure_rdd_checkpoint_dir(docs.sparkSession)
     measured = (measure(docs, text).drop(text).withColumn("base_failed", fails_base)
                 .withColumns({"char_shares": _shares("char_counts"), "word_shares": _shares("word_counts")}).checkpoint())
     means = [F.avg(F.col(c)[i]).alias(f"{c}{i}") for c, n in (("char_shares", 7), ("word_shares", len(COMMON_WORDS) + 1))
              for i in range(n)]
-    total = measured.count()
     references = (measured.where(~F.col("base_failed") & F.col(language).isNotNull()).groupBy(language)
-                  .agg(F.count(F.lit(1)).alias("n"), *means).where(F.col("n") >= max(1, limits.least_share * total))
+                  .agg(F.count(F.lit(1)).alias("n"), *means).where(F.col("n") >= limits.least_texts)
                   .orderBy(language).collect())
+    judged = F.col(language).isNull() | F.col(language).isin([r[0] for r in references])
     found = measured
     for name, first, n, length, least in (("char_distance", 2, 7, "word_chars", limits.least_characters),
                                           ("word_distance", 9, len(COMMON_WORDS) + 1, "n_words", limits.least_words)):
         column = "char_shares" if n == 7 else "word_shares"
         each = [F.expr(distance(column, "array(" + ",".join(f"{x!r}D" for x in r[first:first + n]) + ")")) for r in references]
         nearest = F.array_min(F.array(*each)) if each else F.lit(0.0)
-        found = found.withColumn(name, F.when(F.col(length) >= least, nearest).otherwise(0.0))
+        found = found.withColumn(name, F.when(judged & (F.col(length) >= least), nearest).otherwise(0.0))
     typical = (F.col("char_distance") <= limits.characters) & (F.col("word_distance") <= limits.common_words)
     return found.withColumn("kept", ~F.col("base_failed") & typical).drop("char_shares", "word_shares", "char_counts", "word_counts")

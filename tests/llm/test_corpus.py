@@ -143,6 +143,15 @@ def test_rare_languages_are_known_too(spark):
     assert [(found[i].language, found[i].kept) for i in range(900, 904)] == [("fi", True), ("fi", True), ("ru", True), ("en", True)]
 
 
+def test_texts_of_rare_languages_are_typical_of_their_own(spark):
+    draw = random.Random(2)
+    text = lambda common, stem: " ".join(common if draw.random() < .4 else w for w in words(draw, 150, stem))
+    rows = [(i, text("the", "w"), "en", "s") for i in range(2500)]
+    rows += [(3000 + i, text("ещё", "слово"), "ru", "s") for i in range(20)] + [(4000, text("και", "λέξη"), "el", "s"), (4001, "# | " * 200, "en", "s")]
+    judged = divergence.keep_typical(spark.createDataFrame(rows, SCHEMA), F.col("n_words") < 5)
+    assert [r.doc_id for r in judged.where("NOT kept").collect()] == [4001]
+
+
 def test_trie_gives_back_what_it_holds(tmp_path):
     contexts, counts = np.array([3, 9, 2**63], np.uint64), np.array([4, 1, 10])
     rank, nexts, pairs = np.array([0, 0, 2]), np.array([5, 2**32 - 1, 7], np.uint32), np.array([1, 3, 10])
