@@ -44,8 +44,36 @@ class ToxicityModel:
         return sigmoid(self.slope * self.margins(of, term, n) + self.offset)
 
 
+def telling_beside_others(sample: Sample, bad: np.ndarray, good: np.ndarray, deviations: float, least: int = 16) -> np.ndarray:
+    """Which terms differ between toxic and other texts among the texts that hold some other term.
+
+    Terms found in ``least`` toxic texts are tried, beside those also found in as many
+    others, as shares of fewer texts cannot be compared this way.  With so many
+    pairs some differ by chance, so the difference must be surer the more terms there are.
+    """
+    often, toxic = np.flatnonzero(bad >= least), sample.labels > 0
+    found = np.zeros(len(sample.terms), bool)
+    if not len(often):
+        return found
+    place = np.full(len(sample.terms), -1)
+    place[often] = np.arange(len(often))
+    held = np.zeros((len(toxic), len(often)), np.float32)
+    for row, r in zip(held, sample.rows, strict=True):
+        row[place[r[bad[r] >= least]]] = 1
+    kinds, needed = (held[toxic], held[~toxic]), np.sqrt(deviations ** 2 + 2 * np.log(len(often)))
+    for a in range(0, len(often), 256):
+        some = often[a:a + 256]
+        n_bad, n_good = (np.maximum(1, n[some])[:, None] for n in (bad, good))
+        both_bad, both_good = (k[:, a:a + 256].T @ k for k in kinds)
+        share = (both_bad + both_good + 1) / (n_bad + n_good + 2)
+        error = np.sqrt(share * (1 - share) * (1 / n_bad + 1 / n_good))
+        found[often] |= ((np.abs(both_bad / n_bad - both_good / n_good) >= needed * error) & (good[some] >= least)[:, None]).any(0)
+    return found
+
+
 def telling(sample: Sample, deviations: float) -> Sample:
-    """The sample with only those terms whose share among toxic texts differs from that among the others.
+    """The sample with only those terms whose share among toxic texts differs from that among the others,
+    in all texts or in those that hold some other term.
 
     A long text holds thousands of terms; were the many that say nothing kept, their
     chance weights would add up to more than one insult.
@@ -56,6 +84,7 @@ def telling(sample: Sample, deviations: float) -> Sample:
     bad, good, n_bad, n_good = count(True), count(False), max(1, toxic.sum()), max(1, (~toxic).sum())
     share = (bad + good + 1) / (n_bad + n_good + 2)
     far = np.abs(bad / n_bad - good / n_good) >= deviations * np.sqrt(share * (1 - share) * (1 / n_bad + 1 / n_good))
+    far |= telling_beside_others(sample, bad, good, deviations)
     number = np.where(far, np.cumsum(far) - 1, -1)
     return Sample(sample.terms[far], [r[r >= 0] for r in (number[r] for r in sample.rows)], sample.labels)
 

@@ -124,6 +124,16 @@ def test_classifiers_learn_from_labels(spark):
         assert all(0 <= r.score <= 1 for r in score(docs, docs, known.limit(0)).collect())
 
 
+def test_words_toxic_only_together_are_learned(spark):
+    draw = random.Random(8)                              # made-up words: "red" and "lamp" are each in half of both kinds
+    signs = [["red", "lamp"], ["insult"], ["red"], ["lamp"]]
+    rows = [(i, " ".join(words(draw, 30) + signs[i % 4])) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 < 2)) for i in range(600)], "doc_id long, toxic int")
+    found = factorization.score_toxicity(docs, docs, labels).where("doc_id >= 600").collect()
+    assert np.mean([(r.score >= 0.5) == (r.doc_id % 4 < 2) for r in found]) > 0.95
+
+
 def test_language_by_text_and_place(spark):
     english, german = "the cat and the dog of the house ", "der hund und die katze von dem haus "
     rows = [(i, (english if i % 2 else german) * 3, "en" if i % 2 else "de", "s") for i in range(40)]
