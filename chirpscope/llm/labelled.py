@@ -72,16 +72,25 @@ def sample_terms(docs: DataFrame, labels: DataFrame, label: str, extract: Terms,
     return Sample(terms[keep], rows, table.column("label").to_numpy())
 
 
-def present_terms(texts: pa.Array, extract: Terms, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """For blocks of texts: text number and term number of each known term present, each once, and the texts."""
+def prefix_table(terms: np.ndarray) -> np.ndarray:
+    """Which 22-bit hash prefixes the known terms have; most words are unknown, and this tells it without a search."""
+    table = np.zeros(1 << 22, bool)
+    table[(terms >> np.uint64(42)).astype(np.int64)] = True
+    return table
+
+
+def present_terms(texts: pa.Array, extract: Terms, terms: np.ndarray, prefixes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For blocks of texts: text number and term number of each known term present, each once, and the texts.
+
+    ``prefixes`` is the ``prefix_table`` of ``terms``.
+    """
     for a, b in runs(texts):
         for first in range(a, b, _DOCS_AT_ONCE):
             n = min(_DOCS_AT_ONCE, b - first)
             of, found = extract(texts[first:first + n])
             seen = np.zeros((n, len(terms)), bool)
             if len(terms):
-                # Most words are unknown; a small table of hash prefixes tells that without a search.
-                maybe = _prefix_table(terms)[(found >> np.uint64(42)).astype(np.int64)]
+                maybe = prefixes[(found >> np.uint64(42)).astype(np.int64)]
                 of, found = of[maybe], found[maybe]
                 at = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
                 hit = terms[at] == found
@@ -89,18 +98,6 @@ def present_terms(texts: pa.Array, extract: Terms, terms: np.ndarray) -> Iterato
             yield *np.nonzero(seen), n
 
 
-_prefixes: tuple[int, np.ndarray] | None = None
-
-
-def _prefix_table(terms: np.ndarray) -> np.ndarray:
-    global _prefixes
-    if _prefixes is None or _prefixes[0] != id(terms):
-        table = np.zeros(1 << 22, bool)
-        table[(terms >> np.uint64(42)).astype(np.int64)] = True
-        _prefixes = (id(terms), table)
-    return _prefixes[1]
-
-
 def score_texts(docs: DataFrame, model, extract: Terms, text: str, score: str) -> DataFrame:
     """Add ``model.probabilities`` of every whole text; the rest of the row stays as it is."""
     kept = docs.drop(score)
@@ -109,9 +106,10 @@ def score_texts(docs: DataFrame, model, extract: Terms, text: str, score: str) -
 
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
+        prefixes = prefix_table(own.terms)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text))
-            scores = [own.probabilities(of, term, n) for of, term, n in present_terms(texts, extract, own.terms)]
+            scores = [own.probabilities(of, term, n) for of, term, n in present_terms(texts, extract, own.terms, prefixes)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([*scores, np.zeros(0)]))],
                                              [*batch.schema.names, score])
 

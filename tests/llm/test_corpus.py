@@ -124,6 +124,15 @@ def test_classifiers_learn_from_labels(spark):
         assert all(0 <= r.score <= 1 for r in score(docs, docs, known.limit(0)).collect())
 
 
+def test_models_used_in_turn_keep_their_own_terms(spark):
+    draw = random.Random(6)
+    docs = spark.createDataFrame([(i, " ".join(words(draw, 30) + ["insult"] * (i % 2))) for i in range(200)], "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    for _ in range(4):
+        assert len({r.score for r in factorization.score_toxicity(docs, docs, labels.limit(0)).collect()}) == 1
+        assert all((r.score >= 0.5) == r.doc_id % 2 for r in factorization.score_toxicity(docs, docs, labels).collect())
+
+
 def test_words_toxic_only_together_are_learned(spark):
     draw = random.Random(8)                              # made-up words: "red" and "lamp" are each in half of both kinds
     signs = [["red", "lamp"], ["insult"], ["red"], ["lamp"]]
