@@ -1,14 +1,15 @@
 """Offline reverse geocoding: place points in regions by an even-odd ring test.
 
 Regions arrive as one row per ring (closed or not; edges join consecutive
-vertices and the last vertex to the first).  A point is inside a region
-when its eastward ray crosses an odd number of the region's edges, summed
+vertices and the last vertex to the first).  All rings of one region_id are one
+region; should their names differ, it takes the smallest (state_name, country).
+A point is inside a region when its eastward ray crosses an odd number of the region's edges, summed
 over all of its rings, so holes, islands and enclaves work.  When several
 regions contain a point, the smallest region_id wins.
 
 Plan: the region table is turned into a grid index -- one row per
 one-degree cell listing the regions with edges that a ray from the cell can
-cross, ordered by region_id (then name and country).  The index depends only
+cross, ordered by region_id.  The index depends only
 on the region geometry.  Its bytes are measured, and within the limit it is
 broadcast; every point then finds its region inside its own row, with no
 shuffle.  A larger index is joined by shuffle, where adaptive execution
@@ -39,6 +40,13 @@ def _cell(value: Column, size: float) -> Column:
     return F.floor(value / F.lit(size))
 
 
+def named_rings(regions: DataFrame) -> DataFrame:
+    """The rings with one state_name and country for each region_id, the smallest pair."""
+    names = regions.groupBy("region_id").agg(F.min(F.struct("state_name", "country")).alias("_name"))
+    return (regions.select("region_id", "ring").join(names, "region_id")
+            .select("region_id", F.col("_name.state_name").alias("state_name"), F.col("_name.country").alias("country"), "ring"))
+
+
 def region_index(regions: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
     """Grid index: cell_lat, cell_lon, candidates (regions with edges in reach, by region_id).
 
@@ -49,7 +57,7 @@ def region_index(regions: DataFrame, cell_degrees: float = CELL_DEGREES) -> Data
     proportion to the border and not with its square.
     """
     region = ["region_id", "state_name", "country"]
-    edges = (regions.where(F.size("ring") > 0)
+    edges = (named_rings(regions).where(F.size("ring") > 0)
              .select(*region, F.array_min("ring.longitude").alias("west"), F.explode(_ring_edges(F.col("ring"))).alias("e")))
     bands = edges.select(*region, "west", "e", F.explode(F.sequence(
         _cell(F.least("e.y1", "e.y2"), cell_degrees), _cell(F.greatest("e.y1", "e.y2"), cell_degrees))).alias("cell_lat"))

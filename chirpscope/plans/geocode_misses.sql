@@ -3,7 +3,7 @@ WITH parsed AS (
     SELECT line,
            CASE WHEN line = '' THEN 'empty'
                 WHEN len(string_split(line, ',')) <> 3 THEN 'field count'
-                WHEN len(list_filter(string_split(line, ','), lambda f: NOT regexp_full_match(f, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'))) > 0 THEN 'not a number'
+                WHEN len(list_filter(string_split(line, ','), lambda f: NOT regexp_full_match(f, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?'))) > 0 THEN 'not a number'
            END AS reason
     FROM score_lines
 ),

@@ -3,7 +3,7 @@ WITH parsed AS (
     SELECT line,
            CASE WHEN line = '' THEN 'empty'
                 WHEN len(string_split(line, ',')) <> 3 THEN 'field count'
-                WHEN len(list_filter(string_split(line, ','), lambda f: NOT regexp_full_match(f, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'))) > 0 THEN 'not a number'
+                WHEN len(list_filter(string_split(line, ','), lambda f: NOT regexp_full_match(f, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?'))) > 0 THEN 'not a number'
            END AS reason
     FROM score_lines
 ),
@@ -12,10 +12,14 @@ valid AS (
            CAST(split_part(line, ',', 3) AS DOUBLE) AS longitude
     FROM parsed WHERE reason IS NULL
 ),
+named_regions AS (       -- one name a region: the smallest of its rings
+    SELECT region_id, name.state_name AS state_name, name.country AS country, ring
+    FROM (SELECT region_id, ring, min({'state_name': state_name, 'country': country}) OVER (PARTITION BY region_id) AS name FROM regions)
+),
 edges AS (
     SELECT region_id, state_name, country, ring[i].longitude AS x1, ring[i].latitude AS y1,
            ring[(i % len(ring)) + 1].longitude AS x2, ring[(i % len(ring)) + 1].latitude AS y2
-    FROM (SELECT region_id, state_name, country, ring, unnest(range(1, len(ring) + 1)) AS i FROM regions)
+    FROM (SELECT region_id, state_name, country, ring, unnest(range(1, len(ring) + 1)) AS i FROM named_regions)
 ),
 lpts AS (SELECT row_number() OVER () AS pid, score, latitude AS lat, longitude AS lon FROM valid),
 hits AS (

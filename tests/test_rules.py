@@ -149,7 +149,7 @@ def test_score_line_parsing(spark):
     got = [(r.valid, r.reason, r.score) for r in parse(one_col(spark, lines, "line")).collect()]
     assert got == [(True, None, 0.0), (True, None, 1.0e-5), (False, "empty", None),
                    (False, "not a number", None), (False, "field count", None), (True, None, -9.75),
-                   (False, "not a number", None), (False, "not a number", None), (False, "not a number", None)]
+                   (True, None, 0.0), (False, "not a number", None), (False, "not a number", None)]
 
 
 def post(pid, ts, text, rt=None, lang="en"):
@@ -256,5 +256,17 @@ def test_long_border_is_indexed_and_tested_once(spark):
     assert plan.count("aggregate(") <= 2        # the crossing count, and the measured size of the index
 
 
+def test_region_with_several_names_takes_the_smallest(spark):
+    def square(west, south, size):
+        return [(west, south), (west + size, south), (west + size, south + size), (west, south + size), (west, south)]
+
+    rings = [(1, "Quebec", "Canada", square(0.0, 0.0, 4.0)), (1, "Maryland", "United States of America", square(1.0, 1.0, 1.0)),
+             (2, "Ontario", "Canada", square(1.0, 1.0, 1.0))]
+    regions = spark.createDataFrame(rings, "region_id int, state_name string, country string, ring array<struct<longitude:double,latitude:double>>")
+    points = spark.createDataFrame([(3.0, 3.0), (1.5, 1.5)], "latitude double, longitude double")
+    found = {r.latitude: (r.region_id, r.state_name, r.country) for r in spatial.locate(points, regions).collect()}
+    assert found == {3.0: (1, "Maryland", "United States of America"), 1.5: (2, "Ontario", "Canada")}
+
+
 def test_pagerank_without_edges_is_empty(spark):
     assert graph.weighted_pagerank(spark.createDataFrame([], "a string, b string, w long")).count() == 0
