@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpscope.llm import (divergence, factorization, labelled, language, language_model, naive_bayes_svm, order_minhash, phrase_index,
-                            sentencepieces, sharding, token_counts)
+from chirpscope.llm import (divergence, factorization, labelled, language, language_model, naive_bayes_svm, order_minhash, periodic_runs,
+                            phrase_index, sentencepieces, sharding, token_counts)
 from chirpscope.sources.tables import read_table
 
 
@@ -107,3 +107,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(labelled.fold("doc_id", 7) == 2, F.lit(False))
     scored = language_model.score_texts(docs, ~held_out)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words of every text, and digests of all runs and of the text without its repeats."""
+    found = periodic_runs.find_repetition(docs.select("doc_id", "text"))
+    longest = F.element_at(F.array_sort(F.transform("runs", lambda r: F.struct((-r["length"]).alias("n"), r["start"].alias("start"), r["period"].alias("period")))), 1)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))))
+    return (found.select("*", F.when(F.size("runs") > 0, longest).alias("top"))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("top.start").alias("start"), (-F.col("top.n")).alias("length"),
+                    F.col("top.period").alias("period"), F.floor(1000 * -F.col("top.n") / F.col("top.period")).alias("exponent_milli"),
+                    _sha256(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")).alias("runs_sha256"),
+                    _sha256(F.col("collapsed")).alias("collapsed_sha256")))
