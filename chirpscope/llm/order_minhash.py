@@ -4,17 +4,8 @@ A text is the sequence of its five-word shingles, each labelled with how often i
 came before, so that no two are the same.  A sketch takes the two labelled
 shingles of least hash and keeps them in the order of the text; texts of small
 edit distance often share it, texts with the same words in another order do not.
-Texts that share a sketch are compared with the two most central texts of their
-bucket, and linked if at least four fifths of their shingles align in order.
-Linked texts, directly or through others, are one class.  Then all texts that share a
-bucket but not yet a class are compared with each other, block by block, so that in
-the end every two texts of a bucket are in one class or known to differ.
-
-A text is the more central the more texts it shares sketches with.  Copies with
-edits of their own differ more from each other than from the text they come from,
-and that one is central to all their buckets.  Exact copies are folded first, and the
-central texts join most of a large group with few comparisons; only what they leave
-apart is compared pair by pair.
+Texts that share a sketch are linked if at least four fifths of their shingles align in
+order, and linked texts, directly or through others, are one class (``alike_texts``).
 """
 
 from __future__ import annotations
@@ -27,13 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chirpscope.llm.alike_texts import Likeness, join_alike
 from chirpscope.llm.textwords import NOT_ALPHANUMERIC, bound_batches, mix, runs, split_words
-from chirpscope.operators.graph import connected_components
-from chirpscope.session import ensure_rdd_checkpoint_dir
 
 SHINGLE = 5
-# Texts and bytes of a block; two blocks are compared at a time.
-BLOCK_TEXTS, BLOCK_BYTES = 1000, 4 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -129,133 +117,27 @@ def _sketch_rows(n: int):
     return sketch
 
 
-def _verify(least: float):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in runs(batch.column(2)):
-                sides = [labelled_shingles(batch.column(c)[a:b]) for c in (2, 3)]
-                pairs = ((x[i:j], y[k:l]) for (x, p), (y, q) in [sides]
-                         for i, j, k, l in zip(p[:-1], p[1:], q[:-1], q[1:], strict=True))
-                alike = pa.array([aligned_share(x, y, least) > 0 for x, y in pairs], pa.bool_())
-                yield pa.RecordBatch.from_arrays([batch.column(c)[a:b].filter(alike) for c in (0, 1)], ["src", "dst"])
-
-    return verify
-
-
-def _with_central(members: DataFrame) -> DataFrame:
-    """``node`` and ``head``: each text of a bucket beside the two most central ones there.
-
-    The order of centrality is the same in all buckets, so a text meets few different heads.
-    """
-    shared = members.join(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket").checkpoint()
-    weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
-    rest = shared.select("bucket", "node").join(weights, "node").select("bucket", F.struct("weight", "node").alias("one"))
-    found = []
-    for _ in range(2):
-        heads = rest.groupBy("bucket").agg(F.max("one").alias("head"))
-        beside = rest.join(heads, "bucket").where("one != head")
-        found.append(beside.select("one.node", F.col("head.node").alias("head")))
-        rest = beside.select("bucket", "one")
-    return found[0].union(found[1])
-
-
-def common_shingles(shingles: np.ndarray, sizes: np.ndarray, rows: np.ndarray, columns_at_once: int = 4096) -> np.ndarray:
-    """How many shingles each text of ``rows`` has in common with every text."""
-    _, column, count = np.unique(shingles, return_inverse=True, return_counts=True)
-    repeated = count > 1
-    here = repeated[column]
-    of, column = np.repeat(np.arange(len(sizes)), sizes)[here], (np.cumsum(repeated) - 1)[column[here]]
-    order = np.argsort(column, kind="stable")
-    of, column = of[order], column[order]
-    common = np.zeros((len(rows), len(sizes)), np.float32)
-    for begin in range(0, int(repeated.sum()), columns_at_once):
-        a, b = np.searchsorted(column, (begin, begin + columns_at_once))
-        held = np.zeros((len(sizes), columns_at_once), np.float32)
-        held[of[a:b], column[a:b] - begin] = 1
-        common += held[rows] @ held.T
-    return common
-
-
-def _join_classes(least: float):
-    """Compare all texts of two blocks that are in different classes, and give the classes to join."""
-    def join(table: pa.Table) -> pa.Table:
-        texts, classes = table.column("text").combine_chunks(), table.column("class").combine_chunks().dictionary_encode()
-        own = classes.indices.to_numpy()
-        parts = [labelled_shingles(texts[a:b]) for a, b in runs(texts)]
-        shingles, sizes = np.concatenate([s for s, _ in parts]), np.concatenate([np.diff(b) for _, b in parts])
-        first = np.concatenate(([0], np.cumsum(sizes)))
-        rows = np.flatnonzero(own != np.bincount(own).argmax())           # the largest class needs no look at itself
-        enough = (sizes[rows, None] + sizes) * (least / (1 + least)) - 1e-3
-        alike = (common_shingles(shingles, sizes, rows) >= enough) & (own[rows, None] != own)
-        now, joined = np.arange(len(classes.dictionary)), []
-        for row, others in zip(rows, alike, strict=True):
-            for other in np.flatnonzero(others):
-                a, b = now[own[row]], now[own[other]]
-                if a != b and aligned_share(shingles[first[row]:first[row + 1]], shingles[first[other]:first[other + 1]], least):
-                    now[now == a] = b
-                    joined.append((own[row], own[other]))
-        ends = np.array(joined, np.int64).reshape(-1, 2)
-        return pa.table([classes.dictionary.take(pa.array(ends[:, k])) for k in (0, 1)], ["src", "dst"])
-
-    return join
-
-
-def _between_classes(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """``src`` and ``dst``: classes to join, from all pairs of texts that share a bucket but no class.
-
-    ``members`` has ``bucket``, ``node``, ``class`` and ``size``.  The texts of a large bucket are dealt
-    to blocks by their hash, and every two blocks meet; small buckets are put together.
-    """
-    mixed = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes"),
-                                           F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-             .select("bucket", "n", "bytes", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).alias("blocks")).checkpoint())
-    small = mixed.where("blocks <= 1").agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes")).first()
-    lots = int(max((small["n"] or 0) / BLOCK_TEXTS, (small["bytes"] or 0) / BLOCK_BYTES)) + 1
-    met = F.expr("""CASE WHEN blocks <= 1 THEN array(struct(0L AS a, 0L AS b)) ELSE
-                    transform(filter(sequence(0L, blocks - 1), k -> k != own), k -> struct(least(k, own) AS a, greatest(k, own) AS b)) END""")
-    dealt = (members.join(mixed, "bucket").withColumn("own", F.pmod(F.xxhash64("node"), F.greatest("blocks", F.lit(1))))
-             .select("node", "class", F.when(F.col("blocks") <= 1, F.pmod(F.xxhash64("bucket"), F.lit(lots))).otherwise(F.col("bucket")).alias("lot"),
-                     F.explode(met).alias("met")).distinct())
-    return (dealt.join(texts, "node").select("lot", "met", "class", "text").groupBy("lot", "met")
-            .applyInArrow(_join_classes(least), "src binary, dst binary").distinct().checkpoint())
-
-
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links.select(F.col("src").alias("v")).union(links.select("dst")).distinct(), links)
-
-
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8, n_sketches: int = 10) -> DataFrame:
     """``key``, ``digest`` of the text, ``class_id`` and ``first``.
 
     ``class_id`` is the least key among the texts of a class.  ``first`` marks the rows
     to keep of each class: those with that key and, of its texts, the least digest.
-    Equal texts are always one class, so null and empty texts are one.
+    Null keys count only where a class has no other.
+    Equal texts are always one class, so null and empty texts are one.  An empty table gives no rows; other
+    columns play no part, whatever their names.  Texts are compared whole, however long.
     """
-    ensure_rdd_checkpoint_dir(docs.sparkSession)
     bound_batches(docs.sparkSession)
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.unhex(F.md5(whole)).alias("node"), whole.alias("text"), F.col(key).alias("key"))
-    small = rows.select("key", "node")
-    sketched = rows.select("node", "text").mapInArrow(_sketch_rows(n_sketches), "node binary, buckets array<bigint>")
-    members = (sketched.select("node", F.explode(F.array_distinct("buckets")).alias("bucket")).where("bucket != 0")
-               .groupBy("bucket", "node").agg(F.count(F.lit(1)).alias("_copies")).select("bucket", "node").checkpoint())
-    pairs = _with_central(members).distinct().checkpoint()
-    # one row of each text: that of its least key; a repeated row only repeats a comparison
-    wanted = pairs.select("node").union(pairs.select("head")).distinct()
-    one = small.join(wanted, "node").groupBy("node").agg(F.min("key").alias("key"))
-    one = one.withColumnsRenamed({"node": "one_node", "key": "one_key"})
-    texts = rows.join(one, (F.col("node") == F.col("one_node")) & F.col("key").eqNullSafe(F.col("one_key"))).select("node", "text")
-    compared = (pairs.join(texts, "node").join(texts.select(F.col("node").alias("head"), F.col("text").alias("head_text")), "head")
-                .select("node", "head", "text", "head_text"))
-    links = compared.mapInArrow(_verify(least), "src binary, dst binary").distinct().checkpoint()
-    linked = _components(links).select(F.col("v").alias("node"), "c")
-    sizes = texts.select("node", F.octet_length("text").alias("size")).distinct()
-    apart = (members.join(sizes, "node").join(linked, "node", "left")
-             .select("bucket", "node", "size", F.coalesce("c", "node").alias("class")).checkpoint())
-    joined = _components(_between_classes(apart, texts, least)).select(F.col("v").alias("class"), F.col("c").alias("whole"))
-    classed = (small.join(linked, "node", "left").select("key", "node", F.coalesce("c", "node").alias("class"))
-               .join(joined, "class", "left").select("key", "node", F.coalesce("whole", "class").alias("class")).checkpoint())
-    first = classed.groupBy("class").agg(F.min(F.struct("key", "node")).alias("least"))
-    return classed.join(first, "class").select(
+    members = (rows.select("node", "text").mapInArrow(_sketch_rows(n_sketches), "node binary, buckets array<bigint>")
+               .groupBy("node").agg(F.first("buckets").alias("buckets"))
+               .select("node", F.array_remove(F.array_distinct("buckets"), 0).alias("buckets")).checkpoint())
+    enough = lambda together: together * (least / (1 + least)) - 1e-3
+    likeness = Likeness(labelled_shingles, enough, lambda a, b: aligned_share(a, b, least) > 0)
+    classes = join_alike(rows.select("node", "text"), members, likeness)
+    known = rows.groupBy("node").agg(F.min("key").alias("key")).join(classes, "node", "left").select("node", "key", F.coalesce("class", "node").alias("class")).checkpoint()
+    first = known.groupBy("class").agg(F.min(F.struct(F.col("key").isNull().alias("none"), "key", "node")).alias("least"))
+    named = known.join(first, "class").select("node", "least")
+    return rows.select("key", "node").join(named, "node").select(
         F.col("key").alias(key), F.lower(F.hex("node")).alias("digest"), F.col("least.key").alias("class_id"),
         (F.col("key").eqNullSafe(F.col("least.key")) & (F.col("node") == F.col("least.node"))).alias("first"))

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpscope.llm import (divergence, factorization, labelled, language, language_model, naive_bayes_svm, order_minhash, periodic_runs,
-                            phrase_index, sentencepieces, sharding, token_counts)
+from chirpscope.llm import (centroids, divergence, factorization, labelled, language, language_model, naive_bayes_svm, order_minhash, periodic_runs,
+                            phrase_index, sentencepieces, sharding, shingle_join, token_counts)
 from chirpscope.sources.tables import read_table
 
 
@@ -119,3 +119,13 @@ def repetition_digests(docs: DataFrame) -> DataFrame:
                     F.col("top.period").alias("period"), F.floor(1000 * -F.col("top.n") / F.col("top.period")).alias("exponent_milli"),
                     _sha256(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")).alias("runs_sha256"),
                     _sha256(F.col("collapsed")).alias("collapsed_sha256")))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector of ``embeddings`` with its cluster, its squared distance from the centroid and how close clusters are."""
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def similar_text_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the least document that can be reached over texts nine tenths alike."""
+    return shingle_join.join_similar(read_table(spark, data_dir, "documents"))

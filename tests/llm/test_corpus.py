@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chirpscope.llm import divergence, factorization, labelled, language, naive_bayes_svm, order_minhash, phrase_index, sharding
+from chirpscope.llm import alike_texts, divergence, factorization, labelled, language, naive_bayes_svm, order_minhash, phrase_index, sharding
 from chirpscope.llm.ngram_trie import Trie, probability
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -62,7 +62,7 @@ def edited(draw, text, n):
 
 
 def test_copies_far_from_the_centre_meet_each_other(spark, monkeypatch):
-    monkeypatch.setattr(order_minhash, "BLOCK_TEXTS", 50)
+    monkeypatch.setattr(alike_texts, "BLOCK_TEXTS", 50)
     draw = random.Random(6)
     base = words(draw, 400)
     rows = [(1000 + i, " ".join(edited(draw, base, 3))) for i in range(20)]
