@@ -27,6 +27,8 @@ from chirpscope.session import ensure_rdd_checkpoint_dir
 
 # Texts and bytes of a block; two blocks are compared at a time.
 BLOCK_TEXTS, BLOCK_BYTES = 1000, 4 << 20
+# Names of texts that a task remembers, to pass over their copies.
+REMEMBERED = 100_000
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,23 @@ class Likeness:
         return len(np.intersect1d(a, b, True)) >= self.enough(np.array(len(a) + len(b))) and self.confirm(a, b)
 
 
+def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches without rows whose first column came before in the same task.
+
+    A text copied to a third of all rows then counts once a task.  When too many names
+    are remembered they are forgotten, which only lets some copies through.
+    """
+    seen: set[bytes] = set()
+    for batch in batches:
+        new = []
+        for name in batch.column(0).to_pylist():
+            new.append(name not in seen)
+            seen.add(name)
+        yield batch.filter(pa.array(new, pa.bool_()))
+        if len(seen) > REMEMBERED:
+            seen.clear()
+
+
 def common_features(features: np.ndarray, sizes: np.ndarray, rows: np.ndarray, columns_at_once: int = 4096) -> np.ndarray:
     """How many features each text of ``rows`` has in common with every text."""
     _, column, count = np.unique(features, return_inverse=True, return_counts=True)
@@ -73,6 +92,22 @@ def _verify(likeness: Likeness):
     return verify
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by bucket and id, one for each of these whose bucket holds another id.
+
+    A bucket can begin in one partition and end in another, so the first and the last row of a batch are kept unseen.
+    """
+    for batch in batches:
+        bucket, own = (batch.column(c).to_numpy() for c in (0, 1))
+        new = np.ones(len(own), bool)
+        new[1:] = (bucket[1:] != bucket[:-1]) | (own[1:] != own[:-1])
+        bucket, own = bucket[new], own[new]
+        beside = np.ones(len(own) + 1, bool)
+        beside[1:-1] = bucket[1:] == bucket[:-1]
+        kept = beside[1:] | beside[:-1]
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[kept]), pa.array(own[kept])], ["bucket", "id"])
+
+
 def _with_central(shared: DataFrame) -> DataFrame:
     """``id`` and ``head``: each text of a bucket beside the two most central ones there.
 
@@ -153,13 +188,16 @@ def join_alike(texts: DataFrame, members: DataFrame, likeness: Likeness) -> Data
     """``node`` and ``class`` of the texts that are alike to another one, directly or through others.
 
     ``texts`` has ``node``, 16 bytes that name a text, and ``text``, as often as it occurs.  ``members`` has
-    each ``node`` once, with its ``buckets``.  Buckets hold 64-bit ids of nodes; two nodes of one id stay apart.
+    each ``node`` with its ``buckets``, once or more.  Buckets hold 64-bit ids of nodes; two nodes of one id stay apart.
     """
     ensure_rdd_checkpoint_dir(texts.sparkSession)
-    spread = members.select(F.xxhash64("node").alias("id"), F.explode("buckets").alias("bucket"))
-    shared = spread.join(spread.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket").checkpoint()
+    # Most buckets hold one text.  Sorting by range finds the others in one exchange, and splits a bucket however large.
+    spread = members.select(F.explode("buckets").alias("bucket"), F.xxhash64("node").alias("id"))
+    sorted_rows = spread.repartitionByRange("bucket", "id").sortWithinPartitions("bucket", "id")
+    shared = sorted_rows.mapInArrow(_shared, "bucket long, id long").checkpoint()
+    shared = shared.join(shared.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket")
     pairs = _with_central(shared).distinct().checkpoint()
-    wanted = members.select("node", F.xxhash64("node").alias("id")).join(shared.select("id").distinct(), "id").select("node")
+    wanted = members.select("node", F.xxhash64("node").alias("id")).distinct().join(shared.select("id").distinct(), "id").select("node")
     kept = (texts.groupBy("node").agg(F.first("text").alias("text")).join(wanted, "node", "left_semi")
             .select(F.xxhash64("node").alias("id"), "node", "text").checkpoint())
     heads = kept.select(F.col("id").alias("head"), F.col("node").alias("head_node"), F.col("text").alias("head_text"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpscope.llm.alike_texts import Likeness, join_alike
+from chirpscope.llm.alike_texts import Likeness, join_alike, without_copies
 from chirpscope.llm.textwords import NOT_ALPHANUMERIC, bound_batches, mix, runs, split_words
 
 SHINGLE = 5
@@ -104,7 +104,7 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 def _sketch_rows(n: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in without_copies(batches):
             for a, b in runs(batch.column(1)):
                 found = sketches(batch.column(1)[a:b], n)
                 # a bucket for each sketch, and one for each two in a row: where a passage that
@@ -130,7 +130,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.unhex(F.md5(whole)).alias("node"), whole.alias("text"), F.col(key).alias("key"))
     members = (rows.select("node", "text").mapInArrow(_sketch_rows(n_sketches), "node binary, buckets array<bigint>")
-               .groupBy("node").agg(F.first("buckets").alias("buckets"))
                .select("node", F.array_remove(F.array_distinct("buckets"), 0).alias("buckets")).checkpoint())
     enough = lambda together: together * (least / (1 + least)) - 1e-3
     likeness = Likeness(labelled_shingles, enough, lambda a, b: aligned_share(a, b, least) > 0)

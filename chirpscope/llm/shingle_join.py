@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpscope.llm.alike_texts import Likeness, join_alike
+from chirpscope.llm.alike_texts import Likeness, join_alike, without_copies
 from chirpscope.llm.textwords import bound_batches, mix, runs, split_words
 
 PIECES = 3
@@ -112,18 +112,17 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", lengt
     rows = docs.select(F.unhex(F.md5(whole)).alias("node"), whole.alias("text"), F.col(key).alias("key"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in without_copies(batches):
             for a, b in runs(batch.column(1)):
                 sets, begins = shingle_sets(batch.column(1)[a:b], length)
                 found, ends = signatures(sets, begins, least)
                 yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(np.diff(begins)), pa.ListArray.from_arrays(
                     pa.array(ends, pa.int32()), pa.array(found.view(np.int64)))], ["node", "size", "buckets"])
 
-    members = (rows.select("node", "text").mapInArrow(sign, "node binary, size long, buckets array<bigint>")
-               .groupBy("node").agg(F.first("size").alias("size"), F.first("buckets").alias("buckets")).checkpoint())
+    members = (rows.select("node", "text").mapInArrow(sign, "node binary, size long, buckets array<bigint>").checkpoint())
     likeness = Likeness(lambda texts: shingle_sets(texts, length), lambda together: least_common(together, least), lambda a, b: True)
     classes = join_alike(rows.select("node", "text"), members.select("node", "buckets"), likeness)
-    known = (rows.groupBy("node").agg(F.min("key").alias("key")).join(members.select("node", "size"), "node").join(classes, "node", "left")
+    known = (rows.groupBy("node").agg(F.min("key").alias("key")).join(members.select("node", "size").distinct(), "node").join(classes, "node", "left")
              .select("node", "key", "size", F.coalesce("class", "node").alias("class")).checkpoint())
     least_keys = known.groupBy("class").agg(F.min("key").alias("component_id"))
     return rows.select("key", "node").join(known.join(least_keys, "class").select("node", "size", "component_id"), "node").select(
