@@ -33,16 +33,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     links = undirected(edges).persist()
     labels = vertices.select("v", F.col("v").alias("c")).checkpoint()
     while True:
-        msgs = links.join(labels, links["src"] == labels["v"]).select(F.col("dst").alias("v"), "c")
-        step = labels.unionByName(msgs).groupBy("v").agg(F.min("c").alias("c"))
+        msgs = links.join(labels, links["src"] == labels["v"]).select(F.col("dst").alias("v"), "c", F.lit(None).cast(labels.schema["c"].dataType).alias("old"))
+        step = labels.select("v", "c", F.col("c").alias("old")).unionByName(msgs).groupBy("v").agg(F.min("c").alias("c"), F.min("old").alias("old"))
         hop = step.select(F.col("v").alias("_c"), F.col("c").alias("_cc"))
         jumped = (step.join(hop, step["c"] == hop["_c"], "left")
-                      .select("v", F.least("c", F.coalesce("_cc", "c")).alias("c")))
+                      .select("v", F.least("c", F.coalesce("_cc", "c")).alias("c"), "old"))
         new = jumped.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("c", "_old"), "v")
-                      .where(F.col("c") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
+        labels = new.select("v", "c")
+        if new.where("c != old").isEmpty():
             break
     links.unpersist()
     return labels
