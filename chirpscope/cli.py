@@ -98,6 +98,7 @@ STREAMS = {
     "retweets": "top_retweet_stream",
     "trend-report": "trend_report_stream",
     "late": "late_post_stream",
+    "posts-once": "first_delivery_stream",
     "geo-sentiment": "geo_sentiment_stream",
     "sentiment-windows": "sentiment_window_stream",
     "state-sentiment": "state_sentiment_stream",

@@ -43,6 +43,39 @@ def original_observations(posts: DataFrame) -> DataFrame:
                  .select("ts", rs["post_id"].alias("original_id"), rs["retweet_count"].alias("retweet_count")))
 
 
+# The account whose post a retweet passes on stands first in its text.
+RETWEETED_HANDLE = "^RT @([A-Za-z0-9_]+):"
+
+
+def retweets_by_account(posts: DataFrame) -> DataFrame:
+    """handle (lower case), user_id, original_id, retweet_count per retweet row that names an account."""
+    rs = F.col("retweeted_status")
+    return (posts.where(rs.isNotNull() & F.col("text").startswith("RT @"))
+                 .select(F.lower(F.regexp_extract("text", RETWEETED_HANDLE, 1)).alias("handle"), "user_id",
+                         rs["post_id"].alias("original_id"), rs["retweet_count"].alias("retweet_count"))
+                 .where("handle != ''"))
+
+
+def account_reach(retweets: DataFrame) -> DataFrame:
+    """handle, n_retweets, n_retweeters, n_originals, reach (each original's largest count, added up).
+
+    Each row becomes two records, one for its author and one for its original.  They are
+    reduced by account and id first, so an account that a third of all rows retweet is spread over
+    all tasks, and its ids are then only counted.
+    """
+    person, original = F.lit(0), F.lit(1)
+    records = F.array(F.struct(person.alias("kind"), F.col("user_id").alias("id"), F.lit(None).cast("int").alias("most")),
+                      F.struct(original.alias("kind"), F.col("original_id").alias("id"), F.col("retweet_count").alias("most")))
+    ids = (retweets.select("handle", F.explode(records).alias("r")).groupBy("handle", "r.kind", "r.id")
+           .agg(F.count(F.lit(1)).alias("n"), F.max("r.most").alias("most")))
+    known = F.col("id").isNotNull()
+    is_original = F.col("kind") == original
+    return ids.groupBy("handle").agg(
+        F.sum(F.when(~is_original, F.col("n"))).alias("n_retweets"), F.count_if(~is_original & known).alias("n_retweeters"),
+        F.count_if(is_original & known).alias("n_originals"),
+        F.coalesce(F.sum(F.when(is_original & known, F.col("most").cast("long"))), F.lit(0)).alias("reach"))
+
+
 def _pair_minutes(obs: DataFrame) -> DataFrame:
     """Distinct (minute, retweet_count, text); a hot pair collapses map-side."""
     return obs.select(epoch_minute("ts").alias("minute"), "retweet_count", "text").distinct()

@@ -11,7 +11,7 @@ aggregate collapses them to one row before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpscope.functions.text import tokens
@@ -44,6 +44,66 @@ def score_tokens(toks: DataFrame, lexicon: DataFrame) -> DataFrame:
     return joined.withColumn("score", F.coalesce(F.col("word_score"), F.lit(0.0))).drop("word", "word_score")
 
 
+def mean_scores(rows: DataFrame, lexicon: DataFrame, *keys: str) -> DataFrame:
+    """keys, ``n_posts`` and ``avg_score``: the mean of the scores of each group's rows with text.
+
+    A row's score is the sum of its tokens' scores, each divided by the row's number of
+    tokens, so the mean is summed straight from tokens and no row is put together again.
+    """
+    listed = rows.where(F.col("text").isNotNull()).select(*keys, tokens("text").alias("_words"))
+    toks = listed.select(*keys, F.size("_words").alias("_n"), F.posexplode("_words").alias("_pos", "token"))
+    return (score_tokens(toks, lexicon).groupBy(*keys)
+            .agg(F.count_if(F.col("_pos") == 0).alias("n_posts"), F.sum(F.col("score") / F.col("_n")).alias("_sum"))
+            .select(*keys, "n_posts", (F.col("_sum") / F.col("n_posts")).alias("avg_score")))
+
+
+def word_contributions(rows: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
+    """What each lexicon word adds to the mean score of a group: key, word, n_uses, contribution.
+
+    A group's contributions add up to its ``mean_scores``.  Each row also sends one mark
+    (a null word), so the groups' sizes come from the same pass.  ``key`` must have few values.
+    """
+    listed = rows.where(F.col("text").isNotNull()).select(key, tokens("text").alias("_words"))
+    marked = F.concat("_words", F.array(F.lit(None).cast("string")))
+    toks = listed.select(key, F.size("_words").alias("_n"), F.explode(marked).alias("_token"))
+    known = toks.join(lexicon, toks["_token"] == lexicon["word"], "left").where(F.col("word").isNotNull() | F.col("_token").isNull())
+    sums = known.groupBy(key, "word").agg(F.count(F.lit(1)).alias("n_uses"), F.sum(F.col("word_score") / F.col("_n")).alias("_sum"))
+    n_rows = F.max(F.when(F.col("word").isNull(), F.col("n_uses"))).over(Window.partitionBy(key))
+    return (sums.select("*", n_rows.alias("_rows")).where(F.col("word").isNotNull())
+            .select(key, "word", "n_uses", (F.col("_sum") / F.col("_rows")).alias("contribution")))
+
+
+def score_phrases(rows: DataFrame, lexicon: DataFrame, *carry: str) -> DataFrame:
+    """One row per input row with text: carry columns, n_words, phrases, score.
+
+    From left to right, the longest run of two or more tokens that make a lexicon word when joined by
+    ``_`` counts as one word; where there is none the token alone does.  Every run as long as
+    the lexicon's longest entry is looked up by the same broadcast join as single tokens.
+    """
+    longest = lexicon.agg(F.max(F.size(F.split("word", "_", -1)))).first()[0] or 1
+    listed = (rows.where(F.col("text").isNotNull())
+              .select(F.monotonically_increasing_id().alias("_row"), *carry, tokens("text").alias("_words")))
+    at = listed.select("_row", *carry, "_words", F.posexplode("_words").alias("_pos", "_one"))
+    lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.size("_words") - F.col("_pos")))
+    tried = (at.select("_row", *carry, "_pos", F.explode(F.transform(lengths, lambda n: F.struct(
+                n.alias("n"), F.array_join(F.slice("_words", F.col("_pos") + 1, n), "_").alias("word")))).alias("_try"))
+             .select("_row", *carry, "_pos", F.col("_try.n").alias("_length"), F.col("_try.word").alias("_tried")))
+    found = tried.join(lexicon, tried["_tried"] == lexicon["word"], "left").where((F.col("_length") == 1) | F.col("word").isNotNull())
+    # in text order, the longest first
+    one = F.struct("_pos", (-F.col("_length")).alias("n"), F.coalesce("word_score", F.lit(0.0)).alias("score"), F.col("_tried").alias("word"))
+    start = F.struct(F.lit(0).alias("next"), F.lit(0).alias("n_words"), F.lit(0.0).alias("total"), F.array().cast("array<string>").alias("phrases"))
+
+    def take(so_far, w):
+        phrases = F.when(w["n"] < -1, F.array_append(so_far["phrases"], w["word"])).otherwise(so_far["phrases"])
+        taken = F.struct((w["_pos"] - w["n"]).alias("next"), (so_far["n_words"] + 1).alias("n_words"),
+                         (so_far["total"] + w["score"]).alias("total"), phrases.alias("phrases"))
+        return F.when(w["_pos"] < so_far["next"], so_far).otherwise(taken)
+
+    read = found.groupBy("_row", *carry).agg(F.array_sort(F.collect_list(one)).alias("_words"))
+    return (read.select(*carry, F.aggregate("_words", start, take).alias("_read"))
+            .select(*carry, "_read.n_words", "_read.phrases", (F.col("_read.total") / F.col("_read.n_words")).alias("score")))
+
+
 def score_rows(rows: DataFrame, lexicon: DataFrame, *carry: str, tokens_col: str | None = None) -> DataFrame:
     """One row per input row with text: carry columns, n_tokens, score."""
     with_id = rows.where(F.col("text").isNotNull()).withColumn("_row", F.monotonically_increasing_id())

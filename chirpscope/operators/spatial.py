@@ -68,6 +68,55 @@ def region_index(regions: DataFrame, cell_degrees: float = CELL_DEGREES) -> Data
                   .agg(F.array_sort(F.collect_list(F.struct(*region, "edges"))).alias("candidates")))
 
 
+def _edge_distance(lat: Column, lon: Column, squeeze: Column, e: Column) -> Column:
+    """Distance from a point to an edge, with longitudes multiplied by ``squeeze``."""
+    along, up = (e["x2"] - e["x1"]) * squeeze, e["y2"] - e["y1"]
+    right, above = (lon - e["x1"]) * squeeze, lat - e["y1"]
+    length = along * along + up * up
+    share = F.when(length > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (right * along + above * up) / length))).otherwise(0.0)
+    return F.hypot(right - share * along, above - share * up)
+
+
+def nearest(points: DataFrame, regions: DataFrame, limit: float, lat: str = "latitude", lon: str = "longitude",
+            cell_degrees: float = 0.5, tie: float = 1e-9) -> DataFrame:
+    """Add region_id, state_name, country and ``distance`` of the nearest border within ``limit`` degrees.
+
+    Distances are on a plane, with differences in longitude multiplied by the cosine of the
+    point's latitude.  Regions less than ``tie`` farther than the nearest tie with it, and the smallest
+    region_id wins.  Points farther from all borders, or with a null coordinate, are dropped.
+
+    Every edge is filed under the cells that it can be near to, so a point looks at the
+    edges of its own cell only.  As in ``locate`` the index is measured and then broadcast.
+    """
+    region = ["region_id", "state_name", "country"]
+    edges = named_rings(regions).where(F.size("ring") > 0).select(*region, F.explode(_ring_edges(F.col("ring"))).alias("e"))
+    south, north = F.least("e.y1", "e.y2") - limit, F.greatest("e.y1", "e.y2") + limit
+    # a degree of longitude is shortest, so the reach in degrees widest, at the latitude farthest from the equator
+    narrowest = F.cos(F.radians(F.least(F.greatest(F.abs(south), F.abs(north)), F.lit(90.0))))
+    reach = F.least(F.lit(360.0), limit / F.greatest(narrowest, F.lit(1e-9)))
+    west, east = F.least("e.x1", "e.x2") - reach, F.greatest("e.x1", "e.x2") + reach
+    placed = (edges.select(*region, "e", west.alias("west"), east.alias("east"),
+                           F.explode(F.sequence(_cell(south, cell_degrees), _cell(north, cell_degrees))).alias("cell_lat"))
+              .select(*region, "e", "cell_lat", F.explode(F.sequence(_cell(F.col("west"), cell_degrees), _cell(F.col("east"), cell_degrees))).alias("cell_lon")))
+    index = sized_broadcast(
+        placed.groupBy("cell_lat", "cell_lon", *region).agg(F.collect_list("e").alias("edges"))
+              .groupBy("cell_lat", "cell_lon").agg(F.collect_list(F.struct(*region, "edges")).alias("candidates")),
+        row_bytes=F.aggregate("candidates", F.lit(64).cast("long"), lambda total, r: total + 64 + 48 * F.size(r["edges"])))
+    la, lo = F.col(lat), F.col(lon)
+    joined = (points.where(la.isNotNull() & lo.isNotNull()).withColumn("cell_lat", _cell(la, cell_degrees)).withColumn("cell_lon", _cell(lo, cell_degrees))
+              .join(index, ["cell_lat", "cell_lon"]).withColumn("_squeeze", F.cos(F.radians(la))))
+
+    def away(r: Column) -> Column:
+        least = F.aggregate(r["edges"], F.lit(float("inf")), lambda d, e: F.least(d, _edge_distance(la, lo, F.col("_squeeze"), e)))
+        return F.struct(r["region_id"].alias("region_id"), r["state_name"].alias("state_name"), r["country"].alias("country"), least.alias("distance"))
+
+    # exploding lists of one computes each step once
+    measured = joined.withColumn("_away", F.explode(F.array(F.transform("candidates", away)))).drop("candidates", "_squeeze", "cell_lat", "cell_lon")
+    first = measured.withColumn("_least", F.array_min(F.transform("_away", lambda r: r["distance"]))).where(F.col("_least") <= limit)
+    chosen = F.array_min(F.filter("_away", lambda r: r["distance"] < F.col("_least") + tie))
+    return first.withColumn("_hit", chosen).select(*points.columns, "_hit.region_id", "_hit.state_name", "_hit.country", "_hit.distance")
+
+
 def locate(points: DataFrame, regions: DataFrame, lat: str = "latitude", lon: str = "longitude",
            cell_degrees: float = CELL_DEGREES, keep_unmatched: bool = False) -> DataFrame:
     """Add region_id, state_name and country of the region holding each point.

@@ -10,13 +10,19 @@ from chirpscope.functions.timecols import delay_seconds, floor_hour, floor_minut
 from chirpscope.schemas import POSTS
 from chirpscope.sources import tables
 
+REASON_BAD_LINE = "bad line"
 REASON_NULL_TEXT = "null text"
 REASON_NULL_LANG = "null lang"
 
 
-def rejection_reason() -> Column:
-    """Why a landed row cannot be used by the jobs (text checked first), or null."""
-    return (F.when(F.col("text").isNull(), F.lit(REASON_NULL_TEXT))
+def rejection_reason(bad_line: str | None = None) -> Column:
+    """Why a landed row cannot be used by the jobs (text checked before lang), or null.
+
+    ``bad_line`` names a column that is set where a line could not be read as a post at all.
+    """
+    unread = F.lit(False) if bad_line is None else F.col(bad_line).isNotNull()
+    return (F.when(unread, F.lit(REASON_BAD_LINE))
+             .when(F.col("text").isNull(), F.lit(REASON_NULL_TEXT))
              .when(F.col("lang").isNull(), F.lit(REASON_NULL_LANG)))
 
 

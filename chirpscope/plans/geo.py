@@ -10,7 +10,7 @@ from chirpscope.functions.timecols import floor_hour
 from chirpscope.operators import sentiment as S
 from chirpscope.operators import score_lines as P
 from chirpscope.operators.ranking import top_k_per_group
-from chirpscope.operators.spatial import locate
+from chirpscope.operators.spatial import locate, nearest
 from chirpscope.operators.states import resolve_addresses, with_state_code
 from chirpscope.plans.sentiment import geo_filter
 from chirpscope.sources import tables
@@ -31,6 +31,18 @@ def point_to_region(spark: SparkSession, data_dir: str) -> DataFrame:
         "post_id", "ts", "latitude", "longitude", "region_id", "state_name", "country")
 
 
+# How far off a coast or border a point still gets an answer, in degrees.
+NEAREST_LIMIT = 0.25
+
+
+def nearest_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geotagged posts in no region but within a quarter of a degree of one, placed in the nearest."""
+    pts = _points(tables.posts(spark, data_dir)).select("post_id", "ts", "latitude", "longitude")
+    regions = tables.regions(spark, data_dir)
+    outside = locate(pts, regions, keep_unmatched=True).where(F.col("region_id").isNull()).select(*pts.columns)
+    return nearest(outside, regions, NEAREST_LIMIT)
+
+
 def _located_geo_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """English posts in the box, placed in a region (before scoring, to score fewer rows)."""
     return locate(geo_filter(tables.posts(spark, data_dir)), tables.regions(spark, data_dir))
@@ -40,22 +52,24 @@ def _lexicon(spark, data_dir, mode: str = "insert") -> DataFrame:
     return S.lexicon_lookup(tables.synsets(spark, data_dir), mode)
 
 
-def _state_rows(spark: SparkSession, data_dir: str, *carry: str, mode: str = "insert") -> DataFrame:
-    """Scored English posts of US states that have a state code: state_code, carry..., score."""
-    located = with_state_code(_located_geo_rows(spark, data_dir), tables.state_codes(spark, data_dir))
-    return S.score_rows(located, _lexicon(spark, data_dir, mode), "state_code", *carry)
+def _state_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English posts of US states that have a state code."""
+    return with_state_code(_located_geo_rows(spark, data_dir), tables.state_codes(spark, data_dir))
 
 
 def sentiment_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean post sentiment per US state code."""
-    return (_state_rows(spark, data_dir)
-            .groupBy("state_code").agg(F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_score")))
+    return S.mean_scores(_state_posts(spark, data_dir), _lexicon(spark, data_dir), "state_code")
+
+
+def state_mood_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lexicon words move each US state's mean sentiment, and by how much."""
+    return S.word_contributions(_state_posts(spark, data_dir), _lexicon(spark, data_dir), "state_code")
 
 
 def sentiment_by_state_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean post sentiment per US state with the corrected lexicon (each sense at its own rank)."""
-    return (_state_rows(spark, data_dir, mode="rank")
-            .groupBy("state_code").agg(F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_score")))
+    return S.mean_scores(_state_posts(spark, data_dir), _lexicon(spark, data_dir, "rank"), "state_code")
 
 
 def chart_json(state_means: DataFrame, value_col: str = "avg_score") -> DataFrame:
@@ -90,18 +104,13 @@ def write_chart_json(chart: DataFrame, out_dir: str) -> None:
 
 def region_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentiment per region of every country, before any state-code filter."""
-    scored = S.score_rows(_located_geo_rows(spark, data_dir), _lexicon(spark, data_dir),
-                          "region_id", "state_name", "country")
-    return (scored.groupBy("region_id")
-                  .agg(F.any_value("state_name").alias("state_name"), F.any_value("country").alias("country"),
-                       F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_score")))
+    return S.mean_scores(_located_geo_rows(spark, data_dir), _lexicon(spark, data_dir), "region_id", "state_name", "country")
 
 
 def hourly_state_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentiment per US state code and UTC hour."""
-    return (_state_rows(spark, data_dir, "ts")
-            .groupBy("state_code", floor_hour("ts").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_score")))
+    hourly = _state_posts(spark, data_dir).withColumn("hour", floor_hour("ts"))
+    return S.mean_scores(hourly, _lexicon(spark, data_dir), "state_code", "hour")
 
 
 # percentile_approx accuracy: rank error at most n / accuracy.
@@ -111,7 +120,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_state_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of post sentiment per US state."""
     q = F.percentile_approx("score", [0.5, 0.9], QUANTILE_ACCURACY)
-    return (_state_rows(spark, data_dir)
+    return (S.score_rows(_state_posts(spark, data_dir), _lexicon(spark, data_dir), "state_code")
             .groupBy("state_code").agg(F.count(F.lit(1)).alias("n_posts"), q.alias("_q"))
             .select("state_code", "n_posts", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 

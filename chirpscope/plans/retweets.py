@@ -40,3 +40,8 @@ def top_retweeted_originals(spark: SparkSession, data_dir: str) -> DataFrame:
 def retweet_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per retweeted original: rows, first/last times and counts, and whether it is in the feed."""
     return R.growth(tables.posts(spark, data_dir))
+
+
+def retweeted_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accounts are retweeted: how often, by how many people and how far their posts were passed on."""
+    return R.account_reach(R.retweets_by_account(tables.posts(spark, data_dir)))

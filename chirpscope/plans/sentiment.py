@@ -52,6 +52,11 @@ def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.score_rows(_posts(spark, data_dir), _lexicon(spark, data_dir), "post_id", "ts", "lang")
 
 
+def phrase_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English posts scored with the lexicon's multi-word entries read as one word."""
+    return S.score_phrases(_english(_posts(spark, data_dir)), _lexicon(spark, data_dir), "post_id", "ts")
+
+
 def geo_filter(posts: DataFrame, box: Box = CONTINENTAL_BOX, lang: str = ENGLISH) -> DataFrame:
     """English posts with text whose point lies inside ``box``."""
     lat, lon = F.col("geo.latitude"), F.col("geo.longitude")

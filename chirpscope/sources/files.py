@@ -9,13 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from chirpscope.schemas import POSTS, SYNSETS
-
-
-TIME_COLUMNS = ("ts", "received_at")
+from chirpscope.sources.json_lines import TEXT_TIMES, TIME_COLUMNS, is_json_path
 
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
@@ -28,11 +25,10 @@ def posts_through(reader: DataFrameReader | DataStreamReader, path: str) -> Data
 
     JSON timestamps are ISO-8601 text with any fraction length (down to
     microseconds) and an offset; a value that does not parse fails the read.
+    ``json_lines.parse_posts`` sets such lines aside instead.
     """
-    if path.rstrip("/").endswith((".json", ".jsonl")):
-        text_times = T.StructType([T.StructField(f.name, T.StringType()) if f.name in TIME_COLUMNS else f
-                                   for f in POSTS.fields])
-        raw = reader.schema(text_times).option("mode", "FAILFAST").json(path)
+    if is_json_path(path):
+        raw = reader.schema(TEXT_TIMES).option("mode", "FAILFAST").json(path)
         return raw.select(*[F.col(c).cast("timestamp").alias(c) if c in TIME_COLUMNS else F.col(c)
                             for c in POSTS.fieldNames()])
     return reader.schema(POSTS).parquet(path)

@@ -27,8 +27,9 @@ from chirpscope.operators.windows import with_window_bounds
 from chirpscope.plans import feed as feed_jobs
 from chirpscope.plans import reports
 from chirpscope.plans.sentiment import geo_filter, geo_scores, sentiment_panes, windows_from_sentiment_panes
-from chirpscope.streaming.feed import read_post_stream, run
-from chirpscope.streaming.tables import PartitionedTable, RunningTable, read_newest
+from chirpscope.sources.json_lines import is_json_path, parse_posts
+from chirpscope.streaming.feed import Door, read_line_stream, read_post_stream, run
+from chirpscope.streaming.tables import PartitionedTable, RunningTable, read_newest, read_parts
 
 # Windows ending at most this many minutes before the largest ts read are
 # treated as final by the report stream.
@@ -67,10 +68,12 @@ def _pane_hours_needed(end_hours: list[int], length_minutes: int) -> list[int]:
     return sorted({h - d for h in end_hours for d in range(span + 1)})
 
 
-def _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time):
-    writer = (read_post_stream(spark, source, files_per_batch).writeStream
-              .option("checkpointLocation", checkpoint).foreachBatch(handle))
-    return run(writer, available_now, processing_time)
+def _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time, read=read_post_stream):
+    door = Door(handle)
+    writer = read(spark, source, files_per_batch).writeStream.option("checkpointLocation", checkpoint).foreachBatch(door)
+    query = run(writer, available_now, processing_time)
+    query.door = door
+    return query
 
 
 def _read_or_empty(table: RunningTable, session: SparkSession, parts: list[int], schema: str) -> DataFrame:
@@ -244,16 +247,52 @@ def ingest_posts(spark: SparkSession, source: str, table_dir: str, quarantine_di
     """Append usable landed rows to the posts table and quarantine the rest with a reason.
 
     Both outputs are keyed by batch id; the checkpoint records which files
-    were taken, so a restart never takes a file twice.
+    were taken, so a restart never takes a file twice.  A feed landed as JSON lines is
+    parsed line by line: one that is no post goes to quarantine as ``bad_line``.
     """
+    from_lines = is_json_path(source)
     accepted_t = PartitionedTable(table_dir, ["batch_id"])
     quarantine_t = PartitionedTable(quarantine_dir, ["batch_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()
-        accepted_t.replace(feed_jobs.accepted(kept).withColumn("batch_id", F.lit(batch_id)))
-        quarantine_t.replace(feed_jobs.quarantined(kept).withColumn("batch_id", F.lit(batch_id)))
-        kept.unpersist()
+        posts = parse_posts(batch) if from_lines else batch.withColumn("bad_line", F.lit(None).cast("string"))
+        with _kept(posts.select("*", feed_jobs.rejection_reason("bad_line").alias("reason"), F.lit(batch_id).alias("batch_id"))) as rows:
+            accepted_t.replace(rows.where(F.col("reason").isNull()).drop("bad_line", "reason"))
+            quarantine_t.replace(rows.where(F.col("reason").isNotNull()))
+
+    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time,
+                  read_line_stream if from_lines else read_post_stream)
+
+
+# ---------------------------------------------------------------- first deliveries
+
+def first_delivery_stream(spark: SparkSession, source: str, table_dir: str, checkpoint: str, remember_hours: int = 24,
+                          files_per_batch: int | None = None, available_now: bool = True, processing_time: str | None = None):
+    """Append every post once to a table, with its delivery of earliest ``received_at``.
+
+    Rows with the same post_id are deliveries of one post.  One that arrives more than
+    ``remember_hours`` after the post was kept may be kept again; no post is too late, however
+    old its ts.  The table itself is the memory: a batch looks up its post_ids among the
+    days in reach, and since ids grow with time, file statistics leave few rows to read.
+    """
+    table = PartitionedTable(table_dir, ["day", "batch_id"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with _kept(batch) as rows:
+            seen = rows.agg(F.min("post_id").alias("low"), F.max("post_id").alias("high"), F.min("received_at").alias("since")).first()
+            if seen["since"] is None:
+                return
+            row = F.struct(*rows.columns)
+            first = rows.groupBy("post_id").agg(F.min_by(row, "received_at").alias("_row")).select("_row.*")
+            stored = read_parts(batch.sparkSession, table_dir)
+            if stored is not None:
+                memory = F.make_dt_interval(F.lit(0), F.lit(remember_hours))
+                earlier = (stored.where((F.col("batch_id") < batch_id) & F.col("post_id").between(seen["low"], seen["high"])
+                                        & (F.col("day") >= F.to_date(F.lit(seen["since"]) - memory)))
+                           .select(F.col("post_id").alias("_id"), F.col("received_at").alias("_kept_at")))
+                again = (F.col("post_id") == F.col("_id")) & (F.col("_kept_at") >= F.col("received_at") - memory)
+                first = first.join(earlier, again, "left_anti")
+            table.replace(first.withColumn("day", F.to_date("received_at")).withColumn("batch_id", F.lit(batch_id)))
 
     return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time)
 
@@ -369,5 +408,5 @@ def read_result(spark: SparkSession, path: str, drop: tuple[str, ...] = ("end_ho
 
 __all__ = [
     "hashtag_trend_stream", "top_retweet_stream", "geo_sentiment_stream", "sentiment_window_stream",
-    "state_sentiment_stream", "ingest_posts", "late_post_stream", "trend_report_stream", "read_result",
+    "state_sentiment_stream", "ingest_posts", "first_delivery_stream", "late_post_stream", "trend_report_stream", "read_result",
 ]

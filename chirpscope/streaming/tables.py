@@ -47,7 +47,7 @@ class RunningTable:
         parts = [r[0] for r in rows.select(self.part).distinct().collect()]
         if not parts:
             return
-        stored = _stored(rows.sparkSession, self.path, parts)
+        stored = read_parts(rows.sparkSession, self.path, parts)
         if stored is None:
             out = self.combine(rows).withColumn("part", self.part).withColumn("slot", F.lit(0))
         else:
@@ -64,7 +64,8 @@ class RunningTable:
         return read_newest(spark, self.path, parts, before)
 
 
-def _stored(spark: SparkSession, path: str, parts: Iterable[int] | None) -> DataFrame | None:
+def read_parts(spark: SparkSession, path: str, parts: Iterable[int] | None = None) -> DataFrame | None:
+    """All or the given parts of a partitioned table as stored; None if there is nothing yet."""
     # one pattern for all parts: those not written yet are simply not found
     folders = path if parts is None else f"{path}/part={{{','.join(map(str, parts))}}}"
     try:
@@ -83,7 +84,7 @@ def _newest_slots(stored: DataFrame) -> DataFrame:
 
 def read_newest(spark: SparkSession, path: str, parts: Iterable[int] | None = None, before: int | None = None) -> DataFrame | None:
     """Rows of a ``RunningTable`` at ``path``."""
-    stored = _stored(spark, path, parts)
+    stored = read_parts(spark, path, parts)
     if stored is None:
         return None
     versions = stored if before is None else stored.where(F.col("version") < before)
