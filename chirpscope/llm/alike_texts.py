@@ -6,6 +6,8 @@ shares buckets with: copies with edits of their own differ more from each other
 the text they come from, and that one is central to all their buckets.  Texts that share a
 bucket but not yet a class are then all compared with each other, block by block, so in the
 end every two alike texts that share a bucket are in one class, and no other texts are compared.
+That is done twice: outlines, of about a byte for every three features, rule out most pairs,
+and only texts that an outline leaves a possible partner travel to be compared themselves.
 
 Equal texts are one from the start, and a text travels once to where texts of its id are
 kept and only if it shares a bucket.
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpscope.llm.textwords import runs
+from chirpscope.llm.textwords import mix, runs
 from chirpscope.operators.graph import connected_components
 from chirpscope.session import ensure_rdd_checkpoint_dir
 
@@ -80,6 +82,67 @@ def common_features(features: np.ndarray, sizes: np.ndarray, rows: np.ndarray, c
     return common
 
 
+def outlines(features: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A short outline of each set of features, and where each one's begins (one entry more than sets).
+
+    Features are dealt to cells by hash, and a cell holds a sum of hashes modulo 256.  Cells that differ hold at
+    least one feature that the other set lacks.  The cells are a power of two, so a longer outline folds to a shorter one.
+    """
+    size = np.diff(begins)
+    cells = 1 << np.ceil(np.log2(np.maximum(size / 4, 64))).astype(np.int64)
+    ends = np.concatenate(([0], np.cumsum(cells)))
+    of, mixed = np.repeat(np.arange(len(size)), size), mix(features)
+    at = ends[of] + (mixed & (cells[of] - 1).astype(np.uint64)).astype(np.int64)
+    sums = np.bincount(at, ((mixed >> np.uint64(40)) & np.uint64(255)).astype(float), int(ends[-1]))
+    return (sums.astype(np.int64) & 255).astype(np.uint8), ends
+
+
+def _outline_rows(likeness: Likeness):
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in runs(batch.column(1)):
+                features, begins = likeness.features(batch.column(1)[a:b])
+                cells, ends = outlines(features, begins)
+                drawn = [cells[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(np.diff(begins)), pa.array(drawn, pa.binary())], ["id", "n_features", "outline"])
+
+    return outline
+
+
+def _by_bucket(table: pa.Table) -> list[tuple[int, np.ndarray]]:
+    """Each bucket and the rows that it holds."""
+    buckets = table.column("buckets").combine_chunks()
+    holder, held = np.repeat(np.arange(len(buckets)), buckets.value_lengths().to_numpy()), buckets.flatten().to_numpy()
+    order = np.argsort(held, kind="stable")
+    begins = np.flatnonzero(np.diff(held[order], prepend=held[order[:1]] - 1))
+    return list(zip(held[order[begins]].tolist(), np.split(holder[order], begins[1:]), strict=True))
+
+
+def _possible(likeness: Likeness):
+    """The texts of each bucket that may be alike to one of another class, by their outlines."""
+    def possible(table: pa.Table) -> pa.Table:
+        own = table.column("class").combine_chunks().dictionary_encode().indices.to_numpy()
+        sizes, drawn = table.column("n_features").to_numpy(), table.column("outline").to_pylist()
+        found = []
+        for bucket, members in _by_bucket(table):
+            rows = np.flatnonzero(own[members] != np.bincount(own[members]).argmax())
+            if not len(rows):
+                continue
+            cells = min(len(drawn[m]) for m in members)
+            folded = np.stack([np.frombuffer(drawn[m], np.uint8).reshape(-1, cells).sum(0, dtype=np.uint8) for m in members])
+            together = sizes[members[rows], None] + sizes[members]
+            differing = np.stack([(folded != folded[row]).sum(1) for row in rows])
+            near = (differing <= together - 2 * likeness.enough(together)) & (own[members[rows], None] != own[members])
+            some = np.zeros(len(members), bool)
+            some[rows] = near.any(1)
+            some |= near.any(0)
+            found += [(bucket, m) for m in members[some]]
+        ends = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table([pa.array(ends[:, 0]), table.column("id").combine_chunks().take(pa.array(ends[:, 1]))], ["bucket", "id"])
+
+    return possible
+
+
 def _verify(likeness: Likeness):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,12 +196,8 @@ def _join_classes(likeness: Likeness):
         features, sizes = np.concatenate([s for s, _ in parts]), np.concatenate([np.diff(b) for _, b in parts])
         first = np.concatenate(([0], np.cumsum(sizes)))
         of = lambda row: features[first[row]:first[row + 1]]
-        buckets = table.column("buckets").combine_chunks()
-        holder = np.repeat(np.arange(len(own)), buckets.value_lengths().to_numpy())
-        order = np.argsort(buckets.flatten().to_numpy(), kind="stable")
-        ends = np.flatnonzero(np.diff(buckets.flatten().to_numpy()[order])) + 1
         now, joined = np.arange(len(classes.dictionary)), []
-        for members in np.split(holder[order], ends):
+        for _, members in _by_bucket(table):
             held = now[own[members]]                                  # classes as joined so far
             rows = np.flatnonzero(held != np.bincount(held).argmax())  # the largest class needs no look at itself
             if not len(rows):
@@ -157,12 +216,12 @@ def _join_classes(likeness: Likeness):
     return join
 
 
-def _between_classes(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """``src`` and ``dst``: classes to join, from all pairs of texts that share a bucket but no class.
+def _dealt(members: DataFrame) -> DataFrame:
+    """``lot``, ``met``, ``id`` and ``buckets``: rows of one ``lot`` and ``met`` are compared in one task.
 
-    ``members`` has ``bucket``, ``id``, ``class`` and ``size``.  Of buckets with the same texts one is enough.
-    The texts of a large bucket are dealt to blocks by their hash, and every two blocks
-    meet; small buckets travel together, but only texts of one bucket are compared.
+    ``members`` has ``bucket``, ``id``, ``class`` and ``size``, the bytes that travel for the id.  Buckets of one class
+    are left out, and of buckets with the same ids one is enough.  The ids of a large bucket are dealt to blocks by their
+    hash, and every two blocks meet; small buckets travel together, but only ids of one bucket are compared.
     """
     mixed = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes"), F.bit_xor(F.xxhash64("id")).alias("mark"),
                                            F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
@@ -172,11 +231,24 @@ def _between_classes(members: DataFrame, texts: DataFrame, likeness: Likeness) -
     lots = int(max((small["n"] or 0) / BLOCK_TEXTS, (small["bytes"] or 0) / BLOCK_BYTES)) + 1
     met = F.expr("""CASE WHEN blocks <= 1 THEN array(struct(0L AS a, 0L AS b)) ELSE
                     transform(filter(sequence(0L, blocks - 1), k -> k != own), k -> struct(least(k, own) AS a, greatest(k, own) AS b)) END""")
-    dealt = (members.join(mixed, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), F.greatest("blocks", F.lit(1))))
-             .select("id", "bucket", F.when(F.col("blocks") <= 1, F.pmod(F.xxhash64("bucket"), F.lit(lots))).otherwise(F.col("bucket")).alias("lot"),
-                     F.explode(met).alias("met"))
-             .groupBy("id", "lot", "met").agg(F.collect_list("bucket").alias("buckets")))
-    return (dealt.join(texts, "id").select("lot", "met", "buckets", "class", "text").groupBy("lot", "met")
+    return (members.join(mixed, "bucket").withColumn("own", F.pmod(F.xxhash64("id"), F.greatest("blocks", F.lit(1))))
+            .select("id", "bucket", F.when(F.col("blocks") <= 1, F.pmod(F.xxhash64("bucket"), F.lit(lots))).otherwise(F.col("bucket")).alias("lot"),
+                    F.explode(met).alias("met"))
+            .groupBy("id", "lot", "met").agg(F.collect_list("bucket").alias("buckets")))
+
+
+def _between_classes(shared: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """``src`` and ``dst``: classes to join, from all pairs of texts that share a bucket but no class.
+
+    ``shared`` has ``bucket`` and ``id``, ``texts`` has ``id``, ``class`` and ``text``.
+    """
+    drawn = texts.select("id", "text").mapInArrow(_outline_rows(likeness), "id long, n_features long, outline binary")
+    drawn = drawn.join(texts.select("id", "class").distinct(), "id").checkpoint()
+    members = shared.join(drawn.select("id", "class", F.octet_length("outline").alias("size")), "id").select("bucket", "id", "size", "class").checkpoint()
+    near = (_dealt(members).join(drawn, "id").select("lot", "met", "buckets", "class", "id", "n_features", "outline").groupBy("lot", "met")
+            .applyInArrow(_possible(likeness), "bucket long, id long").distinct())
+    members = near.join(texts.select("id", "class", F.octet_length("text").alias("size")), "id").select("bucket", "id", "size", "class").checkpoint()
+    return (_dealt(members).join(texts, "id").select("lot", "met", "buckets", "class", "text").groupBy("lot", "met")
             .applyInArrow(_join_classes(likeness), "src binary, dst binary").distinct().checkpoint())
 
 
@@ -205,7 +277,6 @@ def join_alike(texts: DataFrame, members: DataFrame, likeness: Likeness) -> Data
     links = compared.mapInArrow(_verify(likeness), "src binary, dst binary").distinct().checkpoint()
     linked = _components(links).select(F.col("v").alias("node"), "c")
     classed = kept.join(linked, "node", "left").withColumn("class", F.coalesce("c", "node"))
-    apart = shared.join(classed.select("id", "class", F.octet_length("text").alias("size")), "id").select("bucket", "id", "size", "class").checkpoint()
-    joined = _components(_between_classes(apart, classed.select("id", "class", "text"), likeness))
+    joined = _components(_between_classes(shared.select("bucket", "id"), classed.select("id", "class", "text"), likeness))
     return (classed.select("node", "class").join(joined.select(F.col("v").alias("class"), "c"), "class", "left")
             .select("node", F.coalesce("c", "class").alias("class")))

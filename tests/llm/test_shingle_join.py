@@ -76,3 +76,15 @@ def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch):
 def test_sets_of_texts():
     sets, begins = J.shingle_sets(pa.array(["a b c d", None, "A  b", "b a b a b"]), 3)
     assert np.diff(begins).tolist() == [2, 0, 1, 2] and len(set(sets.tolist())) == 5
+
+
+def test_outlines_never_differ_in_more_cells_than_sets_do_in_shingles():
+    draw = np.random.default_rng(5)
+    for size in (1, 30, 700, 3000):
+        for changed in (0, 1, size // 10, size):
+            a = draw.integers(0, 2**63, size).astype(np.uint64)
+            b = np.concatenate([a[changed:], draw.integers(0, 2**63, changed + size // 9).astype(np.uint64)])
+            cells, ends = alike_texts.outlines(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]))
+            parts = [cells[i:j] for i, j in zip(ends[:-1], ends[1:], strict=True)]
+            x, y = (p.reshape(-1, min(map(len, parts))).sum(0, dtype=np.uint8) for p in parts)
+            assert (x != y).sum() <= 2 * changed + size // 9
