@@ -260,7 +260,7 @@ def join_alike(texts: DataFrame, members: DataFrame, likeness: Likeness) -> Data
     """``node`` and ``class`` of the texts that are alike to another one, directly or through others.
 
     ``texts`` has ``node``, 16 bytes that name a text, and ``text``, as often as it occurs.  ``members`` has
-    each ``node`` with its ``buckets``, once or more.  Buckets hold 64-bit ids of nodes; two nodes of one id stay apart.
+    each ``node`` with its ``buckets``, once or more, and is computed twice, which is cheaper than storing it.  Buckets hold 64-bit ids of nodes; two nodes of one id stay apart.
     """
     ensure_rdd_checkpoint_dir(texts.sparkSession)
     # Most buckets hold one text.  Sorting by range finds the others in one exchange, and splits a bucket however large.
@@ -269,7 +269,7 @@ def join_alike(texts: DataFrame, members: DataFrame, likeness: Likeness) -> Data
     shared = sorted_rows.mapInArrow(_shared, "bucket long, id long").checkpoint()
     shared = shared.join(shared.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket")
     pairs = _with_central(shared).distinct().checkpoint()
-    wanted = members.select("node", F.xxhash64("node").alias("id")).distinct().join(shared.select("id").distinct(), "id").select("node")
+    wanted = texts.select("node", F.xxhash64("node").alias("id")).distinct().join(shared.select("id").distinct(), "id").select("node")
     kept = (texts.groupBy("node").agg(F.first("text").alias("text")).join(wanted, "node", "left_semi")
             .select(F.xxhash64("node").alias("id"), "node", "text").checkpoint())
     heads = kept.select(F.col("id").alias("head"), F.col("node").alias("head_node"), F.col("text").alias("head_text"))

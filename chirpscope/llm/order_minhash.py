@@ -130,7 +130,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.unhex(F.md5(whole)).alias("node"), whole.alias("text"), F.col(key).alias("key"))
     members = (rows.select("node", "text").mapInArrow(_sketch_rows(n_sketches), "node binary, buckets array<bigint>")
-               .select("node", F.array_remove(F.array_distinct("buckets"), 0).alias("buckets")).checkpoint())
+               .select("node", F.array_remove(F.array_distinct("buckets"), 0).alias("buckets")))
     enough = lambda together: together * (least / (1 + least)) - 1e-3
     likeness = Likeness(labelled_shingles, enough, lambda a, b: aligned_share(a, b, least) > 0)
     classes = join_alike(rows.select("node", "text"), members, likeness)

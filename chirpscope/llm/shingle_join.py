@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chirpscope.llm.alike_texts import Likeness, join_alike, without_copies
 from chirpscope.llm.textwords import bound_batches, mix, runs, split_words
@@ -116,14 +117,20 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", lengt
             for a, b in runs(batch.column(1)):
                 sets, begins = shingle_sets(batch.column(1)[a:b], length)
                 found, ends = signatures(sets, begins, least)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(np.diff(begins)), pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(found.view(np.int64)))], ["node", "size", "buckets"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), pa.array(found.view(np.int64)))], ["node", "buckets"])
 
-    members = (rows.select("node", "text").mapInArrow(sign, "node binary, size long, buckets array<bigint>").checkpoint())
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [np.diff(shingle_sets(batch.column(1)[a:b], length)[1]) for a, b in runs(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(np.concatenate([*sizes, np.zeros(0, np.int64)]))], ["node", "key", "size"])
+
+    members = rows.select("node", "text").mapInArrow(sign, "node binary, buckets array<bigint>")
     likeness = Likeness(lambda texts: shingle_sets(texts, length), lambda together: least_common(together, least), lambda a, b: True)
-    classes = join_alike(rows.select("node", "text"), members.select("node", "buckets"), likeness)
-    known = (rows.groupBy("node").agg(F.min("key").alias("key")).join(members.select("node", "size").distinct(), "node").join(classes, "node", "left")
-             .select("node", "key", "size", F.coalesce("class", "node").alias("class")).checkpoint())
-    least_keys = known.groupBy("class").agg(F.min("key").alias("component_id"))
-    return rows.select("key", "node").join(known.join(least_keys, "class").select("node", "size", "component_id"), "node").select(
-        F.col("key").alias(key), F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"))
+    classes = join_alike(rows.select("node", "text"), members, likeness)
+    schema = T.StructType([T.StructField("node", T.BinaryType()), T.StructField("key", docs.schema[key].dataType), T.StructField("size", T.LongType())])
+    counted = rows.select("node", "text", "key").mapInArrow(count, schema).checkpoint()
+    known = counted.groupBy("node").agg(F.min("key").alias("key")).join(classes, "node", "left").select("node", "key", F.coalesce("class", "node").alias("class")).checkpoint()
+    named = known.join(known.groupBy("class").agg(F.min("key").alias("component_id")), "class").select("node", "component_id")
+    return counted.join(named, "node").select(F.col("key").alias(key), F.col("size").alias("n_shingles"),
+                                              F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"))
