@@ -29,7 +29,8 @@ from chirpscope.llm.merges import MergeRules
 from chirpscope.llm.textwords import bound_batches
 
 SPACE = "▁"
-REMEMBERED = 500_000
+# Stretches remembered, and the longest of them: text without spaces is one long stretch that hardly comes again.
+REMEMBERED, LONGEST = 500_000, 64
 
 
 class _Remembered(dict):
@@ -39,6 +40,8 @@ class _Remembered(dict):
         self.encode = encode
 
     def __missing__(self, stretch: str) -> bytes:
+        if len(stretch) > LONGEST:
+            return array("i", self.encode(stretch)).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
         found = self[stretch] = array("i", self.encode(stretch)).tobytes()

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 # Texts are taken in runs of about this many bytes, which bounds the memory of
 # the arrays made from them (a single longer text is a run of its own).
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX_1 = np.uint64(0xFF51AFD7ED558CCD)

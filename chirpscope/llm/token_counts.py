@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from chirpscope.llm.merges import MergeRules
 from chirpscope.llm.textwords import bound_batches
 
-REMEMBERED = 400_000
+# Words and chunks remembered, and the longest of them: text without spaces is one long chunk that hardly comes again.
+REMEMBERED, LONGEST = 400_000, 64
 WORD_END = "</w>"
 # Unicode white space; everything else belongs to a word.
 BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -41,6 +42,8 @@ class _Remembered(dict):
         self.count = count
 
     def __missing__(self, key: str) -> int:
+        if len(key) > LONGEST:
+            return self.count(key)
         if len(self) >= REMEMBERED:
             self.clear()
         found = self[key] = self.count(key)
