@@ -28,7 +28,7 @@ from chirpscope.operators.graph import connected_components
 from chirpscope.session import ensure_rdd_checkpoint_dir
 
 # Texts and bytes of a block; two blocks are compared at a time.
-BLOCK_TEXTS, BLOCK_BYTES = 1000, 4 << 20
+BLOCK_TEXTS, BLOCK_BYTES = 500, 2 << 20
 # Names of texts that a task remembers, to pass over their copies.
 REMEMBERED = 100_000
 

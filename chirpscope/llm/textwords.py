@@ -9,6 +9,7 @@ subtraction; no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -110,6 +111,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; a worker that lives on would hold what its largest batch took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)          # in the GNU C library
+    if trim:
+        trim(0)
+
+
 def runs(texts: pa.Array, most_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges whose texts hold about ``most_bytes`` bytes together."""
     _, offsets = text_bytes(texts)
@@ -119,6 +128,7 @@ def runs(texts: pa.Array, most_bytes: int = RUN_BYTES) -> Iterator[tuple[int, in
         stop = min(max(stop, row + 1), len(texts))
         yield row, stop
         row = stop
+    give_back_memory()
 
 
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True) -> Words:
