@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from chirpscope.llm.merges import MergeRules
-from chirpscope.llm.textwords import bound_batches
+from chirpscope.llm.textwords import bound_batches, give_back_memory
 
 SPACE = "▁"
 # Stretches remembered, and the longest of them: text without spaces is one long stretch that hardly comes again.
-REMEMBERED, LONGEST = 500_000, 64
+REMEMBERED, LONGEST = 100_000, 64
 
 
 class _Remembered(dict):
@@ -200,6 +200,7 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text", ids: str
                 if decoded:
                     new.append(pa.array([own.decode(memoryview(x).cast("i")) for x in rows], pa.string()))
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *(f.name for f in added)])
+        give_back_memory()
 
     bound_batches(docs.sparkSession)
     return kept.mapInArrow(encode, T.StructType([*kept.schema.fields, *added]))
