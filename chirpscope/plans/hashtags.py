@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from chirpscope.functions.text import hashtag_list
 from chirpscope.functions.timecols import epoch_minute, minute_ts, utc_date
 from chirpscope.operators import hashtags as H
+from chirpscope.operators.long_windows import chart_spells, sliding_charts
 from chirpscope.operators.ranking import top_k_overall, top_k_per_group
 from chirpscope.operators.windows import fan_out_to_windows, with_window_bounds
+from chirpscope.session import ensure_rdd_checkpoint_dir
 from chirpscope.sources import tables
 
 
@@ -251,3 +253,20 @@ def hashtag_bursts(spark: SparkSession, data_dir: str, min_count: int = BURST_MI
                 .select(F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "hashtag", "n",
                         baseline.alias("baseline"),
                         F.when(baseline > 0, F.col("n") / baseline).alias("ratio")))
+
+
+DAY_MINUTES = 24 * 60
+
+
+def hashtag_trend_spells(spark: SparkSession, data_dir: str, length_minutes: int = DAY_MINUTES,
+                         k: int = H.TRENDING_TOP_K) -> DataFrame:
+    """Every spell a hashtag spent among the ``k`` most used of the preceding 24 hours.
+
+    The chart moves on by one minute at a time; a spell ends when one chart lacks
+    the hashtag.  Minute counts are stored first, so the posts are read once.
+    """
+    ensure_rdd_checkpoint_dir(spark)
+    panes = H.minute_panes(_occurrences(spark, data_dir)).checkpoint()
+    spells = chart_spells(sliding_charts(panes, "hashtag", length_minutes, k), "hashtag")
+    return spells.select("hashtag", minute_ts("first_end").alias("first_end"), minute_ts("last_end").alias("last_end"),
+                         "best_rank", "peak_n")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpscope.functions.geo import CONTINENTAL_BOX, Box, in_box
@@ -57,6 +59,36 @@ def phrase_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.score_phrases(_english(_posts(spark, data_dir)), _lexicon(spark, data_dir), "post_id", "ts")
 
 
+HAPPY_EMOTICONS = (":)", ":-)")
+SAD_EMOTICONS = (":(", ":-(")
+# A mean of token scores this close to zero is rounding, not sentiment.
+NEUTRAL_SCORE = 1e-9
+
+
+def emoticon_mood(text: str) -> Column:
+    """'happy' or 'sad' by the emoticons typed; null for texts with both or neither."""
+    def holds(emoticons):
+        return reduce(Column.__or__, [F.col(text).contains(e) for e in emoticons])
+
+    happy, sad = holds(HAPPY_EMOTICONS), holds(SAD_EMOTICONS)
+    return F.when(happy & ~sad, "happy").when(sad & ~happy, "sad")
+
+
+def sentiment_emoticon_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How lexicon scores of English posts agree with the emoticons in them, per mood.
+
+    Cleaning deletes emoticons before scoring, so they are independent evidence of
+    how far the scores can be trusted.
+    """
+    posts = _english(_posts(spark, data_dir)).withColumn("mood", emoticon_mood("text")).where("mood IS NOT NULL")
+    scored = S.score_rows(posts, _lexicon(spark, data_dir), "mood")
+    positive, negative = F.col("score") > NEUTRAL_SCORE, F.col("score") < -NEUTRAL_SCORE
+    return scored.groupBy("mood").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.count_if(positive).alias("n_positive"),
+        F.count_if(negative).alias("n_negative"), F.count_if(~positive & ~negative).alias("n_zero"),
+        F.avg("score").alias("avg_score"))
+
+
 def geo_filter(posts: DataFrame, box: Box = CONTINENTAL_BOX, lang: str = ENGLISH) -> DataFrame:
     """English posts with text whose point lies inside ``box``."""
     lat, lon = F.col("geo.latitude"), F.col("geo.longitude")
