@@ -42,12 +42,18 @@ def cmd_trend_report(spark, args):
     write_report(trend_report_lines(files.read_posts(spark, args.posts)), args.out)
 
 
+def cmd_read_report(spark, args):
+    from chirpscope.plans.reports import read_report
+
+    read_report(spark, args.report).write.parquet(args.out)
+
+
 def _write_rollup(means, lines, out):
     from chirpscope.operators.score_lines import quarantine
     from chirpscope.plans.geo import chart_json, write_chart_json
 
-    quarantine(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    means.write.mode("overwrite").parquet(f"{out}/means")
+    quarantine(lines).write.parquet(f"{out}/quarantine")
+    means.write.parquet(f"{out}/means")
     write_chart_json(chart_json(means), f"{out}/chart")
 
 
@@ -80,7 +86,7 @@ def cmd_state_sentiment(spark, args):
                               spark.read.parquet(args.state_codes))
     scored = S.score_rows(located, S.lexicon_lookup(files.read_synsets(spark, args.synsets)), "state_code")
     means = scored.groupBy("state_code").agg(F.count(F.lit(1)).alias("n_posts"), F.avg("score").alias("avg_score"))
-    means.write.mode("overwrite").parquet(f"{args.out}/means")
+    means.write.parquet(f"{args.out}/means")
     write_chart_json(chart_json(spark.read.parquet(f"{args.out}/means")), f"{args.out}/chart")
 
 
@@ -142,6 +148,11 @@ def build_parser() -> argparse.ArgumentParser:
     c.add_argument("--out", required=True)
     c.set_defaults(fn=cmd_trend_report)
 
+    c = sub.add_parser("read-report", help="turn written trend reports back into a table of rankings")
+    c.add_argument("--report", required=True)
+    c.add_argument("--out", required=True)
+    c.set_defaults(fn=cmd_read_report)
+
     for name, fn, key in (("state-rollup", cmd_state_rollup, "geocodes"), ("region-rollup", cmd_region_rollup, "regions")):
         c = sub.add_parser(name, help=f"mean score per state from score lines via {key}; chart JSON")
         c.add_argument("--lines", required=True)

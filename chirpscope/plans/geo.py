@@ -98,8 +98,8 @@ def state_chart_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_chart_json(chart: DataFrame, out_dir: str) -> None:
-    """Write the single chart line as a text file (one part)."""
-    chart.coalesce(1).write.mode("overwrite").text(out_dir)
+    """Write the single chart line as a text file (one part) in a new folder."""
+    chart.coalesce(1).write.text(out_dir)
 
 
 def region_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from chirpscope.sources import tables
 
 REPORT_ZONE = "America/Los_Angeles"
 RULE = "-" * 46
+RETWEET_HEADING = "most retweeted Tweets in this time window:"
 
 
 def window_ends(posts: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def render(ends: DataFrame, hashtag_top: DataFrame, retweet_top: DataFrame,
         h.select("end_minute", (F.col("rank") + 1).alias("line_no"),
                  F.format_string("(%d,%s)", F.col("n"), F.col("hashtag")).alias("line")),
         sized.select("end_minute", (F.col("nh") + 2).alias("line_no"),
-                     F.lit(f"{k_retweets} most retweeted Tweets in this time window:").alias("line")),
+                     F.lit(f"{k_retweets} {RETWEET_HEADING}").alias("line")),
         r.join(nh, "end_minute", "left").fillna(0, ["nh"]).select(
             "end_minute", (F.col("nh") + 2 + F.col("rank")).alias("line_no"),
             F.concat(F.col("text"), F.lit(" (retweeted "), F.col("retweet_count").cast("string"),
@@ -132,7 +133,45 @@ def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_report(lines: DataFrame, out_dir: str) -> None:
-    """Write the report as text: windows in order, lines in order within a window."""
-    (lines.repartitionByRange("window_end", "line_no")
+    """Write the report as text to a new folder: windows in order, lines in order within a window.
+
+    A window's block is never split over part files.  Fails when the folder exists.
+    """
+    (lines.repartitionByRange("window_end")
           .sortWithinPartitions("window_end", "line_no")
-          .select("line").write.mode("overwrite").text(out_dir))
+          .select("line").write.text(out_dir))
+
+
+# The end of a block's time range, and the two kinds of ranked lines.  A text may itself
+# hold "(retweeted 5 times)"; only the last such ending is the report's.
+RANGE_END = r" to (\d\d)/(\d\d)/(\d{4}) (\d\d):(\d\d):(\d\d) \(Pacific Time\):\z"
+HASHTAG_LINE = r"(?s)\A\((\d+),(.*)\)\z"
+RETWEET_LINE = r"(?s)\A(.*) \(retweeted (-?\d+) times\)\z"
+
+
+def read_report(spark: SparkSession, path: str, zone: str = REPORT_ZONE) -> DataFrame:
+    """Written trend reports as ranking rows: window_end, kind, rank, n, value.
+
+    ``kind`` is 'hashtag' or 'retweet', ``rank`` the line's position in its list.
+    The rule that closes a block serves as the record separator, so a block is one
+    input record wherever Spark splits the files, and nothing is shuffled.  Only
+    newline characters end lines.  Blocks with empty lists give no rows; an empty
+    report gives none.  A block without a readable time range fails the job.  A
+    time that clocks repeat in autumn is taken as the earlier one.
+    """
+    blocks = spark.read.text(path, lineSep=RULE + "\n").select(F.split("value", "\n", -1).alias("lines"))
+    month, day, year, hour, minute, second = [
+        F.regexp_extract(F.col("lines")[0], RANGE_END, i).cast("int") for i in range(1, 7)]
+    is_heading = F.transform("lines", lambda line: line.endswith(RETWEET_HEADING) & ~line.startswith("("))
+    rows = (blocks.select(F.make_timestamp(year, month, day, hour, minute, second, F.lit(zone)).alias("window_end"),
+                          (F.array_position(is_heading, True) - 1).alias("middle"), F.posexplode("lines").alias("at", "line"))
+            .where((F.col("at") > 0) & (F.col("at") != F.col("middle")) & (F.col("line") != "")))
+    is_tag = F.col("at") < F.col("middle")
+
+    def part(tag_group: int, retweet_group: int):
+        return F.when(is_tag, F.regexp_extract("line", HASHTAG_LINE, tag_group)).otherwise(
+            F.regexp_extract("line", RETWEET_LINE, retweet_group))
+
+    return rows.select("window_end", F.when(is_tag, "hashtag").otherwise("retweet").alias("kind"),
+                       F.when(is_tag, F.col("at")).otherwise(F.col("at") - F.col("middle")).cast("int").alias("rank"),
+                       part(1, 2).cast("long").alias("n"), part(2, 1).alias("value"))

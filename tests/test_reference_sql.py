@@ -27,7 +27,8 @@ ODD_SAFE = ["hashtag_extract", "top_hashtags", "hashtag_window_change", "hashtag
             "top_retweeted_originals", "retweet_growth", "text_clean", "text_tokens", "geo_language_filter",
             "lexicon_validate", "point_to_region", "score_lines_parse", "address_to_state",
             "score_lines_by_state", "score_lines_by_region_state", "geocode_misses", "posts_ingest",
-            "duplicate_deliveries", "posts_per_minute", "trend_report", "retweeted_accounts", "nearest_region"]
+            "duplicate_deliveries", "posts_per_minute", "trend_report", "retweeted_accounts", "nearest_region",
+            "hashtag_trend_spells"]
 
 
 @pytest.mark.parametrize("name", ODD_SAFE)
@@ -46,7 +47,7 @@ def test_lexicon_jobs_fail_on_malformed_lines(spark, odd):
 SCORING = ["text_clean", "token_scores", "post_sentiment", "geo_sentiment", "geo_grid_density", "word_counts",
            "unknown_word_context_score", "lexicon_coverage", "hashtag_sentiment", "sentiment_per_window",
            "sentiment_by_state", "sentiment_by_state_ranked", "region_sentiment", "hourly_state_sentiment",
-           "state_top_hashtags", "state_mood_words"]
+           "state_top_hashtags", "state_mood_words", "sentiment_emoticon_check"]
 
 
 @pytest.fixture(scope="module")
