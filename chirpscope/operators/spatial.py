@@ -8,9 +8,10 @@ over all of its rings, so holes, islands and enclaves work.  When several
 regions contain a point, the smallest region_id wins.
 
 Plan: the region table is turned into a grid index -- one row per
-one-degree cell listing the regions with edges that a ray from the cell can
-cross, ordered by region_id.  The index depends only
-on the region geometry.  Its bytes are measured, and within the limit it is
+one-degree cell listing the regions that hold or cross the cell, ordered by
+region_id.  Where a border crosses a cell the cell is divided again, and only
+parts that the border touches list edges; everywhere else a point's cell
+answers by itself.  The index depends only on the region geometry.  Its bytes are measured, and within the limit it is
 broadcast; every point then finds its region inside its own row, with no
 shuffle.  A larger index is joined by shuffle, where adaptive execution
 splits the busy cells.
@@ -25,6 +26,10 @@ from chirpscope.functions.geo import crossing_count
 from chirpscope.operators.joins import sized_broadcast
 
 CELL_DEGREES = 1.0
+# A cell that a border crosses has this many parts to a side.
+PARTS = 4
+# Borders this close to a part count as touching it, so rounding never decides.
+MARGIN_DEGREES = 1e-9
 
 
 def _ring_edges(ring: Column) -> Column:
@@ -47,14 +52,33 @@ def named_rings(regions: DataFrame) -> DataFrame:
             .select("region_id", F.col("_name.state_name").alias("state_name"), F.col("_name.country").alias("country"), "ring"))
 
 
+def _part(edges: Column, south: Column, west: Column, size: float) -> Column:
+    """What a square needs to place its points in a region: ``inside`` (0 or 1) and the ``edges`` to test.
+
+    A square that no edge touches lies wholly inside or outside, so its centre answers for
+    all its points and no edges are kept.
+    """
+    north, east = south + size + MARGIN_DEGREES, west + size + MARGIN_DEGREES
+
+    def in_reach(e: Column) -> Column:
+        return ((F.greatest(e["y1"], e["y2"]) >= south - MARGIN_DEGREES) & (F.least(e["y1"], e["y2"]) <= north)
+                & (F.greatest(e["x1"], e["x2"]) >= west - MARGIN_DEGREES))
+
+    touched = F.exists(edges, lambda e: in_reach(e) & (F.least(e["x1"], e["x2"]) <= east))
+    centre = crossing_count(south + size / 2, west + size / 2, edges) % 2
+    return F.struct(F.when(touched, 0).otherwise(centre).cast("int").alias("inside"),
+                    F.when(touched, F.filter(edges, in_reach)).otherwise(F.slice(edges, 1, 0)).alias("edges"))
+
+
 def region_index(regions: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
-    """Grid index: cell_lat, cell_lon, candidates (regions with edges in reach, by region_id).
+    """Grid index: cell_lat, cell_lon, candidates (regions that hold or cross the cell, by region_id).
 
     An eastward ray from inside a cell can only cross edges whose latitude
     span meets the cell's band and that reach its west side.  Every edge is
     sent to just those cells, from the west end of its ring on (further west
-    the ring is crossed an even number of times), so the index grows in
-    proportion to the border and not with its square.
+    the ring is crossed an even number of times), so the work grows in
+    proportion to the border and not with its square.  A candidate has one part
+    when its border does not touch the cell, else PARTS * PARTS of them by row and column.
     """
     region = ["region_id", "state_name", "country"]
     edges = (named_rings(regions).where(F.size("ring") > 0)
@@ -63,9 +87,22 @@ def region_index(regions: DataFrame, cell_degrees: float = CELL_DEGREES) -> Data
         _cell(F.least("e.y1", "e.y2"), cell_degrees), _cell(F.greatest("e.y1", "e.y2"), cell_degrees))).alias("cell_lat"))
     placed = bands.select(*region, "e", "cell_lat", F.explode(F.sequence(
         _cell(F.col("west"), cell_degrees), _cell(F.greatest("e.x1", "e.x2"), cell_degrees))).alias("cell_lon"))
-    return (placed.groupBy("cell_lat", "cell_lon", *region).agg(F.collect_list("e").alias("edges"))
-                  .groupBy("cell_lat", "cell_lon")
-                  .agg(F.array_sort(F.collect_list(F.struct(*region, "edges"))).alias("candidates")))
+    south, west, side = F.col("cell_lat") * cell_degrees, F.col("cell_lon") * cell_degrees, cell_degrees / PARTS
+    # exploding a list of one computes the whole cell once
+    cells = (placed.groupBy("cell_lat", "cell_lon", *region).agg(F.collect_list("e").alias("edges"))
+             .withColumn("whole", F.explode(F.array(_part(F.col("edges"), south, west, cell_degrees))))
+             .where((F.col("whole.inside") == 1) | (F.size("whole.edges") > 0)))
+    divided = F.transform(F.sequence(F.lit(0), F.lit(PARTS * PARTS - 1)), lambda i: _part(
+        F.col("whole.edges"), south + F.floor(i / PARTS) * side, west + i % PARTS * side, side))
+    parts = F.when(F.size("whole.edges") > 0, divided).otherwise(F.array("whole"))
+    return (cells.select("cell_lat", "cell_lon", *region, parts.alias("parts")).groupBy("cell_lat", "cell_lon")
+                 .agg(F.array_sort(F.collect_list(F.struct(*region, "parts"))).alias("candidates")))
+
+
+def _index_bytes(candidates: str) -> Column:
+    """Estimated size of an index row; an edge takes about 48 bytes."""
+    return F.aggregate(candidates, F.lit(64).cast("long"), lambda total, r: total + 64 + F.aggregate(
+        r["parts"], F.lit(0).cast("long"), lambda size, part: size + 32 + 48 * F.size(part["edges"])))
 
 
 def _edge_distance(lat: Column, lon: Column, squeeze: Column, e: Column) -> Column:
@@ -124,16 +161,20 @@ def locate(points: DataFrame, regions: DataFrame, lat: str = "latitude", lon: st
     Points with a null coordinate or in no region are dropped unless
     ``keep_unmatched`` (then the region columns are null).
     """
-    # an edge takes about 48 bytes
-    index = sized_broadcast(region_index(regions, cell_degrees), row_bytes=F.aggregate(
-        "candidates", F.lit(64).cast("long"), lambda total, r: total + 64 + 48 * F.size(r["edges"])))
+    index = sized_broadcast(region_index(regions, cell_degrees), row_bytes=_index_bytes("candidates"))
     la, lo = F.col(lat), F.col(lon)
     keyed = (points.where(la.isNotNull() & lo.isNotNull()) if not keep_unmatched else points) \
         .withColumn("cell_lat", _cell(la, cell_degrees)).withColumn("cell_lon", _cell(lo, cell_degrees))
     joined = keyed.join(index, ["cell_lat", "cell_lon"], "left" if keep_unmatched else "inner")
 
+    def step(value: Column, cell: str) -> Column:
+        return F.least(F.floor((value - F.col(cell) * cell_degrees) * PARTS / cell_degrees), F.lit(PARTS - 1))
+
+    place = (step(la, "cell_lat") * PARTS + step(lo, "cell_lon")).cast("int")
+
     def contains(r: Column) -> Column:
-        return crossing_count(la, lo, r["edges"]) % 2 == 1
+        part = F.get(r["parts"], F.when(F.size(r["parts"]) == 1, 0).otherwise(place))
+        return (part["inside"] + crossing_count(la, lo, part["edges"])) % 2 == 1
 
     # exploding the first hit computes it once; a plain column would be copied into every later use
     hit = F.slice(F.filter(F.coalesce("candidates", F.array()), contains), 1, 1)

@@ -7,7 +7,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -42,14 +42,20 @@ def write_posts_json(posts: DataFrame, out_dir: str) -> None:
 def read_synset_file(spark: SparkSession, path: str) -> DataFrame:
     """The tab-separated lexicon file as the ``synsets`` table (1-based ``line_no`` kept).
 
-    Line numbers are assigned with ``zipWithIndex`` over the file's lines,
-    which numbers them in file order across all splits.  Comment lines keep
+    A line's number is its place in its split plus the lines of all splits before
+    it, in order of file name and position.  Comment lines keep
     the whole line in ``pos``; blank lines have an empty ``pos``; their
     other fields are null.  Numeric fields that do not parse become null
     and are reported by the lexicon validation.
     """
-    lines = spark.sparkContext.textFile(path).zipWithIndex().map(lambda p: (p[1] + 1, p[0]))
-    raw = spark.createDataFrame(lines, "line_no bigint, line string")
+    split = ["file", "start"]
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    before = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)  # one row for each split
+    splits = (lines.groupBy(*split).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+              .select(*split, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift")))
+    raw = lines.join(splits, split).select((F.col("id") + F.col("shift")).alias("line_no"), "line")
     fields = F.split(F.col("line"), "\t", -1)
     is_data = (F.col("line") != "") & ~F.col("line").startswith("#")
 

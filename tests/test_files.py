@@ -27,6 +27,19 @@ def test_synset_file_round_trip(spark, tmp_path):
     assert round(scores["good"], 6) == 53.409091 and scores["bad"] == -50.0
 
 
+def test_lexicon_lines_keep_their_numbers_over_splits_and_files(spark, tmp_path):
+    # made-up comment lines in two part files, read in small splits
+    for part, first in ((0, 1), (1, 301)):
+        (tmp_path / f"part-{part:05d}").write_text("".join(f"# line {n}\n" for n in range(first, first + 300)), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        rows = files.read_synset_file(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.line_no, r.pos) for r in rows) == [(n, f"# line {n}") for n in range(1, 601)]
+
+
 def test_score_line_text(spark, tmp_path):
     path = tmp_path / "lines.txt"
     path.write_text("0.0,29.8,-77.6\n1.0E-5,30.9,-101.5\n", encoding="utf-8")

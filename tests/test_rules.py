@@ -252,8 +252,8 @@ def test_long_border_is_indexed_and_tested_once(spark):
     points = spark.createDataFrame([(10.0, 10.0), (12.9, 10.0), (13.1, 10.0), (12.2, 12.2), (10.0, 7.2)], "latitude double, longitude double")
     located = spatial.locate(points, regions)
     assert sorted((r.latitude, r.longitude) for r in located.collect()) == [(10.0, 7.2), (10.0, 10.0), (12.9, 10.0)]
-    plan = located._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("aggregate(") <= 2        # the crossing count, and the measured size of the index
+    of_points, _ = located._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation", 1)
+    assert of_points.count("aggregate(") == 1   # a point counts crossings once; the rest is the stored index
 
 
 def test_region_with_several_names_takes_the_smallest(spark):
