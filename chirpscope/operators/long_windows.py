@@ -44,7 +44,8 @@ def chart_candidates(panes: DataFrame, key: str, length_minutes: int, k: int) ->
                    F.sum(F.when((age > 0) & (age < blocks), F.col("n")).otherwise(0)).alias("least")))
     kth = (top_k_per_group(bounds.select("block", "least"), ["block"], [F.desc("least")], k)
            .where(F.col("rank") == k).select("block", F.col("least").alias("needed")))
-    return (bounds.join(kth, "block", "left").where(F.col("most") >= F.coalesce("needed", F.lit(0)))
+    # one row for each block of the capture; a shuffle by block would put all keys of a block in one task
+    return (bounds.join(F.broadcast(kth), "block", "left").where(F.col("most") >= F.coalesce("needed", F.lit(0)))
             .select("block", key, "before"))
 
 
