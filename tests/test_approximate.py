@@ -5,7 +5,9 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from chirpscope.operators.sentiment import lexicon_lookup, score_rows
 from chirpscope.plans import feed, geo, hashtags, reference_sql
+from chirpscope.sources import tables
 from tests.oracle import duckdb_frame
 
 OCC_SQL = reference_sql("hashtag_extract")
@@ -48,7 +50,7 @@ def _rank_ok(values_sorted, value, q, tolerance):
 
 def test_state_quantiles_rank_bounds(spark, sf001):
     scores = defaultdict(list)
-    for r in geo._state_rows(spark, sf001).select("state_code", "score").collect():
+    for r in score_rows(geo._state_posts(spark, sf001), lexicon_lookup(tables.synsets(spark, sf001)), "state_code").collect():
         scores[r.state_code].append(r.score)
     for r in geo.approx_state_sentiment_quantiles(spark, sf001).collect():
         values = sorted(scores[r.state_code])
