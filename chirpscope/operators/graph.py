@@ -55,39 +55,52 @@ def weighted_pagerank(weighted_edges: DataFrame, damping: float = 0.85, toleranc
     weight.  Starting from a blend of the weight shares and the uniform
     vector, iterates until the L1 change over a round falls below
     ``tolerance``; returns (v, rank, degree).
+
+    Rounds are Chebyshev steps: each goes beyond the plain step by a weight that depends on
+    ``damping`` alone, away from the ranks of two rounds ago.  On an undirected graph that
+    reaches the same ranks in about a third of the rounds, and so of the shuffles.
     """
     spark = weighted_edges.sparkSession
     ensure_rdd_checkpoint_dir(spark)
     weighted_edges = weighted_edges.checkpoint()             # flows, totals, start and result all come from it
     both = (weighted_edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w")
             .unionByName(weighted_edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")))
-    totals = both.groupBy("src").agg(F.sum("w").alias("w_total"), F.count(F.lit(1)).alias("degree"))
-    # Each round joins flows to ranks with a shuffle join rather than keeping
-    # flows partitioned by source: a hashtag with a huge degree then gets its
-    # partition split by adaptive skew handling instead of being one task's work.
-    flows = (both.join(totals, "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p"))
-             .checkpoint())
+    # numbers travel in every round, names only before the first and after the last
+    totals = (both.groupBy("src").agg(F.sum("w").alias("w_total"), F.count(F.lit(1)).alias("degree"))
+              .withColumn("id", F.monotonically_increasing_id()).checkpoint())
     stats = totals.agg(F.count(F.lit(1)).alias("n"), F.sum("w_total").alias("w")).first()
     n = stats["n"]
     if not n:
         return totals.select(F.col("src").alias("v"), F.lit(0.0).alias("rank"), "degree")
+    # Each round joins flows to ranks with a shuffle join rather than keeping
+    # flows partitioned by source: a hashtag with a huge degree then gets its
+    # partition split by adaptive skew handling instead of being one task's work.
+    # A flow without a share takes a vertex's own ranks along to the next round.
+    own = F.col("p").isNull()
+    flows = (both.join(totals.select("src", "w_total", F.col("id").alias("from")), "src")
+             .join(totals.select(F.col("src").alias("dst"), F.col("id").alias("to")), "dst")
+             .select("from", "to", (F.col("w") / F.col("w_total")).alias("p"))
+             .unionByName(totals.select(F.col("id").alias("from"), F.col("id").alias("to"), F.lit(None).cast("double").alias("p")))
+             .checkpoint())
     teleport = (1.0 - damping) / n
     # start from the walk's stationary distribution without teleport (weight share),
     # which is much closer to the answer than the uniform vector
-    start = F.lit(damping) * F.col("w_total") / F.lit(stats["w"]) + F.lit((1.0 - damping) / n)
-    ranks = totals.select(F.col("src").alias("v"), start.alias("rank")).checkpoint()
+    start = F.lit(damping) * F.col("w_total") / F.lit(stats["w"]) + F.lit(teleport)
+    ranks = totals.select("id", start.alias("rank"), start.alias("earlier")).checkpoint()
+    weight, following = 1.0, 1.0 / (1.0 - damping ** 2 / 2)
     while True:
         previous = ranks
         for _ in range(rounds_per_check):
-            last = ranks
-            contrib = (flows.join(ranks, flows["src"] == ranks["v"])
-                            .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("s")))
-            ranks = contrib.select(F.col("dst").alias("v"),
-                                   (F.lit(teleport) + F.lit(damping) * F.col("s")).alias("rank"))
+            received = (flows.join(ranks, flows["from"] == ranks["id"]).groupBy("to")
+                        .agg(F.sum(F.col("rank") * F.col("p")).alias("s"), F.max(F.when(own, F.col("rank"))).alias("last"),
+                             F.max(F.when(own, F.col("earlier"))).alias("earlier")))
+            plain = F.lit(teleport) + F.lit(damping) * F.col("s")
+            ranks = received.select(F.col("to").alias("id"), (F.col("earlier") + F.lit(weight) * (plain - F.col("earlier"))).alias("rank"),
+                                    F.col("last").alias("earlier"))
+            weight, following = following, 1.0 / (1.0 - damping ** 2 * following / 4)
         ranks = ranks.checkpoint()
-        delta = (ranks.join(last.withColumnRenamed("rank", "_prev"), "v")
-                      .agg(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0])
+        delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("earlier")))).first()[0]
         previous.unpersist()
         if delta is None or delta < tolerance:
             break
-    return ranks.join(totals.select(F.col("src").alias("v"), "degree"), "v")
+    return ranks.join(totals, "id").select(F.col("src").alias("v"), "rank", "degree")

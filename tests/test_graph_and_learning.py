@@ -34,6 +34,26 @@ def test_pagerank_matches_linear_solve(spark):
     assert sum(v[0] for v in got.values()) == pytest.approx(1.0)
 
 
+def test_pagerank_is_close_after_ten_rounds(spark):
+    # on a long path with uneven weights plain rounds still miss the ranks by several percent then
+    n = 12
+    weights = [1.0 + 9.0 * (i % 2) for i in range(n - 1)]
+    pairs = [(f"v{i:02d}", f"v{i + 1:02d}", w) for i, w in enumerate(weights)] + [("v00", "v11", 40.0)]
+    W = np.zeros((n, n))
+    for a, b, w in pairs:
+        W[int(a[1:]), int(b[1:])] = W[int(b[1:]), int(a[1:])] = w
+    P = W / W.sum(axis=1, keepdims=True)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * P.T, np.full(n, 0.15 / n))
+    shares = W.sum(axis=1) / W.sum()
+    plain = 0.85 * shares + 0.15 / n
+    first_miss = np.abs(plain - exact).sum()
+    for _ in range(10):
+        plain = 0.15 / n + 0.85 * P.T @ plain
+    ranks = weighted_pagerank(spark.createDataFrame(pairs, "a string, b string, w double"), tolerance=1.0)
+    miss = sum(abs(r["rank"] - exact[int(r.v[1:])]) for r in ranks.collect())
+    assert miss < 0.02 * first_miss < np.abs(plain - exact).sum()
+
+
 def test_sentiment_classifier_held_out_accuracy(spark, sf001, tmp_path):
     preds = learning.sentiment_classifier(spark, sf001, model_dir=str(tmp_path / "model"))
     stats = preds.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("acc"),
