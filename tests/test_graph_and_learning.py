@@ -54,6 +54,19 @@ def test_pagerank_is_close_after_ten_rounds(spark):
     assert miss < 0.02 * first_miss < np.abs(plain - exact).sum()
 
 
+def test_training_holds_no_more_partitions_than_run_at_once(spark, monkeypatch):
+    held = []
+
+    class Trainer:
+        def fit(self, df):
+            held.append((df.rdd.getNumPartitions(), df.count()))
+
+    monkeypatch.setattr(learning.ML, "sign_classifier", Trainer)
+    examples = spark.range(100).select(F.array(F.lit("word")).alias("tokens"), F.lit(1).alias("label")).repartition(50)
+    learning.train_sign_model(examples)
+    assert held == [(spark.sparkContext.defaultParallelism, 100)]
+
+
 def test_sentiment_classifier_held_out_accuracy(spark, sf001, tmp_path):
     preds = learning.sentiment_classifier(spark, sf001, model_dir=str(tmp_path / "model"))
     stats = preds.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("acc"),
