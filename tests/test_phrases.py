@@ -49,6 +49,14 @@ def test_random_texts_read_as_word_by_word(spark, monkeypatch):
     assert {r.id: (r.n_words, r.phrases, round(r.score, 9)) for r in rows} == {i: direct(t) for i, t in enumerate(texts)}
 
 
+def test_runs_are_tried_only_where_an_entry_begins(spark):
+    lexicon = spark.createDataFrame(list(WORDS.items()), "word string, word_score double")
+    longest = {r["_begin"]: r["_longest"] for r in S._beginnings(lexicon).collect()}
+    assert {b: n for b, n in longest.items() if n > 1} == {
+        "well": 2, "new": 3, "new_york": 2, "york": 3, "york_city": 2, "a": 3, "a_": 2, "x": 3, "x_y": 2}
+    assert longest["good"] == longest["known"] == 1 and "city" not in longest
+
+
 def test_contributions_add_up_to_the_mean(spark, sf001):
     added = geo.state_mood_words(spark, sf001).groupBy("state_code").agg(F.sum("contribution").alias("total"))
     means = geo.sentiment_by_state(spark, sf001).join(added, "state_code", "left").collect()
