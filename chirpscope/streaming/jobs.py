@@ -89,8 +89,8 @@ def hashtag_trend_stream(spark: SparkSession, source: str, out_dir: str, checkpo
                          processing_time: str | None = None):
     """Sliding hashtag counts (``window_counts``) and top-k (``top_hashtags``) kept current."""
     panes_t = _minute_sums(f"{out_dir}/panes", ["hashtag"], ["n"])
-    counts_t = PartitionedTable(f"{out_dir}/window_counts", ["end_hour"])
-    top_t = PartitionedTable(f"{out_dir}/top_hashtags", ["end_hour"])
+    counts_t = PartitionedTable(f"{out_dir}/window_counts", ["end_hour"], gather=True)
+    top_t = PartitionedTable(f"{out_dir}/top_hashtags", ["end_hour"], gather=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -146,7 +146,7 @@ def top_retweet_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
                        processing_time: str | None = None):
     """Top-k distinct (retweet_count, text) pairs per sliding window (``top_retweets``)."""
     panes_t = _retweet_panes(f"{out_dir}/panes", k)
-    top_t = PartitionedTable(f"{out_dir}/top_retweets", ["end_hour"])
+    top_t = PartitionedTable(f"{out_dir}/top_retweets", ["end_hour"], gather=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -197,7 +197,7 @@ def sentiment_window_stream(spark: SparkSession, source: str, synsets: DataFrame
     """Mean sentiment per sliding window (``windows``), recomputed for touched hours."""
     lexicon = S.lexicon_lookup(synsets)
     panes_t = _minute_sums(f"{out_dir}/panes", [], ["n", "total", "n_positive", "n_negative"])
-    windows_t = PartitionedTable(f"{out_dir}/windows", ["end_hour"])
+    windows_t = PartitionedTable(f"{out_dir}/windows", ["end_hour"], gather=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -352,7 +352,7 @@ def trend_report_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
     tags_t = _minute_sums(f"{out_dir}/hashtag_panes", ["hashtag"], ["n"])
     rts_t = _retweet_panes(f"{out_dir}/retweet_panes", k_retweets)
     bounds_t = RunningTable(f"{out_dir}/bounds", lambda rows: rows.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
-    report_t = PartitionedTable(f"{out_dir}/report", ["end_hour"])
+    report_t = PartitionedTable(f"{out_dir}/report", ["end_hour"], gather=True)
     longest = max(hashtag_window, retweet_window)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

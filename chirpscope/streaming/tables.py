@@ -13,14 +13,18 @@ class PartitionedTable:
     """A Parquet table at ``path`` partitioned by ``partition_cols``.
 
     ``replace`` overwrites only the partitions present in the written rows
-    (dynamic partition overwrite), which makes keyed writes idempotent.
+    (dynamic partition overwrite), which makes keyed writes idempotent.  Where a write
+    spans many partitions, ``gather`` brings the rows of each together first; otherwise
+    every task would write a small file into every partition.
     """
 
-    def __init__(self, path: str, partition_cols: list[str]):
+    def __init__(self, path: str, partition_cols: list[str], gather: bool = False):
         self.path = path
         self.partition_cols = partition_cols
+        self.gather = gather
 
     def replace(self, df: DataFrame) -> None:
+        df = df.hint("rebalance", *self.partition_cols) if self.gather else df
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*self.partition_cols).parquet(self.path))
 
@@ -56,8 +60,7 @@ class RunningTable:
             taken = newest.withColumnRenamed("slot", "_taken")
             out = (self.combine(rows.unionByName(earlier)).withColumn("part", self.part).join(taken, "part", "left")
                    .withColumn("slot", F.lit(1) - F.coalesce("_taken", F.lit(1))).drop("_taken"))
-        PartitionedTable(self.path, ["part", "slot"]).replace(
-            out.withColumn("version", F.lit(batch_id).cast("long")).hint("rebalance", "part"))
+        PartitionedTable(self.path, ["part", "slot"], gather=True).replace(out.withColumn("version", F.lit(batch_id).cast("long")))
 
     def read(self, spark: SparkSession, parts: Iterable[int] | None = None, before: int | None = None) -> DataFrame | None:
         """The newest version (from before batch ``before``) of all or the given parts; None if nothing is stored."""

@@ -16,7 +16,7 @@ from chirpscope.plans.reports import trend_report_lines
 from chirpscope.schemas import POSTS
 from chirpscope.sources.files import write_posts_json
 from chirpscope.streaming import jobs
-from chirpscope.streaming.tables import RunningTable
+from chirpscope.streaming.tables import PartitionedTable, RunningTable
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 5, 4, 0, 0, tzinfo=UTC)
@@ -165,6 +165,13 @@ def test_running_sums_read_no_more_files_after_many_batches(spark, tmp_path):
     assert table.read(spark, [99]) is None
 
 
+def test_gathered_write_leaves_one_small_file_per_partition(spark, tmp_path):
+    rows = spark.range(4000).select("id", (F.col("id") % 5).alias("hour")).repartition(8)
+    PartitionedTable(str(tmp_path / "hours"), ["hour"], gather=True).replace(rows)
+    kept = spark.read.parquet(str(tmp_path / "hours"))
+    assert len(kept.inputFiles()) == 5 and kept.count() == 4000
+
+
 def test_posts_landed_as_json_lines_stream_like_parquet(spark, feed_dir, tmp_path):
     rows = all_rows(spark)
     write_posts_json(rows, f"{feed_dir}/first.jsonl")
