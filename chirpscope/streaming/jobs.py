@@ -120,16 +120,17 @@ RETWEET_PANE_SCHEMA = "minute bigint, retweet_count int, text string"
 HASHTAG_PANE_SCHEMA = "minute bigint, hashtag string, n bigint"
 
 
-def _retweet_panes(path: str, k: int) -> RunningTable:
+def _highest_pairs(pairs: DataFrame, k: int) -> DataFrame:
     """The k highest distinct pairs of every minute: no window's ranking needs more."""
-    def highest(rows: DataFrame) -> DataFrame:
-        return top_k_per_group(rows.distinct(), ["minute"], [F.desc("retweet_count"), F.asc("text")], k).drop("rank")
+    return top_k_per_group(pairs.distinct(), ["minute"], [F.desc("retweet_count"), F.asc("text")], k).drop("rank")
+
 
-    return RunningTable(path, highest, _hour(F.col("minute")))
+def _retweet_panes(path: str, k: int) -> RunningTable:
+    return RunningTable(path, lambda rows: _highest_pairs(rows, k), _hour(F.col("minute")))
 
 
-def _retweet_pairs(batch: DataFrame) -> DataFrame:
-    return R.observations(batch).select(epoch_minute("ts").alias("minute"), "retweet_count", "text").distinct()
+def _retweet_pairs(batch: DataFrame, k: int) -> DataFrame:
+    return _highest_pairs(R.observations(batch).select(epoch_minute("ts").alias("minute"), "retweet_count", "text"), k)
 
 
 def _retweet_top_for_hours(pane_top: DataFrame, hours: list[int], length_minutes: int, k: int) -> DataFrame:
@@ -150,7 +151,7 @@ def top_retweet_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        with _kept(_retweet_pairs(batch)) as new:
+        with _kept(_retweet_pairs(batch, k)) as new:
             panes_t.add(new, batch_id)
             hours = _end_hours_touched(new, length_minutes)
         if not hours:
@@ -365,7 +366,7 @@ def trend_report_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
 
     def render_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        with _kept(H.minute_panes(H.extract_hashtags(batch))) as tags, _kept(_retweet_pairs(batch)) as pairs:
+        with _kept(H.minute_panes(H.extract_hashtags(batch))) as tags, _kept(_retweet_pairs(batch, k_retweets)) as pairs:
             tags_t.add(tags, batch_id)
             rts_t.add(pairs, batch_id)
         texts = batch.where(F.col("text").isNotNull())

@@ -138,6 +138,12 @@ def test_late_side_output(spark, feed_dir, tmp_path):
     assert late == {8: 1, 13: 2, 5: 2}
 
 
+def test_a_batch_keeps_the_highest_retweets_of_each_minute(spark):
+    rows = [post(i, i % 2, f"RT @x: {i}", rt=i) for i in range(10)] * 2
+    kept = jobs._retweet_pairs(spark.createDataFrame(rows, POSTS), 3)
+    assert sorted(r.retweet_count for r in kept.collect()) == [4, 5, 6, 7, 8, 9]
+
+
 def test_report_gains_the_windows_before_a_very_late_first_post(spark, feed_dir, tmp_path):
     for index, minutes in enumerate((1200, 0)):
         path = os.path.join(feed_dir, f"part-{index}")
