@@ -313,7 +313,7 @@ def late_post_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
     late_t = PartitionedTable(f"{out_dir}/late", ["batch_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.select("post_id", "ts", "received_at").persist()
         try:
             split_late(batch, batch_id)
         finally:

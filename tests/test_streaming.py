@@ -138,6 +138,15 @@ def test_late_side_output(spark, feed_dir, tmp_path):
     assert late == {8: 1, 13: 2, 5: 2}
 
 
+def test_batches_keep_only_what_their_job_reads(spark, feed_dir, tmp_path, monkeypatch):
+    land(spark, feed_dir, 0)
+    frame = type(spark.range(1))
+    persist, kept = frame.persist, []
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    jobs.late_post_stream(spark, feed_dir, str(tmp_path / "late"), str(tmp_path / "late-ckpt"))
+    assert kept == [["post_id", "ts", "received_at"]]
+
+
 def test_a_batch_keeps_the_highest_retweets_of_each_minute(spark):
     rows = [post(i, i % 2, f"RT @x: {i}", rt=i) for i in range(10)] * 2
     kept = jobs._retweet_pairs(spark.createDataFrame(rows, POSTS), 3)
