@@ -358,7 +358,7 @@ def trend_report_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # the batch feeds several writes; read its files once
-        batch = batch.persist()
+        batch = batch.select("post_id", "ts", "text", "retweeted_status").persist()
         try:
             render_batch(batch, batch_id)
         finally:

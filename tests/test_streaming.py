@@ -145,6 +145,8 @@ def test_batches_keep_only_what_their_job_reads(spark, feed_dir, tmp_path, monke
     monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
     jobs.late_post_stream(spark, feed_dir, str(tmp_path / "late"), str(tmp_path / "late-ckpt"))
     assert kept == [["post_id", "ts", "received_at"]]
+    jobs.trend_report_stream(spark, feed_dir, str(tmp_path / "report"), str(tmp_path / "report-ckpt"), retweet_window=60)
+    assert not {"user_id", "received_at", "geo"} & {c for columns in kept[1:] for c in columns}
 
 
 def test_a_batch_keeps_the_highest_retweets_of_each_minute(spark):
