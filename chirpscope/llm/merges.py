@@ -17,6 +17,19 @@ NEVER = float("inf")
 REMEMBERED_PAIRS = 150_000
 
 
+class _Pairs(dict):
+    """Whether the two tokens of a pair may be neighbours, found when first asked; emptied when full."""
+
+    def __init__(self, find: Callable[[str, str], bool]):
+        self.find = find
+
+    def __missing__(self, pair: tuple[str, str]) -> bool:
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
+        found = self[pair] = self.find(*pair)
+        return found
+
+
 class MergeRules:
     """``rank(left, right)`` gives the rank of merging two symbols, or None."""
 
@@ -24,7 +37,7 @@ class MergeRules:
         self.rank = rank
         self._split: dict[str, tuple[str, str, float] | None] = {}
         self._edges: dict[str, tuple[list, list]] = {}
-        self._fit: dict[tuple[str, str], bool] = {}
+        self.fits = _Pairs(lambda left, right: self._replay(self._edge(left)[1], self._edge(right)[0]))
 
     def merge_all(self, symbols: list[str]) -> tuple[list[str], tuple[str, str, float] | None]:
         """Merge to the end; also gives the last merge made."""
@@ -68,13 +81,7 @@ class MergeRules:
 
     def fit(self, left: str, right: str) -> bool:
         """Whether the encoder can leave ``left`` and ``right`` as neighbours."""
-        key = (left, right)
-        known = self._fit.get(key)
-        if known is None:
-            if len(self._fit) >= REMEMBERED_PAIRS:
-                self._fit.clear()
-            known = self._fit[key] = self._replay(self._edge(left)[1], self._edge(right)[0])
-        return known
+        return self.fits[left, right]
 
     def _replay(self, ends: list, begins: list) -> bool:
         i = j = 0

@@ -1,10 +1,11 @@
 """Encoding and decoding with a SentencePiece model of the byte-pair kind.
 
 The vocabulary is read from the model file; the encoding itself is found by
-backtracking instead of a queue of merges.  An Aho-Corasick automaton gives the
-pieces that start at each position, the longest first.  From left to right the
+backtracking instead of a queue of merges.  A tree of the pieces gives the longest
+one at a position, and a table the next shorter one that starts it, so only positions
+that are reached are looked up.  From left to right the
 longest piece is taken that may stand beside the one before it (``merges``).
-Where none fits, the position is marked as failed in a bitfield, the piece
+Where none fits, the position is marked as failed, the piece
 before it is taken back and its next shorter rival is tried.  No position is
 tried twice after it failed, so the work stays in proportion to the text.
 
@@ -59,16 +60,24 @@ class PieceCodec:
     def __init__(self, pieces: list[tuple[str, float, str]], unknown_id: int, byte_fallback: bool = True):
         """pieces: text, score and kind ("normal", "byte", "control" or "unknown") by id."""
         self.normal = {text: (-score, i) for i, (text, score, kind) in enumerate(pieces) if kind == "normal"}
+        self.ids = {text: i for text, (_, i) in self.normal.items()}
         self.bytes = {int(text[3:5], 16): i for i, (text, _, kind) in enumerate(pieces) if kind == "byte"}
         self.unknown = unknown_id
         self.byte_fallback = byte_fallback and len(self.bytes) == 256
         ranks = self.normal
         self.rules = MergeRules(lambda x, y: found[0] if (found := ranks.get(x + y)) else None)
-        self.automaton = ahocorasick.Automaton()
+        self.automaton = ahocorasick.Automaton()         # used as a tree of beginnings
         for text in self.normal:
             if self.rules.reached(text):
-                self.automaton.add_word(text[::-1], text)
-        self.automaton.make_automaton()
+                self.automaton.add_word(text, text)
+        self.width = max(map(len, self.automaton), default=1)
+        # by each beginning of a piece: the longest piece within it, at last its first character alone
+        self.longest_in: dict[str, str] = {}
+        for text in sorted(self.automaton):
+            for n in range(1, len(text) + 1):
+                if text[:n] not in self.longest_in:
+                    self.longest_in[text[:n]] = text[:n] if n == 1 or text[:n] in self.automaton else self.longest_in[text[:n - 1]]
+        self.shorter = {text: self.longest_in[text[:-1]] for text in self.automaton if len(text) > 1}
         self.surface = [b"" if kind == "control" else " ⁇ ".encode() if kind == "unknown"
                         else bytes([int(text[3:5], 16)]) if kind == "byte" else text.replace(SPACE, " ").encode()
                         for text, _, kind in pieces]
@@ -107,41 +116,34 @@ class PieceCodec:
         return b"".join(map(self.known.__getitem__, stretches))
 
     def encode_stretch(self, text: str) -> list[int]:
-        n = len(text)
-        starting: list[list[str]] = [[] for _ in text]
-        for last, piece in self.automaton.iter(text[::-1]):
-            starting[~last].append(piece)                # the longest comes first
+        n, width = len(text), self.width
+        fits, shorter, longest_in, known = self.rules.fits, self.shorter, self.longest_in, self.automaton.longest_prefix
         taken: list[str] = []
-        choice: list[int] = []                           # which of the pieces at its start each one is
-        failed = 0                                       # bit i: no row of tokens goes on from position i
-        at, rival = 0, 0
-        fit = self.rules.fit
+        failed: set[int] = set()                         # positions from which no row of tokens goes on
+        at, before = 0, ""
         while at < n:
-            pieces = starting[at]
-            if not pieces or len(pieces[-1]) > 1:
-                pieces.append(text[at])                  # a character outside the vocabulary stays alone
-            for k in range(rival, len(pieces)):
-                piece = pieces[k]
-                if not failed >> at + len(piece) & 1 and (not taken or fit(taken[-1], piece)):
-                    taken.append(piece)
-                    choice.append(k)
-                    at += len(piece)
-                    rival = 0
-                    break
-            else:
-                failed |= 1 << at
-                at -= len(taken.pop())
-                rival = choice.pop() + 1
-        out: list[int] = []
-        for piece in taken:
-            found = self.normal.get(piece)
-            if found:
-                out.append(found[1])
-            elif self.byte_fallback:
-                out.extend(self.bytes[b] for b in piece.encode())
-            else:
-                out.append(self.unknown)
-        return out
+            ahead = text[at:at + width]
+            # a character outside the vocabulary stays alone
+            piece = longest_in.get(ahead[:known(ahead)]) or ahead[0]
+            while (end := at + len(piece)) in failed or before and not fits[before, piece]:
+                piece = shorter.get(piece)
+                while piece is None:
+                    failed.add(at)
+                    last = taken.pop()
+                    at -= len(last)
+                    before = taken[-1] if taken else ""
+                    piece = shorter.get(last)
+            taken.append(piece)
+            at, before = end, piece
+        try:
+            return [self.ids[piece] for piece in taken]
+        except KeyError:
+            return [i for piece in taken for i in self._ids_of(piece)]
+
+    def _ids_of(self, piece: str) -> list[int]:
+        if piece in self.ids:
+            return [self.ids[piece]]
+        return [self.bytes[b] for b in piece.encode()] if self.byte_fallback else [self.unknown]
 
     def decode(self, ids: Sequence[int]) -> str:
         kinds = self.kinds

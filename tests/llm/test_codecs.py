@@ -2,6 +2,7 @@
 
 import os
 import random
+from types import SimpleNamespace
 
 import pytest
 
@@ -34,6 +35,15 @@ def test_pieces_equal_the_library(folder):
     assert own.decode([230, 65, 5, 1000]) == library.decode([230, 65, 5, 1000])
 
 
+def test_pieces_are_looked_up_only_where_one_begins():
+    scores = ["a", "b", "c", "ab", "abc", "abcabc"]
+    codec = sentencepieces.PieceCodec([(text, float(-i), "normal") for i, text in enumerate(scores)], 0)
+    tree, asked = codec.automaton, []
+    codec.automaton = SimpleNamespace(longest_prefix=lambda ahead: asked.append(ahead) or tree.longest_prefix(ahead))
+    assert codec.encode_stretch("abcabcabc") == [5, 4]
+    assert asked == ["abcabc", "abc"]
+
+
 def test_counts_equal_the_library_at_every_prefix(folder):
     import tokenizers
 
