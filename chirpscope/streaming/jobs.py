@@ -10,7 +10,7 @@ returns the finished query; otherwise it returns the running query.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,9 +68,16 @@ def _pane_hours_needed(end_hours: list[int], length_minutes: int) -> list[int]:
     return sorted({h - d for h in end_hours for d in range(span + 1)})
 
 
-def _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time, read=read_post_stream):
+def _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time, read=read_post_stream,
+           take: Callable[[DataFrame], DataFrame] | None = None):
+    """Start a stream whose batches hold what ``take`` keeps of the posts.
+
+    A batch is read with all its columns whatever its job uses, so a job says here what it needs.
+    """
     door = Door(handle)
-    writer = read(spark, source, files_per_batch).writeStream.option("checkpointLocation", checkpoint).foreachBatch(door)
+    posts = read(spark, source, files_per_batch)
+    rows = take(posts) if take else posts
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(door)
     query = run(writer, available_now, processing_time)
     query.door = door
     return query
@@ -94,7 +101,7 @@ def hashtag_trend_stream(spark: SparkSession, source: str, out_dir: str, checkpo
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        with _kept(H.minute_panes(H.extract_hashtags(batch))) as new:
+        with _kept(H.minute_panes(batch)) as new:
             panes_t.add(new, batch_id)
             hours = _end_hours_touched(new, length_minutes)
         if not hours:
@@ -111,7 +118,8 @@ def hashtag_trend_stream(spark: SparkSession, source: str, out_dir: str, checkpo
                       .select("window_start", "window_end", "rank", "hashtag", "n", "end_hour"))
         counts.unpersist()
 
-    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time)
+    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time,
+                  take=lambda posts: H.extract_hashtags(posts).select("ts", "hashtag"))
 
 
 # ---------------------------------------------------------------- retweets
@@ -162,7 +170,8 @@ def top_retweet_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
                           .withColumn("end_hour", _hour(F.col("end_minute")))
                           .select("window_start", "window_end", "rank", "retweet_count", "text", "end_hour"))
 
-    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time)
+    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time,
+                  take=lambda posts: posts.select("post_id", "ts", "text", "retweeted_status"))
 
 
 # ---------------------------------------------------------------- sentiment
@@ -188,7 +197,8 @@ def geo_sentiment_stream(spark: SparkSession, source: str, synsets: DataFrame, o
                            F.col("longitude").cast("string"))
         scored.select(line.alias("value")).write.mode("overwrite").text(f"{out_dir}/lines/batch_id={batch_id}")
 
-    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time)
+    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time,
+                  take=lambda posts: geo_filter(posts).select("post_id", "ts", "text", "lang", "geo"))
 
 
 def sentiment_window_stream(spark: SparkSession, source: str, synsets: DataFrame, out_dir: str, checkpoint: str,
@@ -202,8 +212,7 @@ def sentiment_window_stream(spark: SparkSession, source: str, synsets: DataFrame
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch.where((F.col("lang") == lang) & F.col("text").isNotNull())
-        with _kept(sentiment_panes(S.score_rows(rows, lexicon, "ts"))) as new:
+        with _kept(sentiment_panes(S.score_rows(batch, lexicon, "ts"))) as new:
             panes_t.add(new, batch_id)
             hours = _end_hours_touched(new, length_minutes)
         if not hours:
@@ -214,7 +223,8 @@ def sentiment_window_stream(spark: SparkSession, source: str, synsets: DataFrame
                    .where(F.col("end_hour").isin(hours)))
         windows_t.replace(windows)
 
-    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time)
+    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time,
+                  take=lambda posts: posts.where((F.col("lang") == lang) & F.col("text").isNotNull()).select("ts", "text"))
 
 
 def state_sentiment_stream(spark: SparkSession, source: str, synsets: DataFrame, regions: DataFrame,
@@ -231,13 +241,14 @@ def state_sentiment_stream(spark: SparkSession, source: str, synsets: DataFrame,
     states_t = RunningTable(f"{out_dir}/states", totals)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        located = with_state_code(locate(geo_filter(batch), regions), state_codes)
+        located = with_state_code(locate(batch, regions), state_codes)
         new = (S.score_rows(located, lexicon, "state_code")
                .groupBy("state_code").agg(F.count(F.lit(1)).alias("n_posts"), F.sum("score").alias("total")))
         with _kept(new):
             states_t.add(new, batch_id)
 
-    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time)
+    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time,
+                  take=lambda posts: geo_filter(posts).select("text", "latitude", "longitude"))
 
 
 # ---------------------------------------------------------------- ingest
@@ -313,11 +324,8 @@ def late_post_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
     late_t = PartitionedTable(f"{out_dir}/late", ["batch_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("post_id", "ts", "received_at").persist()
-        try:
-            split_late(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with _kept(batch) as rows:
+            split_late(rows, batch_id)
 
     def split_late(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -333,7 +341,8 @@ def late_post_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
                     .withColumn("batch_id", F.lit(batch_id)))
         late_t.replace(late)
 
-    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time)
+    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time,
+                  take=lambda posts: posts.select("post_id", "ts", "received_at"))
 
 
 # ---------------------------------------------------------------- trend report
@@ -358,11 +367,8 @@ def trend_report_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # the batch feeds several writes; read its files once
-        batch = batch.select("post_id", "ts", "text", "retweeted_status").persist()
-        try:
-            render_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with _kept(batch) as rows:
+            render_batch(rows, batch_id)
 
     def render_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -396,7 +402,8 @@ def trend_report_stream(spark: SparkSession, source: str, out_dir: str, checkpoi
         lines = reports.render(ends, tag_top, rt_top, hashtag_window, k_hashtags, k_retweets)
         report_t.replace(lines.withColumn("end_hour", _hour(epoch_minute("window_end"))))
 
-    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time)
+    return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time,
+                  take=lambda posts: posts.select("post_id", "ts", "text", "retweeted_status"))
 
 
 def read_result(spark: SparkSession, path: str, drop: tuple[str, ...] = ("end_hour", "batch_id")) -> DataFrame:

@@ -149,6 +149,19 @@ def test_batches_keep_only_what_their_job_reads(spark, feed_dir, tmp_path, monke
     assert not {"user_id", "received_at", "geo"} & {c for columns in kept[1:] for c in columns}
 
 
+def test_batches_are_read_with_only_what_their_job_needs(spark, feed_dir, tmp_path, monkeypatch):
+    land(spark, feed_dir, 0)
+    read = []
+    monkeypatch.setattr(jobs, "Door", lambda work: lambda batch, batch_id: read.append((batch.columns, batch.count())))
+    monkeypatch.setattr(jobs.S, "lexicon_lookup", lambda synsets: synsets)
+    jobs.hashtag_trend_stream(spark, feed_dir, str(tmp_path / "tags"), str(tmp_path / "tags-ckpt"))
+    jobs.sentiment_window_stream(spark, feed_dir, None, str(tmp_path / "mood"), str(tmp_path / "mood-ckpt"))
+    jobs.geo_sentiment_stream(spark, feed_dir, None, str(tmp_path / "geo"), str(tmp_path / "geo-ckpt"))
+    jobs.state_sentiment_stream(spark, feed_dir, None, None, None, str(tmp_path / "states"), str(tmp_path / "states-ckpt"))
+    assert read == [(["ts", "hashtag"], 5), (["ts", "text"], 5), (["post_id", "ts", "text", "lang", "geo"], 0),
+                    (["text", "latitude", "longitude"], 0)]
+
+
 def test_a_batch_keeps_the_highest_retweets_of_each_minute(spark):
     rows = [post(i, i % 2, f"RT @x: {i}", rt=i) for i in range(10)] * 2
     kept = jobs._retweet_pairs(spark.createDataFrame(rows, POSTS), 3)
