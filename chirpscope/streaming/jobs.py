@@ -109,14 +109,12 @@ def hashtag_trend_stream(spark: SparkSession, source: str, out_dir: str, checkpo
         panes = panes_t.read(session, _pane_hours_needed(hours, length_minutes))
         counts = (H.window_counts_from_panes(panes, length_minutes)
                   .withColumn("end_hour", _hour(F.col("end_minute")))
-                  .where(F.col("end_hour").isin(hours))
-                  .persist())
+                  .where(F.col("end_hour").isin(hours)))
         counts_t.replace(with_window_bounds(counts, length_minutes)
                          .select("window_start", "window_end", "hashtag", "n", "end_hour"))
-        top = top_k_per_group(counts, ["end_minute"], [F.desc("n"), F.asc("hashtag")], k)
-        top_t.replace(with_window_bounds(top, length_minutes)
-                      .select("window_start", "window_end", "rank", "hashtag", "n", "end_hour"))
-        counts.unpersist()
+        # ranked as stored: an hour's windows lie together, so few rows travel
+        top = H.top_hashtags_per_window(counts_t.read(session, hours), k)
+        top_t.replace(top.withColumn("end_hour", _hour(epoch_minute("window_end"))))
 
     return _start(spark, source, checkpoint, handle, files_per_batch, available_now, processing_time,
                   take=lambda posts: H.extract_hashtags(posts).select("ts", "hashtag"))

@@ -28,6 +28,10 @@ class PartitionedTable:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*self.partition_cols).parquet(self.path))
 
+    def read(self, spark: SparkSession, values: Iterable[int]) -> DataFrame | None:
+        """The stored rows with these values of the first partition column; None if there are none."""
+        return read_parts(spark, self.path, values, self.partition_cols[0])
+
 
 class RunningTable:
     """What all batches so far add up to, kept in parts (such as hours) at ``path``.
@@ -67,10 +71,10 @@ class RunningTable:
         return read_newest(spark, self.path, parts, before)
 
 
-def read_parts(spark: SparkSession, path: str, parts: Iterable[int] | None = None) -> DataFrame | None:
+def read_parts(spark: SparkSession, path: str, parts: Iterable[int] | None = None, column: str = "part") -> DataFrame | None:
     """All or the given parts of a partitioned table as stored; None if there is nothing yet."""
     # one pattern for all parts: those not written yet are simply not found
-    folders = path if parts is None else f"{path}/part={{{','.join(map(str, parts))}}}"
+    folders = path if parts is None else f"{path}/{column}={{{','.join(map(str, parts))}}}"
     try:
         return spark.read.option("basePath", path).parquet(folders)
     except AnalysisException as e:

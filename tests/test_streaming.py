@@ -162,6 +162,18 @@ def test_batches_are_read_with_only_what_their_job_needs(spark, feed_dir, tmp_pa
                     (["text", "latitude", "longitude"], 0)]
 
 
+def test_window_counts_are_ranked_as_stored(spark, feed_dir, tmp_path, monkeypatch):
+    land(spark, feed_dir, 0)
+    frame = type(spark.range(1))
+    persist, kept = frame.persist, []
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    out = str(tmp_path / "out")
+    jobs.hashtag_trend_stream(spark, feed_dir, out, str(tmp_path / "ckpt"))
+    assert kept == [["minute", "hashtag", "n"]]
+    expected = H.top_hashtags_per_window(H.window_counts(H.extract_hashtags(all_rows(spark, 1))))
+    assert same_rows(jobs.read_result(spark, f"{out}/top_hashtags"), expected)
+
+
 def test_a_batch_keeps_the_highest_retweets_of_each_minute(spark):
     rows = [post(i, i % 2, f"RT @x: {i}", rt=i) for i in range(10)] * 2
     kept = jobs._retweet_pairs(spark.createDataFrame(rows, POSTS), 3)
