@@ -186,11 +186,11 @@ def geo_sentiment_stream(spark: SparkSession, source: str, synsets: DataFrame, o
     scores_t = PartitionedTable(f"{out_dir}/scores", ["batch_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with _kept(geo_scores(batch, lexicon)) as scored:
-            write(scored, batch_id)
-
-    def write(scored: DataFrame, batch_id: int) -> None:
-        scores_t.replace(scored.withColumn("batch_id", F.lit(batch_id)))
+        scores_t.replace(geo_scores(batch, lexicon).withColumn("batch_id", F.lit(batch_id)))
+        # the lines are written from the stored scores: posts are scored once, and into few files
+        scored = scores_t.read(batch.sparkSession, [batch_id])
+        if scored is None:
+            scored = batch.sparkSession.createDataFrame([], "score double, latitude double, longitude double")
         line = F.concat_ws(",", F.col("score").cast("string"), F.col("latitude").cast("string"),
                            F.col("longitude").cast("string"))
         scored.select(line.alias("value")).write.mode("overwrite").text(f"{out_dir}/lines/batch_id={batch_id}")

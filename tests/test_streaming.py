@@ -174,6 +174,23 @@ def test_window_counts_are_ranked_as_stored(spark, feed_dir, tmp_path, monkeypat
     assert same_rows(jobs.read_result(spark, f"{out}/top_hashtags"), expected)
 
 
+def test_scores_of_a_batch_are_stored_in_few_files(spark, feed_dir, tmp_path, monkeypatch):
+    batches = [[post(i, i, "good day", geo=(40.0, -100.0)) for i in range(40)], [post(90, 90, "no place")]]
+    for index, rows in enumerate(batches):
+        path = os.path.join(feed_dir, f"part-{index}")
+        spark.createDataFrame(rows, POSTS).coalesce(1).write.parquet(path)
+        for name in os.listdir(path):
+            os.utime(os.path.join(path, name), (1_700_000_000 + index * 100,) * 2)
+    lexicon = spark.createDataFrame([("good", 1.0)], "word string, word_score double")
+    monkeypatch.setattr(jobs.S, "lexicon_lookup", lambda synsets: lexicon)
+    out = str(tmp_path / "out")
+    jobs.geo_sentiment_stream(spark, feed_dir, None, out, str(tmp_path / "ckpt"), files_per_batch=1)
+    scores, lines = spark.read.parquet(f"{out}/scores"), spark.read.text(f"{out}/lines")
+    assert len(scores.inputFiles()) == 1 and scores.count() == 40
+    assert [r.value for r in lines.collect()] == ["0.5,40.0,-100.0"] * 40
+    assert sorted(n for n in os.listdir(f"{out}/lines") if n.startswith("batch_id")) == ["batch_id=0", "batch_id=1"]
+
+
 def test_a_batch_keeps_the_highest_retweets_of_each_minute(spark):
     rows = [post(i, i % 2, f"RT @x: {i}", rt=i) for i in range(10)] * 2
     kept = jobs._retweet_pairs(spark.createDataFrame(rows, POSTS), 3)
